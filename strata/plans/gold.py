@@ -64,9 +64,13 @@ def dim_customers_unkeyed(customers: DataFrame, demographics: DataFrame,
 
 def dim_customers(customers: DataFrame, demographics: DataFrame,
                   locations: DataFrame) -> DataFrame:
-    """Customer dimension with ``table_key`` 1..n by customer id, NULL ids last."""
+    """Customer dimension with ``table_key`` 1..n by customer id, NULL ids last.
+
+    Rows sharing an id are ordered by their other columns, so a rerun over the
+    same input gives every row the same key.
+    """
     return surrogate_key(dim_customers_unkeyed(customers, demographics, locations),
-                         [F.col("customer_id").asc_nulls_last()], "table_key")
+                         [F.col(c).asc_nulls_last() for c in CUSTOMER_COLUMNS], "table_key")
 
 
 def current_versions(products: DataFrame) -> DataFrame:
@@ -99,9 +103,14 @@ def dim_products_unkeyed(products: DataFrame, categories: DataFrame) -> DataFram
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Product dimension with ``product_table_key`` 1..n by short product key."""
+    """Product dimension with ``product_table_key`` 1..n by short product key.
+
+    Versions sharing a short key are ordered by their other columns, so keys are
+    stable across reruns over the same input.
+    """
+    order = ["product_key"] + [c for c in PRODUCT_COLUMNS if c != "product_key"]
     return surrogate_key(dim_products_unkeyed(products, categories),
-                         [F.col("product_key").asc_nulls_last()], "product_table_key")
+                         [F.col(c).asc_nulls_last() for c in order], "product_table_key")
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

@@ -1,0 +1,31 @@
+"""Every job with a reference query returns the same rows as that query in DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from strata import jobs
+from strata.plans import reference_sql
+from tests.compare import diff_multisets, duckdb_over, rows_of_duckdb, rows_of_spark
+
+JOBS_WITH_SQL = sorted(
+    name[: -len("_SQL")].lower() for name in dir(reference_sql)
+    if name.endswith("_SQL") and not name.startswith("_")
+    and hasattr(jobs, name[: -len("_SQL")].lower()))
+
+
+@pytest.fixture(scope="module")
+def con(medium_dir):
+    return duckdb_over(medium_dir)
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+def test_job_matches_reference_sql(spark, medium_dir, con, name):
+    df = getattr(jobs, name)(spark, medium_dir)
+    sql = getattr(reference_sql, f"{name.upper()}_SQL")
+    expected = con.sql(sql)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in expected.columns]
+    got = rows_of_spark(df)
+    want = rows_of_duckdb(con, sql)
+    problem = diff_multisets(got, want)
+    assert not problem, problem
