@@ -11,7 +11,28 @@ from strata.functions.text import ColumnOrName, _col
 
 
 def _plausible_int_date(c: Column) -> Column:
-    return (c > 0) & (F.length(c.cast("string")) == 8)
+    """Positive and 8 digits long (``10000000`` to ``99999999``)."""
+    return c.between(10_000_000, 99_999_999)
+
+
+def _int_date_parts(c: Column) -> tuple[Column, Column, Column]:
+    year = F.call_function("div", c, F.lit(10_000))
+    month = F.call_function("div", c, F.lit(100)) % 100
+    day = c % 100
+    return year, month, day
+
+
+def _calendar_day(c: Column) -> Column:
+    """The date of an 8-digit value, or NULL when it is no calendar day.
+
+    Pure integer arithmetic: the day is added to the first of the (clamped)
+    month, and the result is kept only when it is still in the stated month,
+    so an impossible day such as Feb 30 gives NULL.  No text is parsed per row.
+    """
+    year, month, day = _int_date_parts(c)
+    first = F.make_date(year, F.when(month.between(1, 12), month).otherwise(F.lit(1)), F.lit(1))
+    candidate = F.date_add(first, (day - 1).cast("int"))
+    return F.when(F.month(candidate) == month, candidate)
 
 
 def parse_int_date(c: ColumnOrName, strict: bool = False) -> Column:
@@ -22,15 +43,15 @@ def parse_int_date(c: ColumnOrName, strict: bool = False) -> Column:
     asks for such a value to fail the job.
     """
     c = _col(c)
-    text = c.cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when(_plausible_int_date(c), parsed)
+    if strict:
+        return F.when(_plausible_int_date(c), F.to_date(c.cast("string"), "yyyyMMdd"))
+    return F.when(_plausible_int_date(c), _calendar_day(c))
 
 
 def impossible_int_date(c: ColumnOrName) -> Column:
     """True for a positive 8-digit value that spells no calendar day."""
     c = _col(c)
-    return _plausible_int_date(c) & F.try_to_date(c.cast("string"), "yyyyMMdd").isNull()
+    return _plausible_int_date(c) & _calendar_day(c).isNull()
 
 
 def whole_months(lo: ColumnOrName, hi: ColumnOrName) -> Column:

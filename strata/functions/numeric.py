@@ -16,9 +16,12 @@ def _idiv(n: Column, d: Column) -> Column:
 
 
 def div_trunc(n: ColumnOrName, d: ColumnOrName) -> Column:
-    """``n / d`` truncated toward zero as a long; NULL when ``d`` is 0 or NULL."""
+    """``n / d`` truncated toward zero as a long; NULL when ``d`` is 0 or NULL.
+
+    Operands are integers; the division runs on 64-bit longs.
+    """
     n, d = _col(n), _col(d)
-    return F.when(d != 0, _idiv(n.cast(_DEC), d.cast(_DEC)))
+    return F.when(d != 0, _idiv(n.cast("long"), d.cast("long")))
 
 
 def _half_away(n: Column, d: Column, scale: int) -> Column:

@@ -376,3 +376,40 @@ def merge_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned order lines with every delivered line upserted, latest delivery winning."""
     wh = _wh(spark, source_dir)
     return feed.merge_sales_feed(wh.raw("crm_sales_details"), wh.raw("sales_feed_lines"))
+
+
+# -- streaming ------------------------------------------------------------------------
+
+def _ingest_deliveries(spark: SparkSession, source_dir: str) -> str:
+    """Stream the delivered feed lines of ``source_dir`` into a new state folder."""
+    from strata.session import scratch_path
+    from strata.streaming.feed_stream import read_feed_stream, run_to_completion
+    spark = configure(spark)
+    state = scratch_path(spark, "feed-stream")
+    run_to_completion(read_feed_stream(spark, source_dir, "sales_feed_lines.parquet"), state)
+    return state
+
+
+def stream_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned order lines after streaming in every delivery (upsert, re-deliveries ignored)."""
+    from strata.streaming.feed_stream import merged_sales
+    state = _ingest_deliveries(spark, source_dir)
+    return merged_sales(spark, state, _wh(spark, source_dir).sales)
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and lines per order date from the streamed deliveries."""
+    from strata.streaming.feed_stream import daily_revenue
+    return daily_revenue(spark, _ingest_deliveries(spark, source_dir))
+
+
+def stream_feed_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery: data, invalid and repeated lines, and whether it is a re-delivery."""
+    from strata.streaming.feed_stream import file_audit
+    return file_audit(spark, _ingest_deliveries(spark, source_dir))
+
+
+def stream_late_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered file: lines arriving more than a week after their order date."""
+    from strata.streaming.feed_stream import late_lines
+    return late_lines(spark, _ingest_deliveries(spark, source_dir))

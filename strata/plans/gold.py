@@ -116,11 +116,19 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Order lines left-joined to products and customers on natural keys.
 
-    Orphan lines stay, with NULL attributes.  Adaptive execution broadcasts a
-    dimension when its measured size is small and otherwise runs a sort-merge
-    join whose skewed partitions (popular products, frequent buyers, NULL ids)
-    it splits.
+    Orphan lines stay, with NULL attributes.  Both joins are left joins from the
+    order lines on independent keys, so their order does not change the result;
+    the plan is chosen for scale:
+
+    * customers grow with the business and are joined first, by a shuffle of the
+      narrow cleaned order lines on the customer id.  Adaptive execution
+      broadcasts the customer side instead when its measured size is small, and
+      otherwise splits skewed partitions (frequent buyers, NULL ids);
+    * current product versions are broadcast after their row count is checked
+      and joined after that shuffle, so order lines are never shuffled by
+      product and a very popular product costs nothing extra.
     """
+    products = bounded_broadcast(products, rules.PRODUCT_BROADCAST_ROWS)
     lines = sales.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_prd_key").alias("sales_product_key"),
@@ -132,8 +140,8 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price_old").alias("unfiltered_price"),
         F.col("sls_price_new").alias("filtered_price"))
-    with_products = lines.join(
-        products, lines["sales_product_key"] == products["product_key"], "left")
-    joined = with_products.join(
-        customers, with_products["sales_customer_id"] == customers["customer_id"], "left")
+    with_customers = lines.join(
+        customers, lines["sales_customer_id"] == customers["customer_id"], "left")
+    joined = with_customers.join(
+        products, with_customers["sales_product_key"] == products["product_key"], "left")
     return joined.select(*SALES_COLUMNS, *products.columns, *customers.columns)

@@ -24,6 +24,10 @@ WAREHOUSE_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # A generated stage method above the JVM's JIT size limit (8000 bytes of
+    # bytecode) runs interpreted and about ten times slower; such stages fall
+    # back to per-operator code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -35,9 +39,13 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, app_name: str = "strata",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the warehouse settings and no web UI."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
+    for key, value in (extra_conf or {}).items():
+        builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
