@@ -241,9 +241,13 @@ def category_year_over_year(fact: DataFrame) -> DataFrame:
 
 
 def category_share(fact: DataFrame) -> DataFrame:
-    """Sales per category and its share of all sales in percent (2 decimals)."""
+    """Sales per category and its share of all sales in percent (2 decimals).
+
+    The overall total is summed from the per-category totals (one row per
+    category), so the fact is aggregated once.
+    """
     totals = fact.groupBy("epx_category").agg(F.sum("sales").cast("long").alias("total_sales"))
-    overall = fact.agg(F.sum("sales").cast("long")).scalar()
+    overall = totals.agg(F.sum("total_sales").cast("long")).scalar()
     return totals.select(
         "epx_category", "total_sales", overall.alias("overall_sales"),
         round_ratio(F.col("total_sales") * 100, overall, 2).alias("percent_cat"))

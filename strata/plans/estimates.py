@@ -62,7 +62,7 @@ def frequent_products(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
     is within any error an approximate frequent-items sketch would allow.
     """
     keyed = fact.where(F.col("sales_product_key").isNotNull())
-    total = keyed.agg(F.count(F.lit(1))).scalar()
     counts = keyed.groupBy("sales_product_key").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
     return (counts.where(F.col("_n") >= F.lit(min_share) * total)
             .select("sales_product_key", (F.col("_n") / total).alias("line_share")))
