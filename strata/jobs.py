@@ -324,6 +324,11 @@ orphan_sales_customers = _check("orphan_sales_customers")
 customer_join_fanout = _check("customer_join_fanout")
 
 
+def impossible_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order lines with an 8-digit date that is no calendar day, one row per value."""
+    return audit.impossible_sales_dates(_wh(spark, source_dir).raw("crm_sales_details"))
+
+
 def quality_audit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of offending rows per data-quality check."""
     return audit.quality_audit_summary(_wh(spark, source_dir))
@@ -367,15 +372,29 @@ def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- feed -----------------------------------------------------------------------------
 
 def load_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed order lines of the delivered files, each file read once; invalid lines left out."""
-    valid, _ = feed.load_sales_feed(_wh(spark, source_dir).raw("sales_feed_lines"))
-    return valid
+    """Typed order lines of the delivered files, each file loaded once.
+
+    The lines are appended to a load ledger below the checkpoint folder (invalid
+    lines go to its quarantine) and the loaded rows are returned.
+    """
+    from strata.session import scratch_path
+    from strata.streaming.feed_stream import accepted_rows, ingest_batch
+    wh = _wh(spark, source_dir)
+    state = scratch_path(wh.spark, "feed-load")
+    ingest_batch(wh.raw("sales_feed_lines"), state)
+    return accepted_rows(wh.spark, state).select(*feed.FEED_OUTPUT_COLUMNS)
 
 
 def merge_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaned order lines with every delivered line upserted, latest delivery winning."""
+    """Cleaned order lines with every delivered line upserted, latest delivery winning.
+
+    The result is written as a new table version below the warehouse folder and
+    returned as read back.
+    """
+    from strata.plans.refresh import default_warehouse_root, write_version
     wh = _wh(spark, source_dir)
-    return feed.merge_sales_feed(wh.raw("crm_sales_details"), wh.raw("sales_feed_lines"))
+    merged = feed.merge_sales_feed(wh.raw("crm_sales_details"), wh.raw("sales_feed_lines"))
+    return write_version(merged, default_warehouse_root(wh.spark), "silver", "merged_sales")
 
 
 # -- streaming ------------------------------------------------------------------------

@@ -56,12 +56,17 @@ def implausible_int_dates(df: DataFrame, col: str, shown: Sequence[str]) -> Data
     return df.where(bad).select(*[F.nullif(F.col(s), F.lit(0)).alias(s) for s in shown])
 
 
-def impossible_int_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows with an 8-digit integer date that is no calendar day, one row per bad value."""
-    parts = [df.where(impossible_int_date(F.col(c)))
-             .select(F.lit(c).alias("column_name"), F.col(c).alias("value"))
-             for c in cols]
-    return reduce(DataFrame.unionByName, parts)
+def impossible_int_dates(df: DataFrame, cols: Sequence[str],
+                         keep: Sequence[str] = ()) -> DataFrame:
+    """One row per 8-digit integer date that is no calendar day (such as 20230230).
+
+    Output: the ``keep`` columns, ``column_name`` and the raw ``value``.  The table
+    is read once; ``stack`` turns the date columns into rows.
+    """
+    args = ", ".join(f"'{c}', `{c}`" for c in cols)
+    long = df.selectExpr(*[f"`{k}`" for k in keep],
+                         f"stack({len(cols)}, {args}) as (column_name, value)")
+    return long.where(impossible_int_date(F.col("value")))
 
 
 def date_order_violations(df: DataFrame, first: str, later: Sequence[str]) -> DataFrame:

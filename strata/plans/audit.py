@@ -44,6 +44,16 @@ def surplus_customer_rows(raw: DataFrame) -> DataFrame:
     return ranked.where(F.col("rann") > 1)
 
 
+def impossible_sales_dates(raw_sales: DataFrame) -> DataFrame:
+    """Raw order lines whose 8-digit order, ship or due date is no calendar day.
+
+    Cleaning turns such values into NULL dates; this report keeps what was lost,
+    one row per bad value with the order number and product key.
+    """
+    return quality.impossible_int_dates(raw_sales, SALES_RAW_DATES,
+                                        keep=["sls_ord_num", "sls_prd_key"])
+
+
 def untrimmed_text_rows(customers: DataFrame, categories: DataFrame) -> DataFrame:
     """Customer names and category fields with leading or trailing spaces."""
     return quality.untrimmed_values({

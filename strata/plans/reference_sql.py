@@ -571,6 +571,16 @@ WHERE sls_order_dt IS NULL OR coalesce(sls_order_dt > sls_ship_dt, false)
    OR coalesce(sls_order_dt > sls_due_dt, false)
 """)
 
+IMPOSSIBLE_SALES_DATES_SQL = """
+SELECT sls_ord_num, sls_prd_key, column_name, value FROM (
+  SELECT sls_ord_num, sls_prd_key, 'sls_order_dt' AS column_name, sls_order_dt AS value
+  FROM crm_sales_details
+  UNION ALL SELECT sls_ord_num, sls_prd_key, 'sls_ship_dt', sls_ship_dt FROM crm_sales_details
+  UNION ALL SELECT sls_ord_num, sls_prd_key, 'sls_due_dt', sls_due_dt FROM crm_sales_details)
+WHERE value BETWEEN 10000000 AND 99999999
+  AND try_strptime(value::VARCHAR, '%Y%m%d') IS NULL
+"""
+
 PRICE_REPAIR_AUDIT_SQL = _q("""
 SELECT sls_ord_num, sls_prd_key, sls_quantity, old_sls_sales, sls_sales_new, sls_price_old,
        sls_price_new

@@ -16,8 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.quality import impossible_int_dates
 from strata.plans import gold, reports, rules
+from strata.plans.audit import impossible_sales_dates
 from strata.plans.warehouse import Warehouse
 from strata.sources.raw import read_raw
 from strata.sources.sinks import evolve_table, write_table
@@ -64,8 +64,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str,
         silver_read[name] = write_table(frames[name], path)
         written[name] = ("silver", path)
 
-    write_table(impossible_int_dates(wh.raw("crm_sales_details"),
-                                     ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]),
+    write_table(impossible_sales_dates(wh.raw("crm_sales_details")),
                 f"{run_dir}/audit/impossible_sales_dates")
 
     dim_c = write_table(gold.dim_customers(silver_read["silver_customers"],
@@ -119,6 +118,14 @@ def open_warehouse(spark: SparkSession, root: str) -> str | None:
     return run_id
 
 
+def write_version(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+    """Write ``df`` as a new version ``<root>/<layer>/<name>/<run_id>`` and read it back.
+
+    Earlier versions stay untouched, so readers of them are never disturbed.
+    """
+    return write_table(df, f"{root.rstrip('/')}/{layer}/{name}/{_new_run_id()}")
+
+
 def evolve_sales_table(spark: SparkSession, source_dir: str, root: str | None = None
                        ) -> DataFrame:
     """Write raw order lines as a new table with 64-bit amount, quantity and price.
@@ -129,4 +136,4 @@ def evolve_sales_table(spark: SparkSession, source_dir: str, root: str | None =
     raw = read_raw(spark, source_dir, "crm_sales_details")
     widened = evolve_table(raw, casts={"sls_sales": "bigint", "sls_quantity": "bigint",
                                        "sls_price": "bigint"})
-    return write_table(widened, f"{root.rstrip('/')}/bronze/crm_sales_details_wide/{_new_run_id()}")
+    return write_version(widened, root, "bronze", "crm_sales_details_wide")
