@@ -1,15 +1,23 @@
-"""Monthly revenue forecast per category: linear trend plus month-of-year effect.
+"""Monthly revenue forecast per category: trend plus month-of-year level.
 
-The model is fitted with aggregates only.  Per category, an ordinary least-squares
-line over month index comes from five sums, the month-of-year effect is the mean
-residual of that calendar month, and the forecast for each future month is trend
-plus effect.  Every step is a group-by over (category) or (category, month), so
-the work is one pass over the fact plus tables of a few hundred rows per category.
+Per category the model is ``revenue(t) = slope * t + level[month of year]``, with
+``t`` the month index.
+
+* The slope is the mean year-over-year change divided by 12: a month is paired
+  with the same month one year earlier, so the seasonal level cancels out.  A
+  category with less than 13 months of history falls back to the least-squares
+  slope over its months, and to 0 with a single month.
+* Each month-of-year level is the mean of ``revenue - slope * t`` over that
+  calendar month; a calendar month never seen uses the mean over all months.
+
+Everything is a group-by or an equi-join over the monthly table (one row per
+category and month, so bounded by time and the category list); the fact is read
+by one aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import month_start
@@ -24,66 +32,65 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
             .agg(F.sum("sales").cast("double").alias("revenue")))
 
 
-def _month_index(col: str):
+def _month_index(col: Column) -> Column:
     return F.year(col) * 12 + F.month(col) - 1
 
 
-def fit_trend(monthly: DataFrame) -> DataFrame:
-    """Least-squares line ``revenue = intercept + slope * t`` per category.
-
-    ``t`` counts months from the category's first month; empty months count as
-    missing, not as zero.  A category with one month gets slope 0.
-    """
-    first = monthly.groupBy(F.col("epx_category").alias("_cat")).agg(
-        F.min("month").alias("_first"))
-    m = monthly.join(first, F.col("epx_category").eqNullSafe(F.col("_cat"))) \
-        .select("epx_category", "month", "revenue",
-                (_month_index("month") - _month_index("_first")).cast("double").alias("t"))
+def fit(monthly: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-category slope and history, and per (category, month of year) levels."""
+    m = monthly.select("epx_category", "month", "revenue",
+                       _month_index(F.col("month")).cast("double").alias("t"))
+    prior = m.select(F.col("epx_category").alias("_cat"), (F.col("t") + 12).alias("_t"),
+                     F.col("revenue").alias("_prev"))
+    yoy = (m.join(prior, F.col("epx_category").eqNullSafe(F.col("_cat"))
+                  & (F.col("t") == F.col("_t")))
+           .groupBy("epx_category")
+           .agg(F.avg((F.col("revenue") - F.col("_prev")) / 12.0).alias("yoy_slope")))
     sums = m.groupBy("epx_category").agg(
         F.count(F.lit(1)).cast("double").alias("n"), F.sum("t").alias("st"),
         F.sum("revenue").alias("sy"), F.sum(F.col("t") * F.col("revenue")).alias("sty"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.max("t").alias("last_t"),
-        F.min("month").alias("first_month"), F.max("month").alias("last_month"))
+        F.sum(F.col("t") * F.col("t")).alias("stt"), F.max("month").alias("last_month"))
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom
-                   ).otherwise(F.lit(0.0))
-    fitted = sums.withColumn("slope", slope)
-    return fitted.withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n"))
-
-
-def seasonal_effects(monthly: DataFrame, trend: DataFrame) -> DataFrame:
-    """Mean residual from the trend per category and calendar month number."""
-    params = trend.select(F.col("epx_category").alias("_cat"), "first_month", "slope",
-                          "intercept")
-    joined = monthly.join(params, F.col("epx_category").eqNullSafe(F.col("_cat")))
-    t = (_month_index("month") - _month_index("first_month")).cast("double")
-    resid = F.col("revenue") - (F.col("intercept") + F.col("slope") * t)
-    return (joined.groupBy("epx_category", F.month("month").alias("month_of_year"))
-            .agg(F.avg(resid).alias("effect")))
+    ols = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom
+                 ).otherwise(F.lit(0.0))
+    trend = (sums.join(yoy.withColumnRenamed("epx_category", "_cat"),
+                       F.col("epx_category").eqNullSafe(F.col("_cat")), "left")
+             .select("epx_category", "n", "last_month",
+                     F.coalesce(F.col("yoy_slope"), ols).alias("slope")))
+    detrended = (m.join(trend.select(F.col("epx_category").alias("_cat"), "slope"),
+                        F.col("epx_category").eqNullSafe(F.col("_cat")))
+                 .select("epx_category", F.month("month").alias("month_of_year"),
+                         (F.col("revenue") - F.col("slope") * F.col("t")).alias("level")))
+    levels = detrended.groupBy("epx_category", "month_of_year").agg(
+        F.avg("level").alias("level"))
+    overall = detrended.groupBy("epx_category").agg(F.avg("level").alias("mean_level"))
+    trend = (trend.join(overall.withColumnRenamed("epx_category", "_cat"),
+                        F.col("epx_category").eqNullSafe(F.col("_cat")))
+             .drop("_cat"))
+    return trend, levels
 
 
 def monthly_revenue_forecast(fact: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """Forecast revenue per category for the ``horizon`` months after its last month.
 
-    Columns: category, forecast month, months ahead, forecast revenue, and the
-    trend slope and month effect it is made of, plus the months of history used.
+    Columns: category, forecast month, months ahead, forecast revenue, the monthly
+    trend, the month-of-year effect (level above the category's mean level) and
+    the months of history used.
     """
-    monthly = monthly_revenue(fact)
-    trend = fit_trend(monthly)
-    effects = seasonal_effects(monthly, trend)
+    trend, levels = fit(monthly_revenue(fact))
     ahead = trend.select(
-        "epx_category", "slope", "intercept", "last_t", "n",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead"),
-        "last_month")
+        "epx_category", "slope", "mean_level", "n", "last_month",
+        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead"))
     ahead = ahead.withColumn("forecast_month", F.add_months("last_month", F.col("months_ahead")))
-    effects = effects.select(F.col("epx_category").alias("_cat"), "month_of_year", "effect")
+    levels = levels.select(F.col("epx_category").alias("_cat"), "month_of_year", "level")
     joined = ahead.join(
-        effects, F.col("epx_category").eqNullSafe(F.col("_cat"))
+        levels, F.col("epx_category").eqNullSafe(F.col("_cat"))
         & (F.month("forecast_month") == F.col("month_of_year")), "left")
-    t = F.col("last_t") + F.col("months_ahead")
-    effect = F.coalesce(F.col("effect"), F.lit(0.0))
+    t = _month_index(F.col("forecast_month")).cast("double")
+    level = F.coalesce(F.col("level"), F.col("mean_level"))
     return joined.select(
         "epx_category", "forecast_month", F.col("months_ahead").cast("int"),
-        (F.col("intercept") + F.col("slope") * t + effect).alias("forecast_revenue"),
-        F.col("slope").alias("trend_per_month"), effect.alias("month_effect"),
+        (F.col("slope") * t + level).alias("forecast_revenue"),
+        F.col("slope").alias("trend_per_month"),
+        (level - F.col("mean_level")).alias("month_effect"),
         F.col("n").cast("long").alias("history_months"))
