@@ -335,7 +335,7 @@ def quality_audit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Violations of declared keys, reference and text widths."""
+    """Violations of declared keys, the customer foreign key and text widths."""
     return audit.constraint_audit(_wh(spark, source_dir))
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the warehouse jobs, written for DuckDB.
+"""Each warehouse job stated as one DuckDB query, used to test the Spark jobs.
 
 Each constant is a complete query over the raw tables registered as views under
 their own names (``crm_customer_info``, ..., ``sales_feed_lines``).  The queries are

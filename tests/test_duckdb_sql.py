@@ -1,4 +1,4 @@
-"""Every job with a reference query returns the same rows as that query in DuckDB."""
+"""Every job with a DuckDB statement returns the same rows as that statement."""
 
 from __future__ import annotations
 
@@ -7,18 +7,18 @@ import os
 import pytest
 
 from strata import jobs
-from strata.plans import reference_sql
+from strata.plans import duckdb_sql
 from tests.compare import diff_multisets, duckdb_over, rows_of_duckdb, rows_of_spark
 
 JOBS_WITH_SQL = sorted(
-    name[: -len("_SQL")].lower() for name in dir(reference_sql)
+    name[: -len("_SQL")].lower() for name in dir(duckdb_sql)
     if name.endswith("_SQL") and not name.startswith("_")
     and hasattr(jobs, name[: -len("_SQL")].lower()))
 
 
 def _check(spark, source_dir, con, name):
     df = getattr(jobs, name)(spark, source_dir)
-    sql = getattr(reference_sql, f"{name.upper()}_SQL")
+    sql = getattr(duckdb_sql, f"{name.upper()}_SQL")
     expected = con.sql(sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in expected.columns]
     got = rows_of_spark(df)
@@ -46,11 +46,11 @@ def odd_con(odd_dir):
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_job_matches_reference_sql(spark, medium_dir, con, name):
+def test_job_matches_duckdb_sql(spark, medium_dir, con, name):
     _check(spark, medium_dir, con, name)
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name):
+def test_job_matches_duckdb_sql_on_odd_rows(spark, odd_dir, odd_con, name):
     """Tables with NULLs, repeated rows and repeated keys."""
     _check(spark, odd_dir, odd_con, name)
