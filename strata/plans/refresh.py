@@ -39,7 +39,32 @@ def _new_run_id() -> str:
 
 def _register(spark: SparkSession, layer: str, name: str, path: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-    spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{path}`")
+    columns = ", ".join(f"`{c}`" for c in read_layer(spark, path).columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS "
+              f"SELECT {columns} FROM parquet.`{path}`")
+
+
+#: Stored order lines are partitioned by the year of this date column, so reads
+#: filtered on the order date skip whole years.  The partition column is derived
+#: and dropped again when a table is read back.
+PARTITION_DATES = {"silver_sales": "sls_order_dt", "fact_sales": "order_date"}
+YEAR_PARTITION = "order_year_part"
+
+
+def _write_layer(df: DataFrame, path: str, date_col: str | None) -> DataFrame:
+    if date_col is None:
+        return write_table(df, path)
+    write_table(df.withColumn(YEAR_PARTITION, F.year(date_col)), path,
+                partition_by=[YEAR_PARTITION])
+    return read_layer(df.sparkSession, path, df.columns)
+
+
+def read_layer(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Read a stored relation, without the derived year partition column."""
+    df = spark.read.parquet(path)
+    if columns is None:
+        columns = [c for c in df.columns if c != YEAR_PARTITION]
+    return df.select(*columns)
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, root: str,
@@ -61,7 +86,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str,
     silver_read = {}
     for name in SILVER:
         path = f"{run_dir}/silver/{name}"
-        silver_read[name] = write_table(frames[name], path)
+        silver_read[name] = _write_layer(frames[name], path, PARTITION_DATES.get(name))
         written[name] = ("silver", path)
 
     write_table(impossible_sales_dates(wh.raw("crm_sales_details")),
@@ -74,8 +99,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str,
     dim_p = write_table(gold.dim_products(silver_read["silver_products"],
                                           silver_read["silver_categories"]),
                         f"{run_dir}/gold/dim_products")
-    fact = write_table(gold.fact_sales(silver_read["silver_sales"], dim_p, dim_c),
-                       f"{run_dir}/gold/fact_sales")
+    fact = _write_layer(gold.fact_sales(silver_read["silver_sales"], dim_p, dim_c),
+                        f"{run_dir}/gold/fact_sales", PARTITION_DATES["fact_sales"])
     write_table(reports.customer_report(fact, as_of), f"{run_dir}/gold/customer_report")
     write_table(reports.product_report(fact), f"{run_dir}/gold/product_report")
     for name in GOLD:
@@ -89,7 +114,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str,
     for name, (layer, path) in written.items():
         _register(spark, layer, name, path)
 
-    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+    counts = [read_layer(spark, path).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
               .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
               for name, (layer, path) in written.items()]
     return reduce(DataFrame.unionByName, counts)
@@ -137,3 +162,45 @@ def evolve_sales_table(spark: SparkSession, source_dir: str, root: str | None =
     widened = evolve_table(raw, casts={"sls_sales": "bigint", "sls_quantity": "bigint",
                                        "sls_price": "bigint"})
     return write_version(widened, root, "bronze", "crm_sales_details_wide")
+
+
+class PublishedWarehouse:
+    """The silver and gold relations of the newest committed refresh below ``root``.
+
+    Offers the same attributes as :class:`strata.plans.warehouse.Warehouse`, read
+    from the stored tables, so reports and analytics run on what the refresh
+    published instead of recomputing the joins from the raw feeds.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, as_of: dt.date = rules.AS_OF):
+        run_id = latest_run(spark, root)
+        if run_id is None:
+            raise RuntimeError(f"no committed refresh below {root}")
+        self.spark = spark
+        self.as_of = as_of
+        self.run_id = run_id
+        self._dir = f"{root.rstrip('/')}/runs/{run_id}"
+
+    def _read(self, layer: str, name: str) -> DataFrame:
+        return read_layer(self.spark, f"{self._dir}/{layer}/{name}")
+
+    customers = property(lambda self: self._read("silver", "silver_customers"))
+    products = property(lambda self: self._read("silver", "silver_products"))
+    sales = property(lambda self: self._read("silver", "silver_sales"))
+    demographics = property(lambda self: self._read("silver", "silver_demographics"))
+    locations = property(lambda self: self._read("silver", "silver_locations"))
+    categories = property(lambda self: self._read("silver", "silver_categories"))
+    customer_dim = property(lambda self: self._read("gold", "dim_customers"))
+    product_dim = property(lambda self: self._read("gold", "dim_products"))
+    keyed_customer_dim = customer_dim
+    keyed_product_dim = product_dim
+    fact = property(lambda self: self._read("gold", "fact_sales"))
+    keyed_fact = fact
+
+    def fact_between(self, start: dt.date, end: dt.date) -> DataFrame:
+        """Fact rows with an order date in ``[start, end]``, reading only those years."""
+        df = self.spark.read.parquet(f"{self._dir}/gold/fact_sales")
+        cols = [c for c in df.columns if c != YEAR_PARTITION]
+        return (df.where(F.col(YEAR_PARTITION).between(start.year, end.year))
+                .where(F.col("order_date").between(F.lit(start), F.lit(end)))
+                .select(*cols))

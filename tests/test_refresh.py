@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
-from strata.plans.refresh import GOLD, SILVER, latest_run, open_warehouse, refresh_warehouse
+from strata.plans import reports
+from tests.compare import diff_multisets, rows_of_spark
+from strata.plans.refresh import (GOLD, SILVER, PublishedWarehouse, latest_run, open_warehouse,
+                                  refresh_warehouse)
 
 
 def test_refresh_twice_gives_same_counts(spark, small_dir):
@@ -24,3 +28,18 @@ def test_refresh_twice_gives_same_counts(spark, small_dir):
     assert open_warehouse(spark, root) == run_two
     assert spark.table("gold.fact_sales").count() == first["fact_sales"][1]
     assert spark.table("silver.silver_sales").count() == first["silver_sales"][1]
+
+
+def test_reports_from_published_tables_match(spark, small_dir):
+    root = os.path.join(tempfile.mkdtemp(prefix="strata-wh-"), "warehouse")
+    refresh_warehouse(spark, small_dir, root).collect()
+    published = PublishedWarehouse(spark, root)
+    again = reports.customer_report(published.fact, published.as_of)
+    stored = spark.read.parquet(os.path.join(root, "runs", published.run_id, "gold",
+                                             "customer_report"))
+    assert not diff_multisets(rows_of_spark(again), rows_of_spark(stored))
+    dated = published.fact_between(dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+    plan = dated._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "order_year_part" in plan
+    assert dated.count() == published.fact.where(
+        "order_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'").count()
