@@ -243,14 +243,15 @@ def category_year_over_year(fact: DataFrame) -> DataFrame:
 def category_share(fact: DataFrame) -> DataFrame:
     """Sales per category and its share of all sales in percent (2 decimals).
 
-    The overall total is summed from the per-category totals (one row per
-    category), so the fact is aggregated once.
+    The overall total is a window over the per-category totals: one row per
+    category of the fixed category lookup (plus NULL), so the fact is aggregated
+    once and the window stays tiny.
     """
     totals = fact.groupBy("epx_category").agg(F.sum("sales").cast("long").alias("total_sales"))
-    overall = totals.agg(F.sum("total_sales").cast("long")).scalar()
-    return totals.select(
-        "epx_category", "total_sales", overall.alias("overall_sales"),
-        round_ratio(F.col("total_sales") * 100, overall, 2).alias("percent_cat"))
+    overall = F.sum("total_sales").over(Window.partitionBy()).cast("long")
+    return (totals.withColumn("overall_sales", overall)
+            .withColumn("percent_cat",
+                        round_ratio(F.col("total_sales") * 100, F.col("overall_sales"), 2)))
 
 
 # -- rankings ------------------------------------------------------------------------

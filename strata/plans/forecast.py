@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import month_start
+from strata.session import checkpoint_dir
 
 HORIZON_MONTHS = 3
 
@@ -77,7 +78,10 @@ def monthly_revenue_forecast(fact: DataFrame, horizon: int = HORIZON_MONTHS) ->
     trend, the month-of-year effect (level above the category's mean level) and
     the months of history used.
     """
-    trend, levels = fit(monthly_revenue(fact))
+    # The monthly table (one row per category and month) feeds six branches of the
+    # fit; a reliable checkpoint computes it from the fact once.
+    checkpoint_dir(fact.sparkSession)
+    trend, levels = fit(monthly_revenue(fact).checkpoint(eager=True))
     ahead = trend.select(
         "epx_category", "slope", "mean_level", "n", "last_month",
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead"))
