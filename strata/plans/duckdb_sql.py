@@ -244,26 +244,26 @@ UNION ALL SELECT 'gold', 'product_report', count(*) FROM product_report
 
 KPI_REPORT_SQL = _q(f"""
 SELECT 'Total Sales' AS measure_name, sum(quantity)::BIGINT AS measure_value FROM fact
-UNION ALL SELECT 'Total Quantity', count(quantity) FROM fact
+UNION ALL SELECT 'Total Quantity', (count(quantity))::BIGINT FROM fact
 UNION ALL SELECT 'Average Price', {_round_ratio('sum(filtered_price)', 'count(filtered_price)', 0)}::BIGINT FROM fact
-UNION ALL SELECT 'Total Orders', count(order_number) FROM fact
-UNION ALL SELECT 'Total Distinct Orders', count(DISTINCT order_number) FROM fact
-UNION ALL SELECT 'Total Products', count(product_name) FROM product_dim
-UNION ALL SELECT 'Total Distinct Products', count(DISTINCT product_name) FROM product_dim
-UNION ALL SELECT 'Total Customers', count(customer_id) FROM customer_dim
-UNION ALL SELECT 'Total Customers Who Bought Something', count(DISTINCT customer_id) FROM customer_dim
+UNION ALL SELECT 'Total Orders', (count(order_number))::BIGINT FROM fact
+UNION ALL SELECT 'Total Distinct Orders', (count(DISTINCT order_number))::BIGINT FROM fact
+UNION ALL SELECT 'Total Products', (count(product_name))::BIGINT FROM product_dim
+UNION ALL SELECT 'Total Distinct Products', (count(DISTINCT product_name))::BIGINT FROM product_dim
+UNION ALL SELECT 'Total Customers', (count(customer_id))::BIGINT FROM customer_dim
+UNION ALL SELECT 'Total Customers Who Bought Something', (count(DISTINCT customer_id))::BIGINT FROM customer_dim
 """)
 
 CORRECTED_KPI_REPORT_SQL = _q(f"""
 SELECT 'Total Sales' AS measure_name, sum(sales)::BIGINT AS measure_value FROM fact
-UNION ALL SELECT 'Total Quantity', sum(quantity) FROM fact
+UNION ALL SELECT 'Total Quantity', (sum(quantity))::BIGINT FROM fact
 UNION ALL SELECT 'Average Price', {_round_ratio('sum(filtered_price)', 'count(filtered_price)', 0)}::BIGINT FROM fact
-UNION ALL SELECT 'Total Orders', count(order_number) FROM fact
-UNION ALL SELECT 'Total Distinct Orders', count(DISTINCT order_number) FROM fact
-UNION ALL SELECT 'Total Products', count(product_name) FROM product_dim
-UNION ALL SELECT 'Total Distinct Products', count(DISTINCT product_name) FROM product_dim
-UNION ALL SELECT 'Total Customers', count(customer_id) FROM customer_dim
-UNION ALL SELECT 'Total Customers Who Bought Something', count(DISTINCT customer_id) FROM fact
+UNION ALL SELECT 'Total Orders', (count(order_number))::BIGINT FROM fact
+UNION ALL SELECT 'Total Distinct Orders', (count(DISTINCT order_number))::BIGINT FROM fact
+UNION ALL SELECT 'Total Products', (count(product_name))::BIGINT FROM product_dim
+UNION ALL SELECT 'Total Distinct Products', (count(DISTINCT product_name))::BIGINT FROM product_dim
+UNION ALL SELECT 'Total Customers', (count(customer_id))::BIGINT FROM customer_dim
+UNION ALL SELECT 'Total Customers Who Bought Something', (count(DISTINCT customer_id))::BIGINT FROM fact
 """)
 
 CUSTOMER_SEGMENT_SUMMARY_SQL = _q("""
