@@ -20,14 +20,22 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
             .where(F.col("count") > 1).select(key))
 
 
-def drop_repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    """Remove every row whose non-NULL key occurs more than once.
-
-    All copies go, the first one included; rows with a NULL key stay.  The list
-    of repeated keys is usually small, so adaptive execution broadcasts it and
-    the big side is not shuffled at all.
+def drop_repeated_keys(df: DataFrame, key: str, keep: str = "none",
+                       order: Sequence[Column] = ()) -> DataFrame:
+    """Handle rows whose non-NULL key occurs more than once; NULL keys always stay.
+
+    ``keep="none"`` removes every copy, the first one included.  The list of
+    repeated keys is usually small, so adaptive execution broadcasts it and the
+    big side is not shuffled at all.  ``keep="first"`` keeps, per key, the row
+    greatest in ``order`` (see :func:`latest_per_key`).
     """
-    return df.join(repeated_keys(df, key), key, "left_anti")
+    if keep == "none":
+        return df.join(repeated_keys(df, key), key, "left_anti")
+    if keep == "first":
+        if not order:
+            raise ValueError("keep='first' needs an order")
+        return df.where(F.col(key).isNull()).unionByName(latest_per_key(df, key, order))
+    raise ValueError(f"keep must be 'none' or 'first', not {keep!r}")
 
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from strata.sources.schemas import RAW_TABLES
+from strata.sources.schemas import FEEDS, RAW_TABLES
 
 
 def raw_path(source_dir: str, name: str) -> str:
@@ -39,6 +39,8 @@ def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .option("emptyValue", "")
             .option("quote", '"')
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
     typed = []
     for field in schema.fields:
@@ -50,3 +52,20 @@ def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             typed.append(F.when(F.trim(col) == "", None)
                          .otherwise(col.cast(field.dataType)).alias(field.name))
     return text.select(*typed)
+
+
+def load_bronze(spark: SparkSession, csv_paths: dict[str, str], target_dir: str) -> str:
+    """Load the six headed CSV feeds strictly and write them as raw parquet tables.
+
+    ``csv_paths`` maps each feed name (``crm_customer_info``, ...) to its CSV file
+    or folder.  Every column is typed by its declared schema and written, so a
+    bad value anywhere fails the load.  Returns ``target_dir``, which then holds
+    ``<feed>.parquet`` for every feed and can be passed to any job as its source.
+    """
+    missing = set(FEEDS) - set(csv_paths)
+    if missing:
+        raise ValueError(f"no CSV given for {sorted(missing)}")
+    for name, schema in FEEDS.items():
+        load_csv(spark, csv_paths[name], schema).write.mode("errorifexists") \
+            .parquet(raw_path(target_dir, name))
+    return target_dir

@@ -113,6 +113,13 @@ def test_drop_repeated_keys_keeps_nulls(spark):
         [(1,), (None,), (None,)]
 
 
+def test_keep_first_keeps_latest_version(spark):
+    df = spark.createDataFrame([(1, 1), (2, 1), (2, 5), (None, 1), (None, 2)], "id long, v long")
+    kept = drop_repeated_keys(df, "id", keep="first", order=[F.col("v")]).collect()
+    assert sorted((r.id is None, r.id, r.v) for r in kept) == \
+        [(False, 1, 1), (False, 2, 5), (True, None, 1), (True, None, 2)]
+
+
 def test_orphans_null_aware(spark):
     child = spark.createDataFrame([(1,), (9,), (None,)], "k long")
     parent = spark.createDataFrame([(1,)], "k long")

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from strata.sources.catalog import column_null_profile, table_inventory
-from strata.sources.raw import load_csv
+from strata.sources.raw import load_bronze, load_csv, read_raw
 from strata.sources.schemas import ERP_PX_CAT_G1V2, _schema
 from strata.sources.sinks import evolve_table, write_table
 
@@ -52,3 +52,23 @@ def test_inventories(spark):
     assert [tuple(r) for r in inv] == [("t", 2, 3)]
     prof = column_null_profile({"t": df}).orderBy("position").collect()
     assert [tuple(r) for r in prof] == [("t", "k", 1, "string", 1, 3), ("t", "n", 2, "int", 2, 3)]
+
+
+def test_bronze_round_trip_through_csv(spark, small_dir):
+    """Raw tables written as headed CSV load back to the same rows and types."""
+    from strata.sources.schemas import FEEDS
+    from tests.compare import diff_multisets, rows_of_spark
+    csv_dir = tempfile.mkdtemp(prefix="strata-csvfeeds-")
+    paths = {}
+    for name in FEEDS:
+        path = os.path.join(csv_dir, name)
+        (read_raw(spark, small_dir, name).write.option("header", "true")
+         .option("lineSep", "\r\n").option("ignoreLeadingWhiteSpace", "false")
+         .option("ignoreTrailingWhiteSpace", "false").csv(path))
+        paths[name] = path
+    bronze = load_bronze(spark, paths, os.path.join(csv_dir, "bronze"))
+    for name in FEEDS:
+        back = read_raw(spark, bronze, name)
+        assert back.schema == read_raw(spark, small_dir, name).schema
+        assert not diff_multisets(rows_of_spark(back),
+                                  rows_of_spark(read_raw(spark, small_dir, name))), name
