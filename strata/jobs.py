@@ -400,12 +400,23 @@ def merge_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- streaming ------------------------------------------------------------------------
 
 def _ingest_deliveries(spark: SparkSession, source_dir: str) -> str:
-    """Stream the delivered feed lines of ``source_dir`` into a new state folder."""
+    """Stream the delivered feed lines of ``source_dir`` into a new state folder.
+
+    The feed table is either one parquet file beside the other tables (streamed
+    from ``source_dir`` with a file-name filter) or a folder of parquet files
+    (streamed from that folder, so files landing there later are picked up).
+    """
     from strata.session import scratch_path
+    from strata.sources.raw import raw_path
     from strata.streaming.feed_stream import read_feed_stream, run_to_completion
     spark = configure(spark)
     state = scratch_path(spark, "feed-stream")
-    run_to_completion(read_feed_stream(spark, source_dir, "sales_feed_lines.parquet"), state)
+    table = raw_path(source_dir, "sales_feed_lines")
+    single_file = all(f.rstrip("/").endswith("/sales_feed_lines.parquet")
+                      for f in read_raw(spark, source_dir, "sales_feed_lines").inputFiles())
+    stream = (read_feed_stream(spark, source_dir, "sales_feed_lines.parquet") if single_file
+              else read_feed_stream(spark, table))
+    run_to_completion(stream, state)
     return state
 
 
