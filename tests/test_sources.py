@@ -72,3 +72,18 @@ def test_bronze_round_trip_through_csv(spark, small_dir):
         assert back.schema == read_raw(spark, small_dir, name).schema
         assert not diff_multisets(rows_of_spark(back),
                                   rows_of_spark(read_raw(spark, small_dir, name))), name
+
+
+def test_snapshot_freezes_rows_and_publish_names_them(spark):
+    from pyspark.sql import functions as F
+
+    from strata.sources.sinks import publish_view, snapshot_table
+    folder = tempfile.mkdtemp(prefix="strata-snap-")
+    path = os.path.join(folder, "t")
+    spark.createDataFrame([(1,), (2,)], "n int").write.parquet(path)
+    frozen = snapshot_table(spark.read.parquet(path).where(F.col("n") > 0), "frozen_numbers")
+    spark.createDataFrame([(3,)], "n int").write.mode("append").parquet(path)
+    assert sorted(r.n for r in spark.table("frozen_numbers").collect()) == [1, 2]
+    assert frozen.count() == 2
+    published = publish_view(spark, "all_numbers", spark.read.parquet(path))
+    assert published.count() == 3
