@@ -84,8 +84,9 @@ def sales_consistency(sales: DataFrame) -> DataFrame:
 def gender_source_pairs(customers: DataFrame, demographics: DataFrame) -> DataFrame:
     """Distinct (CRM gender, ERP gender) pairs after cleaning; ERP NULL when unmatched."""
     demo = demographics.select(F.col("cid").alias("_cid"), F.col("gen").alias("erp_gender"))
-    joined = customers.join(demo, F.col("cst_key") == F.col("_cid"), "left")
-    return joined.select(F.col("cst_gndr").alias("crm_gender"), "erp_gender").distinct()
+    joined = (customers.join(demo, F.col("cst_key") == F.col("_cid"), "left")
+              .withColumnRenamed("cst_gndr", "crm_gender"))
+    return quality.distinct_pairs(joined, "crm_gender", "erp_gender")
 
 
 def quality_checks(wh: Warehouse) -> dict[str, Callable[[], DataFrame]]:
