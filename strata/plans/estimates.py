@@ -8,24 +8,27 @@ from pyspark.sql import functions as F
 
 from strata.functions import month_start
 
-#: Relative standard deviation asked of the distinct-count sketch.  Spark then
-#: uses 2**18 HyperLogLog++ registers (about 200 KB per group), so a 2 % error is
-#: about nine standard deviations away.
-BUYERS_RSD = 0.003
+#: Size of the distinct-count sketch: 2**18 HyperLogLog registers of 4 bits
+#: (128 KB once dense; far less while a month has few buyers).  Its relative
+#: standard error is 1.04 / 2**9, about 0.2 %, so a 2 % error is about ten
+#: standard errors away.
+BUYERS_LG_K = 18
 
 #: Accuracy of the percentile sketch: rank error at most 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_buyers_by_month(fact: DataFrame, rsd: float = BUYERS_RSD) -> DataFrame:
+def approx_buyers_by_month(fact: DataFrame, lg_k: int = BUYERS_LG_K) -> DataFrame:
     """Estimated distinct buying customers per calendar month.
 
-    A HyperLogLog++ sketch per month is merged across tasks, so memory per month
-    is fixed however many customers buy.
+    One HyperLogLog sketch per month is built partially in every task and merged
+    after the shuffle, so memory per month is fixed however many customers buy.
+    Sketches of months can also be stored and merged later into quarters or years.
     """
     return (fact.where(F.col("order_date").isNotNull())
             .groupBy(month_start("order_date").alias("order_month"))
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k))
+                 .cast("double").alias("buyers")))
 
 
 def order_values(fact: DataFrame) -> DataFrame:
