@@ -273,6 +273,11 @@ def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.customer_cohorts(_wh(spark, source_dir).fact)
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each first-order cohort still ordering 3, 6 and 12 months later."""
+    return analytics.customer_retention(_wh(spark, source_dir).fact)
+
+
 def shipping_delays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order-to-shipment days per order month."""
     return analytics.shipping_delays(_wh(spark, source_dir).sales)

@@ -305,6 +305,32 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
         "customers", "cohort_size")
 
 
+#: Months after the first order month at which retention is measured.
+RETENTION_MONTHS = (3, 6, 12)
+
+
+def customer_retention(fact: DataFrame, months: tuple[int, ...] = RETENTION_MONTHS) -> DataFrame:
+    """Per first-order cohort: customers still ordering ``k`` or more months later.
+
+    ``retained_<k>m`` counts cohort members whose last order month is at least
+    ``k`` months after their first; ``retention_<k>m_pct`` is its share of the
+    cohort in percent (2 decimals).  Recent cohorts have had less time to return,
+    so their figures are lower bounds.  One aggregate per customer (first and last
+    month), then one per cohort; no join.
+    """
+    per_customer = (fact.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
+                    .groupBy("customer_id")
+                    .agg(month_start(F.min("order_date")).alias("cohort_month"),
+                         month_start(F.max("order_date")).alias("_last")))
+    span = ((F.year("_last") - F.year("cohort_month")) * 12
+            + F.month("_last") - F.month("cohort_month"))
+    aggs = [F.count(F.lit(1)).cast("long").alias("cohort_size")]
+    aggs += [F.count_if(span >= k).cast("long").alias(f"retained_{k}m") for k in months]
+    out = per_customer.groupBy("cohort_month").agg(*aggs)
+    return out.select("*", *[round_ratio(F.col(f"retained_{k}m") * 100, F.col("cohort_size"), 2)
+                             .alias(f"retention_{k}m_pct") for k in months])
+
+
 def shipping_delays(sales: DataFrame) -> DataFrame:
     """Days from order to shipment per order month, and lines shipped before ordered."""
     days = F.datediff("sls_ship_dt", "sls_order_dt")

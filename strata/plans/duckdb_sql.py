@@ -501,6 +501,23 @@ JOIN (SELECT cohort_month, count(*)::BIGINT AS cohort_size
 GROUP BY c.cohort_month, a.order_month, s.cohort_size
 """)
 
+CUSTOMER_RETENTION_SQL = _q(f"""
+SELECT cohort_month, count(*)::BIGINT AS cohort_size,
+       count(*) FILTER (WHERE span >= 3)::BIGINT AS retained_3m,
+       count(*) FILTER (WHERE span >= 6)::BIGINT AS retained_6m,
+       count(*) FILTER (WHERE span >= 12)::BIGINT AS retained_12m,
+       {_round_ratio('count(*) FILTER (WHERE span >= 3) * 100', 'count(*)')} AS retention_3m_pct,
+       {_round_ratio('count(*) FILTER (WHERE span >= 6) * 100', 'count(*)')} AS retention_6m_pct,
+       {_round_ratio('count(*) FILTER (WHERE span >= 12) * 100', 'count(*)')} AS retention_12m_pct
+FROM (SELECT cohort_month,
+             (year(last_month) - year(cohort_month)) * 12
+             + month(last_month) - month(cohort_month) AS span
+      FROM (SELECT customer_id, date_trunc('month', min(order_date))::DATE AS cohort_month,
+                   date_trunc('month', max(order_date))::DATE AS last_month
+            FROM fact WHERE order_date IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1))
+GROUP BY cohort_month
+""")
+
 SHIPPING_DELAYS_SQL = _q("""
 SELECT date_trunc('month', sls_order_dt)::DATE AS order_month, count(*)::BIGINT AS lines,
        sum(sls_ship_dt - sls_order_dt)::DOUBLE / count(*) AS avg_ship_days,
