@@ -390,6 +390,12 @@ def load_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return accepted_rows(wh.spark, state).select(*feed.FEED_OUTPUT_COLUMNS)
 
 
+def feed_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invalid lines of each delivered file (first delivery), with the rule they break."""
+    _, quarantined = feed.load_sales_feed(_wh(spark, source_dir).raw("sales_feed_lines"))
+    return quarantined
+
+
 def merge_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned order lines with every delivered line upserted, latest delivery winning.
 

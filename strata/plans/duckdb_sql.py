@@ -776,6 +776,32 @@ def _feed(body: str) -> str:
 
 LOAD_SALES_FEED_SQL = _feed("SELECT * FROM feed_rows")
 
+FEED_QUARANTINE_SQL = _feed("""
+SELECT file_name, received_at, line_no, line, reason FROM (
+  SELECT *, CASE
+       WHEN txt = '' THEN 'blank line'
+       WHEN nf <> 9 THEN 'wrong number of fields'
+       WHEN v[1] IS NULL THEN 'missing sls_ord_num'
+       WHEN v[2] IS NULL THEN 'missing sls_prd_key'
+       WHEN v[3] IS NOT NULL AND NOT regexp_full_match(v[3], '[+-]?[0-9]+') THEN 'sls_cust_id is not an integer'
+       WHEN v[3] IS NOT NULL AND try_cast(v[3] AS BIGINT) IS NULL THEN 'sls_cust_id is out of range'
+       WHEN v[4] IS NOT NULL AND NOT regexp_full_match(v[4], '[+-]?[0-9]+') THEN 'sls_order_dt is not an integer'
+       WHEN v[4] IS NOT NULL AND try_cast(v[4] AS INTEGER) IS NULL THEN 'sls_order_dt is out of range'
+       WHEN v[5] IS NOT NULL AND NOT regexp_full_match(v[5], '[+-]?[0-9]+') THEN 'sls_ship_dt is not an integer'
+       WHEN v[5] IS NOT NULL AND try_cast(v[5] AS INTEGER) IS NULL THEN 'sls_ship_dt is out of range'
+       WHEN v[6] IS NOT NULL AND NOT regexp_full_match(v[6], '[+-]?[0-9]+') THEN 'sls_due_dt is not an integer'
+       WHEN v[6] IS NOT NULL AND try_cast(v[6] AS INTEGER) IS NULL THEN 'sls_due_dt is out of range'
+       WHEN v[7] IS NOT NULL AND NOT regexp_full_match(v[7], '[+-]?[0-9]+') THEN 'sls_sales is not an integer'
+       WHEN v[7] IS NOT NULL AND try_cast(v[7] AS INTEGER) IS NULL THEN 'sls_sales is out of range'
+       WHEN v[8] IS NOT NULL AND NOT regexp_full_match(v[8], '[+-]?[0-9]+') THEN 'sls_quantity is not an integer'
+       WHEN v[8] IS NOT NULL AND try_cast(v[8] AS INTEGER) IS NULL THEN 'sls_quantity is out of range'
+       WHEN v[9] IS NOT NULL AND NOT regexp_full_match(v[9], '[+-]?[0-9]+') THEN 'sls_price is not an integer'
+       WHEN v[9] IS NOT NULL AND try_cast(v[9] AS INTEGER) IS NULL THEN 'sls_price is out of range'
+       END AS reason
+  FROM vals)
+WHERE reason IS NOT NULL
+""")
+
 MERGE_SALES_FEED_SQL = _feed(f"""
 SELECT {_SALES_COLS} FROM silver_sales s
 WHERE NOT EXISTS (SELECT 1 FROM feed_latest f
