@@ -303,6 +303,11 @@ def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.monthly_revenue_forecast(_wh(spark, source_dir).fact)
 
 
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast error per category on its last six months, beside a flat forecast."""
+    return forecast.forecast_backtest(_wh(spark, source_dir).fact)
+
+
 # -- quality --------------------------------------------------------------------------
 
 def _check(name: str):

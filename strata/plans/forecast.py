@@ -98,3 +98,51 @@ def monthly_revenue_forecast(fact: DataFrame, horizon: int = HORIZON_MONTHS) ->
         F.col("slope").alias("trend_per_month"),
         (level - F.col("mean_level")).alias("month_effect"),
         F.col("n").cast("long").alias("history_months"))
+
+
+#: Months held out at the end of each category's history by the backtest.
+BACKTEST_MONTHS = 6
+
+
+def _predict(months: DataFrame, trend: DataFrame, levels: DataFrame) -> DataFrame:
+    """Forecast for each (category, month) row of ``months`` from a fitted model."""
+    params = trend.select(F.col("epx_category").alias("_cat"), "slope", "mean_level")
+    lv = levels.select(F.col("epx_category").alias("_lcat"), "month_of_year", "level")
+    joined = (months.join(params, F.col("epx_category").eqNullSafe(F.col("_cat")))
+              .join(lv, F.col("epx_category").eqNullSafe(F.col("_lcat"))
+                    & (F.month("month") == F.col("month_of_year")), "left"))
+    t = _month_index(F.col("month")).cast("double")
+    return joined.select(
+        "epx_category", "month", "revenue",
+        (F.col("slope") * t + F.coalesce(F.col("level"), F.col("mean_level")))
+        .alias("forecast_revenue"))
+
+
+def forecast_backtest(fact: DataFrame, holdout: int = BACKTEST_MONTHS) -> DataFrame:
+    """Score the forecast on each category's last ``holdout`` months of history.
+
+    The model is fitted without those months and compared with them, beside a
+    flat forecast (the mean of the fitted months).  One row per category with
+    held-out months: their number, the mean absolute error of both forecasts and
+    the reduction of error in percent.
+    """
+    checkpoint_dir(fact.sparkSession)
+    monthly = monthly_revenue(fact).checkpoint(eager=True)
+    last = monthly.groupBy(F.col("epx_category").alias("_cat")).agg(F.max("month").alias("_last"))
+    tagged = (monthly.join(last, F.col("epx_category").eqNullSafe(F.col("_cat")))
+              .withColumn("_held", F.col("month") > F.add_months("_last", -holdout))
+              .select("epx_category", "month", "revenue", "_held"))
+    train = tagged.where(~F.col("_held")).drop("_held")
+    held = tagged.where(F.col("_held")).drop("_held")
+    trend, levels = fit(train)
+    flat = train.groupBy(F.col("epx_category").alias("_fcat")).agg(F.avg("revenue").alias("_flat"))
+    scored = (_predict(held, trend, levels)
+              .join(flat, F.col("epx_category").eqNullSafe(F.col("_fcat"))))
+    out = scored.groupBy("epx_category").agg(
+        F.count(F.lit(1)).cast("long").alias("held_out_months"),
+        F.avg(F.abs(F.col("revenue") - F.col("forecast_revenue"))).alias("mean_abs_error"),
+        F.avg(F.abs(F.col("revenue") - F.col("_flat"))).alias("flat_mean_abs_error"))
+    return out.withColumn(
+        "error_reduction_pct",
+        F.when(F.col("flat_mean_abs_error") > 0,
+               (1 - F.col("mean_abs_error") / F.col("flat_mean_abs_error")) * 100))

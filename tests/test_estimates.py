@@ -101,3 +101,21 @@ def test_forecast_beats_flat_mean_on_held_out_months(spark, medium_dir):
     errors = scored.agg(F.sum(F.abs("e")), F.sum(F.abs("b")), F.count("*")).first()
     assert errors[2] > 0
     assert errors[0] < errors[1], errors
+
+
+def test_backtest_is_exact_on_a_clean_series(spark):
+    season = [0, 5, -5, 10, -10, 0, 3, -3, 0, 0, 0, 0]
+    fact = _monthly_fact(spark, 40, lambda cat, i: (900 if cat else 300) + 7 * i + season[i % 12])
+    rows = forecast.forecast_backtest(fact, holdout=6).collect()
+    assert len(rows) == 2
+    for r in rows:
+        assert r.held_out_months == 6
+        assert abs(r.mean_abs_error) < 1e-6 and r.flat_mean_abs_error > 0
+
+
+def test_backtest_on_sales_beats_flat_mean(spark, medium_dir):
+    rows = jobs.forecast_backtest(spark, medium_dir).collect()
+    assert rows
+    total = sum(r.mean_abs_error * r.held_out_months for r in rows)
+    flat = sum(r.flat_mean_abs_error * r.held_out_months for r in rows)
+    assert total < flat
