@@ -124,6 +124,21 @@ def quality_audit_summary(wh: Warehouse) -> DataFrame:
     return quality.count_violations({n: check() for n, check in quality_checks(wh).items()})
 
 
+def run_quality_audit(wh: Warehouse, target_dir: str) -> DataFrame:
+    """Write every check's offending rows to ``target_dir/<check>`` and count them.
+
+    The written folders keep the rows for review; the returned summary (one row
+    per check, 0 included) counts what was written, so both always agree.
+    ``target_dir`` must be new: nothing is overwritten.
+    """
+    written = {}
+    for name, check in quality_checks(wh).items():
+        path = f"{target_dir.rstrip('/')}/{name}"
+        check().write.mode("errorifexists").parquet(path)
+        written[name] = wh.spark.read.parquet(path)
+    return quality.count_violations(written)
+
+
 def constraint_audit(wh: Warehouse) -> DataFrame:
     """Violations of the keys, the foreign key and the text widths declared for raw tables.
 

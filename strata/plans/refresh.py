@@ -151,6 +151,11 @@ def write_version(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
     return write_table(df, f"{root.rstrip('/')}/{layer}/{name}/{_new_run_id()}")
 
 
+def audit_folder(root: str) -> str:
+    """A new folder ``<root>/audit/<run id>`` for one run of the data-quality audit."""
+    return f"{root.rstrip('/')}/audit/{_new_run_id()}"
+
+
 def evolve_sales_table(spark: SparkSession, source_dir: str, root: str | None = None
                        ) -> DataFrame:
     """Write raw order lines as a new table with 64-bit amount, quantity and price.

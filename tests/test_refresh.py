@@ -46,3 +46,15 @@ def test_reports_from_published_tables_match(spark, small_dir):
     assert "PartitionFilters" in plan and "order_year_part" in plan
     assert dated.count() == published.fact.where(
         "order_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'").count()
+
+
+def test_quality_audit_keeps_rows_it_counts(spark, small_dir):
+    from strata.plans.audit import quality_checks, run_quality_audit
+    from strata.plans.warehouse import Warehouse
+    wh = Warehouse(spark, small_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="strata-audit-"), "audit")
+    summary = {r.check_name: r.violations for r in run_quality_audit(wh, target).collect()}
+    assert set(summary) == set(quality_checks(wh))
+    for name, count in summary.items():
+        assert spark.read.parquet(os.path.join(target, name)).count() == count
+    assert summary["invalid_order_dates"] > 0
