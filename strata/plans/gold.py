@@ -21,6 +21,9 @@ PRODUCT_COLUMNS = ["product_id", "uncut_product_key", "category_id", "product_ke
                    "product_name", "product_cost", "product_line", "epx_category_id",
                    "epx_category", "epx_sub_subcategory", "epx_maintenance",
                    "product_start_date", "product_end_date"]
+#: Number of shuffle keys over which order lines without a customer id are spread.
+NULL_KEY_SALTS = 64
+
 SALES_COLUMNS = ["order_number", "sales_product_key", "sales_customer_id", "order_date",
                  "shipping_date", "due_date", "sales", "quantity", "unfiltered_price",
                  "filtered_price"]
@@ -113,6 +116,13 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
                          [F.col(c).asc_nulls_last() for c in order], "product_table_key")
 
 
+def null_key_salt(key: str, spread_by: list[str]):
+    """0 for a non-NULL ``key``; for a NULL key a hash of ``spread_by`` in 0..N-1."""
+    return (F.when(F.col(key).isNull(),
+                   F.pmod(F.xxhash64(*spread_by), F.lit(NULL_KEY_SALTS)))
+            .otherwise(F.lit(0).cast("long")))
+
+
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Order lines left-joined to products and customers on natural keys.
 
@@ -123,7 +133,9 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     * customers grow with the business and are joined first, by a shuffle of the
       narrow cleaned order lines on the customer id.  Adaptive execution
       broadcasts the customer side instead when its measured size is small, and
-      otherwise splits skewed partitions (frequent buyers, NULL ids);
+      otherwise splits skewed partitions (frequent buyers).  Lines without a
+      customer id are spread over many partitions by a deterministic salt, since
+      they can never match;
     * current product versions are broadcast after their row count is checked
       and joined after that shuffle, so order lines are never shuffled by
       product and a very popular product costs nothing extra.
@@ -140,8 +152,14 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price_old").alias("unfiltered_price"),
         F.col("sls_price_new").alias("filtered_price"))
+    # NULL customer ids match nothing but would all hash to one shuffle partition;
+    # on both sides a deterministic salt spreads them, and every other row keeps
+    # salt 0, so the join keys become (id, salt) and matches are unchanged.
+    lines = lines.withColumn("_salt", null_key_salt("sales_customer_id", SALES_COLUMNS))
+    salted = customers.withColumn("_dim_salt", null_key_salt("customer_id", customers.columns))
     with_customers = lines.join(
-        customers, lines["sales_customer_id"] == customers["customer_id"], "left")
+        salted, (lines["sales_customer_id"] == salted["customer_id"])
+        & (lines["_salt"] == salted["_dim_salt"]), "left")
     joined = with_customers.join(
         products, with_customers["sales_product_key"] == products["product_key"], "left")
     return joined.select(*SALES_COLUMNS, *products.columns, *customers.columns)
