@@ -22,6 +22,7 @@ def _csv(text: str) -> str:
 
 
 def test_csv_keeps_quoted_empty_and_nulls_unquoted(spark):
+    # The category rows are made up for the test.
     path = _csv('id,cat,subcat,maintenance\r\nAC_BO,Acc,"",Yes\r\nAC_HE,,Helmets ,\r\n')
     rows = load_csv(spark, path, ERP_PX_CAT_G1V2).orderBy("id").collect()
     assert [tuple(r) for r in rows] == [("AC_BO", "Acc", "", "Yes"),
