@@ -12,7 +12,9 @@ from strata.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="strata-tests", shuffle_partitions=8)
+    scratch = tempfile.mkdtemp(prefix="strata-test-")
+    session = build_session("local[4]", app_name="strata-tests", shuffle_partitions=8,
+                            extra_conf={"spark.sql.warehouse.dir": os.path.join(scratch, "wh")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-test-ckpt-"))
