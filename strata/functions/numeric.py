@@ -43,11 +43,12 @@ def round_ratio(n: ColumnOrName, d: ColumnOrName, places: int = 2) -> Column:
     return F.when(d != 0, _half_away(n, d, scale).cast("double") / F.lit(float(scale)))
 
 
-def scaled_ratio(n: ColumnOrName, d: ColumnOrName, digits: int = 12) -> Column:
+def scaled_ratio(n: ColumnOrName, d: ColumnOrName, digits: int = 9) -> Column:
     """``n / d`` as a whole number of ``10**-digits`` units, halves away from zero.
 
-    Lets a mean of means be added up in integers before its final rounding.
-    NULL when ``d`` is 0 or NULL.
+    Lets a mean of means be added up in integers before its final rounding.  The
+    result is a long, so ``|n / d| * 10**digits`` must stay below 9.2e18 (any
+    32-bit value with 9 digits).  NULL when ``d`` is 0 or NULL.
     """
     n, d = _col(n), _col(d)
     return F.when(d != 0, _half_away(n, d, 10 ** digits))

@@ -17,8 +17,9 @@ from strata.operators.timeseries import previous_value, running_sum
 from strata.plans import rules
 from strata.plans.silver import maintenance_label
 
-#: Digits kept for each period's mean price before the running mean is taken.
-MEAN_DIGITS = 12
+#: Digits kept for each period's mean price before the running mean is taken.  With
+#: 9 digits any integer price fits a 64-bit count; the running sums are decimal.
+MEAN_DIGITS = 9
 
 
 def _dated(fact: DataFrame) -> DataFrame:
@@ -179,9 +180,10 @@ def running_total(fact: DataFrame, grain: str = "month") -> DataFrame:
 def running_average(fact: DataFrame, grain: str = "month") -> DataFrame:
     """Running total of sales plus the running mean of each period's mean price.
 
-    Each period's mean price is kept as an exact integer count of 1e-12 units, the
-    running mean adds those integers, and only the final value is rounded (half
-    away from zero, 2 decimals).  Periods without a price are skipped.
+    Each period's mean price is kept as an integer count of 1e-9 units (rounded
+    half away from zero), the running mean adds those integers exactly, and only
+    the final value is rounded (half away from zero, 2 decimals).  Periods without
+    a price are skipped.
     """
     periods = (_dated(fact).groupBy(_period(grain).alias("order_date"))
                .agg(F.sum("sales").cast("long").alias("total_sales"),
@@ -192,7 +194,7 @@ def running_average(fact: DataFrame, grain: str = "month") -> DataFrame:
     out = periods.select(
         "order_date", "total_sales",
         F.sum("total_sales").over(w).cast("long").alias("running_total_sales"),
-        round_ratio(F.sum("_mean").over(w),
+        round_ratio(F.sum(F.col("_mean").cast("decimal(38,0)")).over(w),
                     F.count("_mean").over(w) * F.lit(10 ** MEAN_DIGITS), 2
                     ).alias("running_average_sales"))
     return out.orderBy("order_date")

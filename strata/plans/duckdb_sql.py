@@ -396,12 +396,12 @@ ORDER BY order_date
 
 def _running_average(unit: str) -> str:
     scaled = ("(CASE WHEN price_n <> 0 THEN (CASE WHEN price_sum < 0 THEN -1 ELSE 1 END)"
-              " * ((2 * 1000000000000 * abs(price_sum::HUGEINT) + price_n)"
+              " * ((2 * 1000000000 * abs(price_sum::HUGEINT) + price_n)"
               " // (2 * price_n)) END)")
     return _q(f"""
 SELECT order_date, total_sales,
        sum(total_sales) OVER w::BIGINT AS running_total_sales,
-       {_round_ratio('sum(mean_scaled) OVER w', 'count(mean_scaled) OVER w * 1000000000000')}
+       {_round_ratio('sum(mean_scaled) OVER w', 'count(mean_scaled) OVER w * 1000000000')}
          AS running_average_sales
 FROM (SELECT order_date, total_sales, {scaled} AS mean_scaled
       FROM (SELECT date_trunc('{unit}', order_date)::DATE AS order_date,
