@@ -239,7 +239,7 @@ def category_year_over_year(fact: DataFrame) -> DataFrame:
     return out.select(
         "order_year", "epx_category", "current_sales", "previous_year_sales",
         prev_diff.alias("prev_diff"),
-        round_ratio(prev_diff * 100, F.col("previous_year_sales"), 2).alias("growth_pct"))
+        round_ratio(prev_diff.cast("decimal(38,0)") * 100, F.col("previous_year_sales"), 2).alias("growth_pct"))
 
 
 def category_share(fact: DataFrame) -> DataFrame:
@@ -253,7 +253,7 @@ def category_share(fact: DataFrame) -> DataFrame:
     overall = F.sum("total_sales").over(Window.partitionBy()).cast("long")
     return (totals.withColumn("overall_sales", overall)
             .withColumn("percent_cat",
-                        round_ratio(F.col("total_sales") * 100, F.col("overall_sales"), 2)))
+                        round_ratio(F.col("total_sales").cast("decimal(38,0)") * 100, F.col("overall_sales"), 2)))
 
 
 # -- rankings ------------------------------------------------------------------------
@@ -329,7 +329,8 @@ def customer_retention(fact: DataFrame, months: tuple[int, ...] = RETENTION_MONT
     aggs = [F.count(F.lit(1)).cast("long").alias("cohort_size")]
     aggs += [F.count_if(span >= k).cast("long").alias(f"retained_{k}m") for k in months]
     out = per_customer.groupBy("cohort_month").agg(*aggs)
-    return out.select("*", *[round_ratio(F.col(f"retained_{k}m") * 100, F.col("cohort_size"), 2)
+    return out.select("*", *[round_ratio(F.col(f"retained_{k}m").cast("decimal(38,0)") * 100,
+                                         F.col("cohort_size"), 2)
                              .alias(f"retention_{k}m_pct") for k in months])
 
 
