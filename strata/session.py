@@ -55,7 +55,7 @@ def build_session(master: str | None = None, app_name: str = "strata",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
+def checkpoint_dir(spark: SparkSession) -> str | None:
     """The reliable checkpoint folder of this session.
 
     Uses the folder already set on the SparkContext, else ``spark.checkpoint.dir``.
@@ -63,7 +63,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     cluster a missing setting is an error, because a machine-local folder would
     not survive the loss of an executor.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no local SparkContext; the server's own
+        # checkpoint setting applies.
+        return spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if current:
         return current
