@@ -30,3 +30,18 @@ def test_filters_reach_the_scan(spark, small_dir):
     invalid = jobs.invalid_product_costs(spark, small_dir)
     scan = invalid._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [Or(IsNull(prd_cost),LessThan(prd_cost,0))]" in scan
+
+
+@pytest.mark.parametrize("name", ["fact_sales", "customer_report", "ranked_top_products",
+                                  "running_average_monthly", "surplus_customer_rows"])
+def test_results_do_not_depend_on_partition_count(spark, small_dir, name):
+    from tests.compare import diff_multisets, rows_of_spark
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(rows_of_spark(getattr(jobs, name)(spark, small_dir)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert not diff_multisets(results[0], results[1])
