@@ -155,8 +155,10 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     # NULL customer ids match nothing but would all hash to one shuffle partition;
     # on both sides a deterministic salt spreads them, and every other row keeps
     # salt 0, so the join keys become (id, salt) and matches are unchanged.
-    lines = lines.withColumn("_salt", null_key_salt("sales_customer_id", SALES_COLUMNS))
-    salted = customers.withColumn("_dim_salt", null_key_salt("customer_id", customers.columns))
+    # The salts hash only columns these joins read anyway (the product key, the
+    # customer key), so column pruning still reaches the scans.
+    lines = lines.withColumn("_salt", null_key_salt("sales_customer_id", ["sales_product_key"]))
+    salted = customers.withColumn("_dim_salt", null_key_salt("customer_id", ["customer_key"]))
     with_customers = lines.join(
         salted, (lines["sales_customer_id"] == salted["customer_id"])
         & (lines["_salt"] == salted["_dim_salt"]), "left")

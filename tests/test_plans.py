@@ -45,3 +45,15 @@ def test_results_do_not_depend_on_partition_count(spark, small_dir, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert not diff_multisets(results[0], results[1])
+
+
+def test_columns_are_pruned_down_to_the_scans(spark, small_dir):
+    """A per-category total reads no order dates and no customer names."""
+    import re
+    plan = jobs.revenue_by_category(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = {re.search(r"/(\w+)\.parquet", line).group(1): line
+             for line in plan.split("\n") if "FileScan parquet" in line and "crm_" in line}
+    sales, customers = scans["crm_sales_details"], scans["crm_customer_info"]
+    for col in ("sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_ord_num"):
+        assert col not in sales.split("Batched")[0], col
+    assert "cst_firstname" not in customers.split("Batched")[0]
