@@ -58,3 +58,20 @@ def test_quality_audit_keeps_rows_it_counts(spark, small_dir):
     for name, count in summary.items():
         assert spark.read.parquet(os.path.join(target, name)).count() == count
     assert summary["invalid_order_dates"] > 0
+
+
+def test_analytics_on_published_tables_equal_those_from_raw(spark, small_dir):
+    from strata import jobs
+    from strata.plans import analytics
+    root = os.path.join(tempfile.mkdtemp(prefix="strata-wh-"), "warehouse")
+    refresh_warehouse(spark, small_dir, root).collect()
+    published = PublishedWarehouse(spark, root)
+    pairs = [
+        (analytics.revenue_by_category(published.fact), jobs.revenue_by_category),
+        (analytics.sales_by_month(published.fact), jobs.sales_by_month),
+        (analytics.customers_by_country(published.customer_dim), jobs.customers_by_country),
+        (analytics.products_by_category(published.product_dim), jobs.products_by_category),
+    ]
+    for stored, job in pairs:
+        assert not diff_multisets(rows_of_spark(stored), rows_of_spark(job(spark, small_dir))), \
+            job.__name__
