@@ -32,7 +32,10 @@ MALE_TITLES = "Mr|Herrn|Herr|Monsieur|Señor|Sr|Господин|г-н"
 NAME_WORD = r"\p{Lu}\p{L}*(?:['’-]\p{L}+)*"
 NAME = rf"(?<![\p{{L}}\d])(?:{FEMALE_TITLES}|{MALE_TITLES})\.? {NAME_WORD}(?: {NAME_WORD})?"
 
-PATTERN = "|".join([EMAIL, IPV4, PHONE, SOCIAL, CARD, ACCOUNT, NAME])
+#: Entities start where no letter or digit comes before.  Looking for that place and for a
+#: possible first character saves trying every kind at every character.
+PATTERN = (rf"(?<![\p{{L}}\d_])(?:(?=[\d+(])(?:{IPV4}|{PHONE}|{SOCIAL}|{CARD})|{EMAIL}"
+           rf"|(?=[A-Z]{{2}}\d){ACCOUNT}|(?=\p{{Lu}}|г-){NAME})")
 
 #: Syllables that made-up names consist of, by script.
 SYLLABLES = {
@@ -156,8 +159,10 @@ def replace_private(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
     replaced).  Texts without personal data, null and empty ones among them, stay as
     they are; all other columns are kept.  Repeated rows are treated alike.
     """
+    checkpoint_dir(docs.sparkSession)
     docs = docs.drop("n_private").withColumn("__found", find_private(F.col(text_col)))
-    lists = docs.select("__found").where(F.size("__found") > 0).distinct().checkpoint()
+    private = docs.where(F.size("__found") > 0).checkpoint()
+    lists = private.select("__found").distinct().checkpoint()
     parts = (lists.select(F.explode("__found").alias("value")).distinct()
              .select("value", F.posexplode(_parts(F.col("value"))).alias("at", "part"))
              .select("value", "at", "part.kind", "part.text", _same_entity(F.col("part.kind"), F.col("part.text")).alias("entity"))
@@ -172,7 +177,7 @@ def replace_private(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
     pieces = F.split(F.col(text_col), PATTERN, -1)
     text = F.array_join(F.zip_with(pieces, F.col("__new"), lambda kept, new: F.concat(kept, F.coalesce(new, F.lit("")))), "")
     columns = [F.col(f"`{c}`") for c in docs.columns if c != "__found"]
-    changed = (docs.where(F.size("__found") > 0).join(replacements, "__found")
+    changed = (private.join(replacements, "__found")
                .withColumn(text_col, text).select(*columns, F.size("__found").cast("long").alias("n_private")))
     clean = docs.where(F.size("__found") == 0).select(*columns, F.lit(0).cast("long").alias("n_private"))
     return clean.union(changed)
