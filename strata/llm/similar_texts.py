@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.buckets import forest_roots, place_in_blocks
 from strata.llm.components import connected_components
 from strata.llm.shingles import mix, shingle_hashes
 from strata.llm.tables import read_table, slices
@@ -83,27 +84,6 @@ def _sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     return docs.mapInArrow(sketch, "id long, set1 long, set2 long, bands array<long>")
 
 
-def _blocks(classes: DataFrame) -> DataFrame:
-    """Place classes into blocks: ``(bucket, band, left, right, block, id)``.
-
-    Classes that agree on a band share a bucket.  Of buckets with the same members only
-    the one of the first band is kept.  A bucket of n blocks gives n(n+1)/2 pairs of them.
-    """
-    members = classes.select("id", F.posexplode("bands").alias("band", "hash"))
-    buckets = (members.groupBy("band", "hash")
-               .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("x"),
-                    F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
-               .where("size > 1")
-               .groupBy("size", "x", "y").agg(F.min(F.struct("band", "hash")).alias("at"))
-               .select("at.band", "at.hash", "size"))
-    count = F.ceil(F.col("size") / BLOCK_TEXTS)
-    return (members.join(buckets, ["band", "hash"])
-            .withColumn("block", F.pmod(F.xxhash64("id"), count))
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
-            .select(F.xxhash64("band", "hash").alias("bucket"), "band", F.least("block", "other").alias("left"),
-                    F.greatest("block", "other").alias("right"), "block", "id"))
-
-
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     """How many values each two of the sets (sorted, without repeats) share."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -123,19 +103,6 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def forest_roots(linked: np.ndarray) -> np.ndarray:
-    """For each node of an adjacency matrix the first node of its component."""
-    count = len(linked)
-    roots = np.arange(count)
-    while True:
-        near = np.where(linked, roots[None, :], count).min(axis=1)
-        new = np.minimum(roots, near)
-        new = new[new]
-        if (new == roots).all():
-            return roots
-        roots = new
-
-
 def _verifier(width: int, similarity: float):
     def verify(group: pa.Table) -> pa.Table:
         ids = group.column("id").to_numpy()
@@ -183,7 +150,7 @@ def join_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sketches = _sketches(texts, width, bands, rows).checkpoint()
     classes = (sketches.where("set1 is not null").groupBy("set1", "set2")
                .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))).checkpoint()
-    blocks = _blocks(classes).checkpoint()
+    blocks = place_in_blocks(classes.select("id", F.posexplode("bands").alias("band", "hash")), BLOCK_TEXTS).checkpoint()
     wanted = classes.join(blocks.select("id").distinct(), "id", "left_semi").select("id", "copies", "bands")
     # A repeated id may come with several texts; one of them stands for the class.
     known = texts.join(wanted, "id").groupBy("id").agg(
