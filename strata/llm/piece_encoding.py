@@ -30,8 +30,8 @@ from strata.llm.tables import read_table, slices
 SPACE = "▁"
 #: Characters after which the search looks for a boundary that all paths share.
 _STRIDE = 512
-#: Encoded words that a task remembers.
-_MEMORY = 600_000
+#: Encoded words that a task remembers; the first ones stay, as frequent words come early.
+_MEMORY = 1_200_000
 #: Characters at the start of a word for which the search is remembered.
 _START = 8
 _SINGLE = (1,)
@@ -169,22 +169,20 @@ class PieceModel:
         if found is None:
             pieces = self._short(word) if len(word) < _STRIDE else self.stream([word])
             found = tuple([i for p in pieces for i in self.piece_ids(p)])
-            if len(word) <= 64:
-                if len(self.known) >= _MEMORY:
-                    self.known.clear()
+            if len(word) <= 64 and len(self.known) < _MEMORY:
                 self.known[word] = found
         return found
 
     def _short(self, word: str) -> list[str]:
         """The search over a word that is shorter than its window, resumed after a known start."""
         start = word[:_START]
-        if start not in self.starts:
-            if len(self.starts) >= _MEMORY // 2:
-                self.starts.clear()
-            best, back = [0.0], [0]
-            self._advance(start, best, back)
-            self.starts[start] = best, back
-        best, back = map(list.copy, self.starts[start])
+        found = self.starts.get(start)
+        if found is None:
+            found = [0.0], [0]
+            self._advance(start, *found)
+            if len(self.starts) < _MEMORY // 4:
+                self.starts[start] = found
+        best, back = map(list.copy, found)
         self._advance(word, best, back)
         return self._walk(word, back, 0, len(word))
 
