@@ -32,7 +32,7 @@ CELL_POINTS = 16384
 MOST_CELLS = 4096
 #: The cells are laid out on about so many points.
 SAMPLE_POINTS = 20_000
-LEAF_POINTS = 128
+LEAF_POINTS = 256
 QUERY_BLOCK = 16384
 
 
@@ -71,25 +71,35 @@ class LocalIndex:
     """A kd-tree over the points of one part of a cell."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, places: np.ndarray, norm: float):
-        self.ids, self.vectors, self.norm = ids, vectors, norm
-        self.leaves = split_points(places, LEAF_POINTS)
-        self.low = np.array([places[rows].min(axis=0) for rows in self.leaves])
-        self.high = np.array([places[rows].max(axis=0) for rows in self.leaves])
+        leaves = split_points(places, LEAF_POINTS)
+        order = np.concatenate(leaves)
+        ends = np.cumsum([len(rows) for rows in leaves]).tolist()
+        self.bounds = list(zip([0, *ends], ends, strict=False))
+        # Leaves lie one after the other, so each is read in one go.
+        self.ids, self.vectors, self.norm = ids[order], vectors[order], norm
+        self.rough = self.vectors.astype(np.float32)
+        self.low = np.array([places[rows].min(axis=0) for rows in leaves])
+        self.high = np.array([places[rows].max(axis=0) for rows in leaves])
         self.limit = chi_square_quantile(CONFIDENCE, places.shape[1])
 
     def search(self, own_id: int, query: np.ndarray, place: np.ndarray, count: int, bound: float) -> list[tuple[float, int]]:
         """Best ``(score, id)`` found, best first; ``bound`` is a score known to be reached."""
         away = box_distances(place, self.low, self.high)
         order = np.argsort(away, kind="stable")
-        base = self.norm + query @ query
-        ids, scores, at = np.empty(0, dtype=np.int64), np.empty(0), 0
-        while at < len(order):
+        length = query @ query
+        rough_query = query.astype(np.float32)
+        # More than single precision can be off.
+        slack = 1e-6 * len(query) * (self.norm * length) ** 0.5
+        ids, scores = np.empty(0, dtype=np.int64), np.empty(0)
+        for leaf, distance in zip(order.tolist(), away[order].tolist(), strict=True):
             # Squared distance of the worst neighbour so far, in the space of the projections.
-            reach = max(0.0, base - 2 * bound) + 1e-9
-            if away[order[at]] > self.limit * reach:
+            if distance > self.limit * (max(0.0, self.norm + length - 2 * bound) + 1e-9):
                 break
-            rows = np.concatenate([self.leaves[leaf] for leaf in order[at:at + 8]])
-            at += 8
+            begin, end = self.bounds[leaf]
+            rows = np.flatnonzero(self.rough[begin:end] @ rough_query >= bound - slack)
+            if not len(rows):
+                continue
+            rows += begin
             # Summed row by row, so equal vectors get equal scores wherever they stand.
             found = (self.vectors[rows] * query).sum(axis=1)
             keep = (found >= bound) & (self.ids[rows] != own_id)
@@ -98,7 +108,7 @@ class LocalIndex:
                 best = np.lexsort((ids, -scores))[:count]
                 ids, scores = ids[best], scores[best]
             if len(ids) == count:
-                bound = max(bound, scores.min())
+                bound = max(bound, float(scores.min()))
         best = np.lexsort((ids, -scores))
         return list(zip(scores[best].tolist(), ids[best].tolist(), strict=True))
 
@@ -193,7 +203,7 @@ def nearest_by_inner_product(table: DataFrame, is_query: Column, count: int = 20
         keys = ["cell", "part", "block"]
         return dealt.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, "query_id long, id long, score double")
 
-    nothing = F.lit(-float(np.finfo(np.float64).max) / 4)
+    nothing = F.lit(-1e300)
     first = run(queries.withColumn("bound", nothing).withColumn("part", F.lit(0).cast("long")))
     # A cell with too few points gives no bound, and its queries go everywhere.
     bounds = first.groupBy("query_id").agg(F.when(F.count("*") >= count, F.min("score")).alias("bound"))
