@@ -55,9 +55,12 @@ def scaled_ratio(n: ColumnOrName, d: ColumnOrName, digits: int = 9) -> Column:
 
 
 def repair_sales(sales: ColumnOrName, qty: ColumnOrName, price: ColumnOrName) -> Column:
-    """Quantity times the absolute price when both are known, else the raw amount."""
+    """Quantity times the absolute price when both are known, else the raw amount.
+
+    A product beyond the range of an amount counts as unknown.
+    """
     sales, qty, price = _col(sales), _col(qty), _col(price)
-    return F.coalesce((qty.cast("long") * F.abs(price.cast("long"))).cast("int"), sales)
+    return F.coalesce((qty.cast("long") * F.abs(price.cast("long"))).try_cast("int"), sales)
 
 
 def repair_price(sales: ColumnOrName, qty: ColumnOrName, price: ColumnOrName) -> Column:

@@ -10,11 +10,13 @@ wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.plans import analytics, audit, estimates, feed, forecast, reports, silver
+from strata.plans import analytics, audit, estimates, feed, forecast, insights, reports, silver
+from strata.plans.refresh import default_warehouse_root, write_version
 from strata.plans.warehouse import Warehouse
 from strata.session import configure
-from strata.sources.raw import read_raw
+from strata.sources.raw import raw_path, read_raw
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -23,34 +25,42 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
 
 # -- silver ---------------------------------------------------------------------------
 
+def _write_silver(wh: Warehouse, name: str, relation: str) -> DataFrame:
+    """Write a cleaned relation as a new table version; returns it as read back."""
+    return write_version(getattr(wh, relation), default_warehouse_root(wh.spark), "silver", name)
+
+
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean CRM customers: every row of a repeated id dropped, names trimmed, codes decoded."""
-    return _wh(spark, source_dir).customers
+    return _write_silver(_wh(spark, source_dir), "silver_customers", "customers")
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean product versions: key split, cost filled, line decoded, validity derived."""
-    return _wh(spark, source_dir).products
+    return _write_silver(_wh(spark, source_dir), "silver_products", "products")
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean order lines: integer dates parsed, amounts and prices repaired."""
-    return _wh(spark, source_dir).sales
+    wh = _wh(spark, source_dir)
+    root = default_warehouse_root(wh.spark)
+    write_version(audit.impossible_sales_dates(wh.raw("crm_sales_details")), root, "audit", "impossible_sales_dates")
+    return _write_silver(wh, "silver_sales", "sales")
 
 
 def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean ERP demographics: key prefix stripped, future birth dates nulled, gender decoded."""
-    return _wh(spark, source_dir).demographics
+    return _write_silver(_wh(spark, source_dir), "silver_demographics", "demographics")
 
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean ERP locations: hyphens removed from keys, countries normalised."""
-    return _wh(spark, source_dir).locations
+    return _write_silver(_wh(spark, source_dir), "silver_locations", "locations")
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ERP category lookup, unchanged."""
-    return _wh(spark, source_dir).categories
+    return _write_silver(_wh(spark, source_dir), "silver_categories", "categories")
 
 
 def customer_latest_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,7 +128,7 @@ def product_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh of silver and gold into the session's warehouse folder; row counts."""
-    from strata.plans.refresh import default_warehouse_root, refresh_warehouse as refresh
+    from strata.plans.refresh import refresh_warehouse as refresh
     spark = configure(spark)
     return refresh(spark, source_dir, default_warehouse_root(spark))
 
@@ -375,14 +385,14 @@ def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw tables with column and row counts."""
     from strata.sources.catalog import table_inventory as inventory
     from strata.sources.schemas import RAW_TABLES
-    return inventory({t: read_raw(spark, source_dir, t) for t in RAW_TABLES})
+    return inventory({t: spark.read.parquet(raw_path(source_dir, t)) for t in RAW_TABLES})
 
 
 def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw column with position, type and NULL count."""
     from strata.sources.catalog import column_null_profile as profile
     from strata.sources.schemas import RAW_TABLES
-    return profile({t: read_raw(spark, source_dir, t) for t in RAW_TABLES})
+    return profile({t: spark.read.parquet(raw_path(source_dir, t)) for t in RAW_TABLES})
 
 
 # -- feed -----------------------------------------------------------------------------
@@ -413,7 +423,6 @@ def merge_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     The result is written as a new table version below the warehouse folder and
     returned as read back.
     """
-    from strata.plans.refresh import default_warehouse_root, write_version
     wh = _wh(spark, source_dir)
     merged = feed.merge_sales_feed(wh.raw("crm_sales_details"), wh.raw("sales_feed_lines"))
     return write_version(merged, default_warehouse_root(wh.spark), "silver", "merged_sales")
@@ -429,7 +438,6 @@ def _ingest_deliveries(spark: SparkSession, source_dir: str) -> str:
     (streamed from that folder, so files landing there later are picked up).
     """
     from strata.session import scratch_path
-    from strata.sources.raw import raw_path
     from strata.streaming.feed_stream import read_feed_stream, run_to_completion
     spark = configure(spark)
     state = scratch_path(spark, "feed-stream")
@@ -465,3 +473,56 @@ def stream_late_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per delivered file: lines arriving more than a week after their order date."""
     from strata.streaming.feed_stream import late_lines
     return late_lines(spark, _ingest_deliveries(spark, source_dir))
+
+
+# -- insights -------------------------------------------------------------------------
+
+def repeated_order_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order numbers that occur on more than one raw line or are missing."""
+    return insights.repeated_order_numbers(_wh(spark, source_dir).raw("crm_sales_details"))
+
+
+def current_category_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category and subcategory pairs in use by current products."""
+    return insights.current_category_pairs(_wh(spark, source_dir).product_dim)
+
+
+def product_margins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales, cost and gross margin per product."""
+    wh = _wh(spark, source_dir)
+    return insights.product_margins(wh.sales, wh.products)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs that share orders, with their lift."""
+    return insights.products_bought_together(_wh(spark, source_dir).raw("crm_sales_details"))
+
+
+def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer."""
+    return insights.rfm_segments(_wh(spark, source_dir).fact)
+
+
+def _cleaned_feed(wh: Warehouse) -> DataFrame:
+    valid, _ = feed.load_sales_feed(wh.raw("sales_feed_lines"))
+    return feed.clean_feed_rows(valid)
+
+
+def delivery_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warehouse order lines that deliveries replaced."""
+    wh = _wh(spark, source_dir)
+    return insights.delivery_corrections(wh.sales, _cleaned_feed(wh))
+
+
+def late_line_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of delivered lines that arrive more than a week late, per week."""
+    return insights.late_line_trend(_cleaned_feed(_wh(spark, source_dir)))
+
+
+def layer_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The relations that a full refresh publishes, with kind, columns and rows."""
+    from strata.sources.catalog import layer_inventory as inventory
+    published = refresh_warehouse(spark, source_dir).select("layer", "table_name")
+    kind = F.when(F.col("layer") == "silver", "table").otherwise("view")
+    return inventory(spark).join(F.broadcast(published), ["layer", "table_name"]).select(
+        "layer", "table_name", kind.alias("kind"), "column_count", "row_count")

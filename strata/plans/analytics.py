@@ -17,9 +17,8 @@ from strata.operators.timeseries import previous_value, running_sum
 from strata.plans import rules
 from strata.plans.silver import maintenance_label
 
-#: Digits kept for each period's mean price before the running mean is taken.  With
-#: 9 digits any integer price fits a 64-bit count; the running sums are decimal.
-MEAN_DIGITS = 9
+#: Digits kept behind the point of each period's mean price before the running mean.
+MEAN_DIGITS = 18
 
 
 def _dated(fact: DataFrame) -> DataFrame:
@@ -180,23 +179,26 @@ def running_total(fact: DataFrame, grain: str = "month") -> DataFrame:
 def running_average(fact: DataFrame, grain: str = "month") -> DataFrame:
     """Running total of sales plus the running mean of each period's mean price.
 
-    Each period's mean price is kept as an integer count of 1e-9 units (rounded
-    half away from zero), the running mean adds those integers exactly, and only
-    the final value is rounded (half away from zero, 2 decimals).  Periods without
-    a price are skipped.
+    Each period's mean price is kept as a whole number of 1e-18 units, the running
+    mean adds those exactly, and only the final value is rounded (half away from
+    zero, 2 decimals).  A sum that is short of a half by no more than the means were
+    rounded counts as that half.  Periods without a price are skipped.
     """
     periods = (_dated(fact).groupBy(_period(grain).alias("order_date"))
                .agg(F.sum("sales").cast("long").alias("total_sales"),
                     F.sum("filtered_price").alias("_price_sum"),
                     F.count("filtered_price").alias("_price_n")))
-    periods = periods.withColumn("_mean", scaled_ratio("_price_sum", "_price_n", MEAN_DIGITS))
+    unit = F.lit(10 ** MEAN_DIGITS).cast("decimal(20,0)")
+    whole = F.call_function("div", F.col("_price_sum"), F.nullif("_price_n", F.lit(0)))
+    rest = scaled_ratio(F.col("_price_sum") - whole * F.col("_price_n"), "_price_n", MEAN_DIGITS)
+    periods = periods.withColumn("_mean", (whole.cast("decimal(17,0)") * unit + rest).cast("decimal(38,0)"))
     w = Window.orderBy("order_date").rowsBetween(Window.unboundedPreceding, 0)
+    total, count = F.sum("_mean").over(w), F.count("_mean").over(w)
     out = periods.select(
         "order_date", "total_sales",
         F.sum("total_sales").over(w).cast("long").alias("running_total_sales"),
-        round_ratio(F.sum(F.col("_mean").cast("decimal(38,0)")).over(w),
-                    F.count("_mean").over(w) * F.lit(10 ** MEAN_DIGITS), 2
-                    ).alias("running_average_sales"))
+        round_ratio((total + F.signum(total).cast("int") * count).cast("decimal(38,0)"),
+                    (count * unit).cast("decimal(38,0)"), 2).alias("running_average_sales"))
     return out.orderBy("order_date")
 
 
@@ -316,8 +318,8 @@ def customer_retention(fact: DataFrame, months: tuple[int, ...] = RETENTION_MONT
 
     ``retained_<k>m`` counts cohort members whose last order month is at least
     ``k`` months after their first; ``retention_<k>m_pct`` is its share of the
-    cohort in percent (2 decimals).  Recent cohorts have had less time to return,
-    so their figures are lower bounds.  One aggregate per customer (first and last
+    cohort in percent (2 decimals).  Both are NULL for a cohort whose ``k`` months
+    reach beyond the last order of all.  One aggregate per customer (first and last
     month), then one per cohort; no join.
     """
     per_customer = (fact.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
@@ -328,7 +330,11 @@ def customer_retention(fact: DataFrame, months: tuple[int, ...] = RETENTION_MONT
             + F.month("_last") - F.month("cohort_month"))
     aggs = [F.count(F.lit(1)).cast("long").alias("cohort_size")]
     aggs += [F.count_if(span >= k).cast("long").alias(f"retained_{k}m") for k in months]
-    out = per_customer.groupBy("cohort_month").agg(*aggs)
+    out = per_customer.groupBy("cohort_month").agg(*aggs, F.max("_last").alias("_last"))
+    # One row per month is left here, so a window over all of them is small.
+    end = F.max("_last").over(Window.partitionBy())
+    out = out.withColumns({f"retained_{k}m": F.when(F.add_months("cohort_month", k) <= end, F.col(f"retained_{k}m"))
+                           for k in months}).drop("_last")
     return out.select("*", *[round_ratio(F.col(f"retained_{k}m").cast("decimal(38,0)") * 100,
                                          F.col("cohort_size"), 2)
                              .alias(f"retention_{k}m_pct") for k in months])

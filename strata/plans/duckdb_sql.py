@@ -395,15 +395,16 @@ ORDER BY order_date
 
 
 def _running_average(unit: str) -> str:
-    scaled = ("(CASE WHEN price_n <> 0 THEN (CASE WHEN price_sum < 0 THEN -1 ELSE 1 END)"
-              " * ((2 * 1000000000 * abs(price_sum::HUGEINT) + price_n)"
-              " // (2 * price_n)) END)")
+    # Sum of exact fractions: every period's mean counts 1e-18 units, and the running
+    # sum is moved away from zero by as many units as means were rounded.
+    mean = "(price_sum::HUGEINT * 1000000000000000000 // nullif(price_n, 0))"
+    total, n = "sum(mean) OVER w", "count(mean) OVER w"
     return _q(f"""
 SELECT order_date, total_sales,
        sum(total_sales) OVER w::BIGINT AS running_total_sales,
-       {_round_ratio('sum(mean_scaled) OVER w', 'count(mean_scaled) OVER w * 1000000000')}
+       {_round_ratio(f'(({total}) + sign({total}) * ({n}))::HUGEINT', f'(({n}) * 1000000000000000000::HUGEINT)')}
          AS running_average_sales
-FROM (SELECT order_date, total_sales, {scaled} AS mean_scaled
+FROM (SELECT order_date, total_sales, {mean} AS mean
       FROM (SELECT date_trunc('{unit}', order_date)::DATE AS order_date,
                    sum(sales)::BIGINT AS total_sales, sum(filtered_price) AS price_sum,
                    count(filtered_price) AS price_n
@@ -501,21 +502,27 @@ JOIN (SELECT cohort_month, count(*)::BIGINT AS cohort_size
 GROUP BY c.cohort_month, a.order_month, s.cohort_size
 """)
 
+
+def _retained(months: int) -> str:
+    """Members of a cohort still ordering so many months later, NULL before that time."""
+    return (f"(CASE WHEN cohort_month + INTERVAL {months} MONTH <= data_end"
+            f" THEN count(*) FILTER (WHERE span >= {months}) END)")
+
+
 CUSTOMER_RETENTION_SQL = _q(f"""
 SELECT cohort_month, count(*)::BIGINT AS cohort_size,
-       count(*) FILTER (WHERE span >= 3)::BIGINT AS retained_3m,
-       count(*) FILTER (WHERE span >= 6)::BIGINT AS retained_6m,
-       count(*) FILTER (WHERE span >= 12)::BIGINT AS retained_12m,
-       {_round_ratio('count(*) FILTER (WHERE span >= 3) * 100', 'count(*)')} AS retention_3m_pct,
-       {_round_ratio('count(*) FILTER (WHERE span >= 6) * 100', 'count(*)')} AS retention_6m_pct,
-       {_round_ratio('count(*) FILTER (WHERE span >= 12) * 100', 'count(*)')} AS retention_12m_pct
-FROM (SELECT cohort_month,
+       {_retained(3)}::BIGINT AS retained_3m, {_retained(6)}::BIGINT AS retained_6m,
+       {_retained(12)}::BIGINT AS retained_12m,
+       {_round_ratio(_retained(3) + ' * 100', 'count(*)')} AS retention_3m_pct,
+       {_round_ratio(_retained(6) + ' * 100', 'count(*)')} AS retention_6m_pct,
+       {_round_ratio(_retained(12) + ' * 100', 'count(*)')} AS retention_12m_pct
+FROM (SELECT cohort_month, max(last_month) OVER () AS data_end,
              (year(last_month) - year(cohort_month)) * 12
              + month(last_month) - month(cohort_month) AS span
       FROM (SELECT customer_id, date_trunc('month', min(order_date))::DATE AS cohort_month,
                    date_trunc('month', max(order_date))::DATE AS last_month
             FROM fact WHERE order_date IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1))
-GROUP BY cohort_month
+GROUP BY cohort_month, data_end
 """)
 
 SHIPPING_DELAYS_SQL = _q("""
@@ -864,3 +871,60 @@ LEFT JOIN (SELECT file_name, received_at, count(*) AS data_lines,
                   count(*) FILTER (WHERE valid AND occurrence > 1) AS repeated_lines
            FROM c GROUP BY 1, 2) s USING (file_name, received_at)
 """
+
+# -- insights -------------------------------------------------------------------------
+
+REPEATED_ORDER_NUMBERS_SQL = """
+SELECT sls_ord_num, count(*)::BIGINT AS row_count FROM crm_sales_details
+GROUP BY 1 HAVING count(*) > 1 OR sls_ord_num IS NULL
+"""
+
+CURRENT_CATEGORY_PAIRS_SQL = _q("""
+SELECT DISTINCT epx_category, epx_sub_subcategory FROM product_dim ORDER BY epx_category NULLS LAST
+""")
+
+PRODUCT_MARGINS_SQL = _q("""
+SELECT year(sls_order_dt)::INTEGER AS order_year, sls_prd_key AS product_key, sum(sls_sales_new)::BIGINT AS total_sales,
+       sum(CASE WHEN cost IS NOT NULL AND sls_quantity IS NOT NULL THEN sls_sales_new END)::BIGINT AS costed_sales,
+       sum(CASE WHEN sls_sales_new IS NOT NULL THEN sls_quantity::BIGINT * cost END)::BIGINT AS total_cost,
+       costed_sales - total_cost AS gross_margin
+FROM (SELECT s.*, (SELECT arg_max(prd_cost_coalesce, (prd_start_dt, prd_id)) FROM silver_products p
+                   WHERE p.prd_key = s.sls_prd_key AND p.prd_start_dt <= s.sls_order_dt) AS cost
+      FROM silver_sales s WHERE sls_order_dt IS NOT NULL)
+GROUP BY 1, 2
+""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT sls_ord_num AS o, sls_prd_key AS p FROM crm_sales_details),
+n AS (SELECT p, count(*) AS orders FROM b GROUP BY 1)
+SELECT x.p AS product_a, y.p AS product_b, count(*)::BIGINT AS orders_together,
+       any_value(nx.orders)::BIGINT AS orders_a, any_value(ny.orders)::BIGINT AS orders_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT o) FROM b) / any_value(nx.orders) / any_value(ny.orders) AS lift
+FROM b x JOIN b y ON x.o = y.o AND x.p < y.p JOIN n nx ON nx.p = x.p JOIN n ny ON ny.p = y.p
+GROUP BY 1, 2
+"""
+
+RFM_SEGMENTS_SQL = _q("""
+SELECT customer_id, max(order_date) AS last_order, (DATE '2025-01-01' - max(order_date))::INTEGER AS recency_days,
+       count(DISTINCT order_number)::BIGINT AS frequency, sum(sales)::BIGINT AS monetary,
+       CASE WHEN max(order_date) >= DATE '2024-01-01' THEN 'Active' ELSE 'Lapsed' END AS recency_band,
+       CASE WHEN count(DISTINCT order_number) >= 2 THEN 'Repeat' ELSE 'Single' END AS frequency_band,
+       CASE WHEN sum(sales) >= 5000 THEN 'High' ELSE 'Low' END AS monetary_band
+FROM fact WHERE customer_id IS NOT NULL GROUP BY 1
+""")
+
+DELIVERY_CORRECTIONS_SQL = _feed("""
+SELECT s.sls_ord_num, s.sls_prd_key, count(*)::BIGINT AS old_lines, sum(s.sls_quantity)::BIGINT AS old_quantity,
+       sum(s.sls_sales_new)::BIGINT AS old_sales, any_value(f.sls_quantity) AS new_quantity,
+       any_value(f.sls_sales_new) AS new_sales,
+       (any_value(f.sls_sales_new)::BIGINT - sum(s.sls_sales_new))::BIGINT AS sales_change,
+       any_value(f.received_at) AS received_at
+FROM silver_sales s JOIN feed_latest f USING (sls_ord_num, sls_prd_key) GROUP BY 1, 2
+""")
+
+LATE_LINE_TREND_SQL = _feed("""
+SELECT date_trunc('week', timezone('UTC', received_at))::DATE AS arrival_week, count(*)::BIGINT AS delivered_lines,
+       count(*) FILTER (WHERE sls_order_dt < timezone('UTC', received_at)::DATE - 7)::BIGINT AS late_lines,
+       late_lines / count(*) AS late_share
+FROM feed_clean GROUP BY 1
+""")

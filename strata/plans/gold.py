@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.joins import bounded_broadcast
 from strata.operators.numbering import surrogate_key
 from strata.plans import rules
 
@@ -82,14 +81,11 @@ def current_versions(products: DataFrame) -> DataFrame:
 
 
 def dim_products_unkeyed(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions with their ERP category, without a surrogate key.
-
-    The category lookup is broadcast only after its row count is checked.
-    """
-    cats = bounded_broadcast(categories.select(
+    """Current product versions with their ERP category, without a surrogate key."""
+    cats = categories.select(
         F.col("id").alias("epx_category_id"), F.col("cat").alias("epx_category"),
         F.col("subcat").alias("epx_sub_subcategory"),
-        F.col("maintenance").alias("epx_maintenance")), rules.CATEGORY_BROADCAST_ROWS)
+        F.col("maintenance").alias("epx_maintenance"))
     current = current_versions(products)
     joined = current.join(cats, current["cat_id"] == cats["epx_category_id"], "left")
     return joined.select(
@@ -136,11 +132,10 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
       otherwise splits skewed partitions (frequent buyers).  Lines without a
       customer id are spread over many partitions by a deterministic salt, since
       they can never match;
-    * current product versions are broadcast after their row count is checked
-      and joined after that shuffle, so order lines are never shuffled by
-      product and a very popular product costs nothing extra.
+    * current product versions are joined after that shuffle.  Adaptive execution
+      broadcasts them while their measured size is small; beyond that it splits
+      the partitions of very popular products.
     """
-    products = bounded_broadcast(products, rules.PRODUCT_BROADCAST_ROWS)
     lines = sales.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_prd_key").alias("sales_product_key"),

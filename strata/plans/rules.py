@@ -49,10 +49,3 @@ VIP_MIN_SALES = 5000
 #: Product revenue segments: above the first bound High-Range, from the second Mid-Range.
 HIGH_RANGE_ABOVE = 50000
 MID_RANGE_FROM = 10000
-
-#: Size bound for broadcasting the category lookup (it has a few dozen rows).
-CATEGORY_BROADCAST_ROWS = 100_000
-
-#: Size bound for broadcasting current product versions into the sales fact
-#: (about 200 bytes a row, so at most about 100 MB per executor).
-PRODUCT_BROADCAST_ROWS = 500_000

@@ -20,6 +20,8 @@ from pyspark.sql import SparkSession
 #: large share of all order lines.
 WAREHOUSE_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Bad values and overflows must fail, not turn into NULL or wrap.
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
