@@ -2,7 +2,7 @@
 
 Each job is a function ``job(spark, source_dir) -> DataFrame`` that reads the raw
 tables in ``source_dir`` (one parquet file per table, named after it) and returns
-its result lazily.  Jobs that write (the refresh, schema evolution, feed loads)
+its result lazily.  Jobs that write (silver tables, the refresh, schema evolution, feed loads)
 write below the session's warehouse or checkpoint folder and return what they
 wrote.
 """

@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from strata.plans import gold, reports, rules
 from strata.plans.audit import impossible_sales_dates
@@ -54,8 +55,10 @@ YEAR_PARTITION = "order_year_part"
 def _write_layer(df: DataFrame, path: str, date_col: str | None) -> DataFrame:
     if date_col is None:
         return write_table(df, path)
-    write_table(df.withColumn(YEAR_PARTITION, F.year(date_col)), path,
-                partition_by=[YEAR_PARTITION])
+    # Rows of a year are gathered first, else every task writes a file for every year.
+    # Adaptive execution splits large years, so files stay of moderate size.
+    by_year = df.withColumn(YEAR_PARTITION, F.year(date_col)).hint("rebalance", F.col(YEAR_PARTITION))
+    write_table(by_year, path, partition_by=[YEAR_PARTITION])
     return read_layer(df.sparkSession, path, df.columns)
 
 
@@ -124,8 +127,10 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     """Id of the newest committed refresh below ``root``, or None."""
     try:
         commits = spark.read.json(f"{root.rstrip('/')}/_commits/*")
-    except Exception:  # no commit folder yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":  # no commit folder yet
+            return None
+        raise
     row = commits.agg(F.max("run_id")).first()
     return row[0] if row else None
 

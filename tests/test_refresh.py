@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 from strata.plans import reports
 from tests.compare import diff_multisets, rows_of_spark
 from strata.plans.refresh import (GOLD, SILVER, PublishedWarehouse, latest_run, open_warehouse,
@@ -75,3 +76,12 @@ def test_analytics_on_published_tables_equal_those_from_raw(spark, small_dir):
     for stored, job in pairs:
         assert not diff_multisets(rows_of_spark(stored), rows_of_spark(job(spark, small_dir))), \
             job.__name__
+
+
+def test_each_year_is_written_to_few_files(spark, tmp_path):
+    from strata.plans.refresh import _write_layer
+    lines = spark.range(0, 4000, numPartitions=16).select(
+        "id", F.make_date(F.lit(2020) + F.col("id").cast("int") % 4, F.lit(1), F.lit(1)).alias("day"))
+    written = _write_layer(lines, str(tmp_path / "lines"), "day")
+    assert written.count() == 4000 and written.columns == ["id", "day"]
+    assert len(written.inputFiles()) == 4
