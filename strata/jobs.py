@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import analytics, audit, estimates, feed, forecast, insights, reports, silver
-from strata.plans.refresh import default_warehouse_root, write_version
+from strata.plans.publish import Publication
+from strata.plans.refresh import (default_warehouse_root, silver_relations, update_with_deliveries,
+                                  write_fact, write_version)
 from strata.plans.warehouse import Warehouse
 from strata.session import configure
-from strata.sources.raw import raw_path, read_raw
+from strata.sources.raw import raw_path
+from strata.streaming import feed_stream
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -77,36 +80,51 @@ def evolve_sales_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- gold -----------------------------------------------------------------------------
 
+def _publish_gold(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
+    """Write one gold relation and publish it; returns it as read back."""
+    run = Publication(wh.spark, default_warehouse_root(wh.spark))
+    stored = run.write(df, "gold", name)
+    run.commit()
+    return stored
+
+
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer dimension with surrogate key."""
-    return _wh(spark, source_dir).keyed_customer_dim
+    """Publish the customer dimension with its surrogate key."""
+    wh = _wh(spark, source_dir)
+    return _publish_gold(wh, "dim_customers", wh.keyed_customer_dim)
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Product dimension (current versions) with surrogate key."""
-    return _wh(spark, source_dir).keyed_product_dim
+    """Publish the product dimension (current versions) with its surrogate key."""
+    wh = _wh(spark, source_dir)
+    return _publish_gold(wh, "dim_products", wh.keyed_product_dim)
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Wide sales fact joined on natural keys, orphans kept."""
-    return _wh(spark, source_dir).keyed_fact
+    """Publish the wide sales fact, orphans kept, with the dimensions whose keys it carries."""
+    wh = _wh(spark, source_dir)
+    run = Publication(wh.spark, default_warehouse_root(wh.spark))
+    fact = write_fact(run, silver_relations(wh))
+    run.commit()
+    return fact
 
 
 def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lifetime measures, age band and value segment per customer."""
+    """Publish lifetime measures, age band and value segment per customer."""
     wh = _wh(spark, source_dir)
-    return reports.customer_report(wh.fact, wh.as_of)
+    return _publish_gold(wh, "customer_report", reports.customer_report(wh.fact, wh.as_of))
 
 
 def product_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lifetime measures and revenue segment per product."""
-    return reports.product_report(_wh(spark, source_dir).fact)
+    """Publish lifetime measures and revenue segment per product."""
+    wh = _wh(spark, source_dir)
+    return _publish_gold(wh, "product_report", reports.product_report(wh.fact))
 
 
 def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nine headline measures with their historical labels and formulas."""
     wh = _wh(spark, source_dir)
-    return reports.kpi_report(wh.fact, wh.product_dim, wh.customer_dim)
+    return reports.kpi_report(wh.product_fact, wh.product_dim, wh.customer_dim)
 
 
 def corrected_kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -147,7 +165,9 @@ def category_value_domain(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_date_span(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last order date and whole months between."""
-    return analytics.order_date_span(_wh(spark, source_dir).fact)
+    # The fact keeps every order line, so its dates are those of the cleaned lines.
+    lines = _wh(spark, source_dir).sales
+    return analytics.order_date_span(lines.withColumnRenamed("sls_order_dt", "order_date"))
 
 
 def birthday_span(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,18 +177,18 @@ def birthday_span(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quantity_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total units and lines with a quantity."""
-    return analytics.quantity_totals(_wh(spark, source_dir).fact)
+    return analytics.quantity_totals(_wh(spark, source_dir).product_fact)
 
 
 def average_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean repaired unit price."""
-    return analytics.average_price(_wh(spark, source_dir).fact)
+    return analytics.average_price(_wh(spark, source_dir).product_fact)
 
 
 def entity_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts and distinct counts of orders, products and customers."""
     wh = _wh(spark, source_dir)
-    return analytics.entity_counts(wh.fact, wh.product_dim, wh.customer_dim)
+    return analytics.entity_counts(wh.product_fact, wh.product_dim, wh.customer_dim)
 
 
 def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,7 +213,7 @@ def average_cost_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total repaired sales per category."""
-    return analytics.revenue_by_category(_wh(spark, source_dir).fact)
+    return analytics.revenue_by_category(_wh(spark, source_dir).product_fact)
 
 
 def revenue_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -230,52 +250,52 @@ def country_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def running_total_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales and their running total."""
-    return analytics.running_total(_wh(spark, source_dir).fact, "month")
+    return analytics.running_total(_wh(spark, source_dir).product_fact, "month")
 
 
 def running_average_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly running total with the running mean of monthly mean prices."""
-    return analytics.running_average(_wh(spark, source_dir).fact, "month")
+    return analytics.running_average(_wh(spark, source_dir).product_fact, "month")
 
 
 def running_average_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly running total with the running mean of yearly mean prices."""
-    return analytics.running_average(_wh(spark, source_dir).fact, "year")
+    return analytics.running_average(_wh(spark, source_dir).product_fact, "year")
 
 
 def product_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly product sales against the product's mean and previous year."""
-    return analytics.product_year_over_year(_wh(spark, source_dir).fact)
+    return analytics.product_year_over_year(_wh(spark, source_dir).product_fact)
 
 
 def category_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly category sales against the previous year, with growth."""
-    return analytics.category_year_over_year(_wh(spark, source_dir).fact)
+    return analytics.category_year_over_year(_wh(spark, source_dir).product_fact)
 
 
 def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per category and its share of all sales."""
-    return analytics.category_share(_wh(spark, source_dir).fact)
+    return analytics.category_share(_wh(spark, source_dir).product_fact)
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 5 products with the highest sales."""
-    return analytics.top_products(_wh(spark, source_dir).fact, 5)
+    return analytics.top_products(_wh(spark, source_dir).product_fact, 5)
 
 
 def bottom_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 5 products with the lowest sales."""
-    return analytics.bottom_products(_wh(spark, source_dir).fact, 5)
+    return analytics.bottom_products(_wh(spark, source_dir).product_fact, 5)
 
 
 def ranked_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 10 best-selling products with a gapped rank."""
-    return analytics.ranked_top_products(_wh(spark, source_dir).fact, 10)
+    return analytics.ranked_top_products(_wh(spark, source_dir).product_fact, 10)
 
 
 def ranked_bottom_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 5 worst-selling products with a gapped rank."""
-    return analytics.ranked_bottom_products(_wh(spark, source_dir).fact, 5)
+    return analytics.ranked_bottom_products(_wh(spark, source_dir).product_fact, 5)
 
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -300,22 +320,22 @@ def approx_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_value_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated order value percentiles per year."""
-    return estimates.order_value_percentiles(_wh(spark, source_dir).fact)
+    return estimates.order_value_percentiles(_wh(spark, source_dir).product_fact)
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products with at least 1 % of all order lines."""
-    return estimates.frequent_products(_wh(spark, source_dir).fact, 0.01)
+    return estimates.frequent_products(_wh(spark, source_dir).product_fact, 0.01)
 
 
 def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue forecast for the next months per category."""
-    return forecast.monthly_revenue_forecast(_wh(spark, source_dir).fact)
+    return forecast.monthly_revenue_forecast(_wh(spark, source_dir).product_fact)
 
 
 def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast error per category on its last six months, beside a flat forecast."""
-    return forecast.forecast_backtest(_wh(spark, source_dir).fact)
+    return forecast.forecast_backtest(_wh(spark, source_dir).product_fact)
 
 
 # -- quality --------------------------------------------------------------------------
@@ -400,15 +420,11 @@ def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed order lines of the delivered files, each file loaded once.
 
-    The lines are appended to a load ledger below the checkpoint folder (invalid
-    lines go to its quarantine) and the loaded rows are returned.
+    New files are appended to the lasting load ledger of this feed (invalid lines go to
+    its quarantine), and all rows loaded so far are returned.
     """
-    from strata.session import scratch_path
-    from strata.streaming.feed_stream import accepted_rows, ingest_batch
-    wh = _wh(spark, source_dir)
-    state = scratch_path(wh.spark, "feed-load")
-    ingest_batch(wh.raw("sales_feed_lines"), state)
-    return accepted_rows(wh.spark, state).select(*feed.FEED_OUTPUT_COLUMNS)
+    state = _ingest_deliveries(spark, source_dir)
+    return feed_stream.accepted_rows(spark, state).select(*feed.FEED_OUTPUT_COLUMNS)
 
 
 def feed_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -428,51 +444,52 @@ def merge_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_version(merged, default_warehouse_root(wh.spark), "silver", "merged_sales")
 
 
+def daily_warehouse_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load new deliveries, merge them into the order lines and republish fact and reports."""
+    wh = _wh(spark, source_dir)
+    merged = feed_stream.merged_sales(spark, _ingest_deliveries(spark, source_dir), wh.sales)
+    return update_with_deliveries(wh, merged, default_warehouse_root(wh.spark))
+
+
 # -- streaming ------------------------------------------------------------------------
 
 def _ingest_deliveries(spark: SparkSession, source_dir: str) -> str:
-    """Stream the delivered feed lines of ``source_dir`` into a new state folder.
+    """Stream feed files not loaded before into the lasting ledger; returns its folder.
 
     The feed table is either one parquet file beside the other tables (streamed
     from ``source_dir`` with a file-name filter) or a folder of parquet files
     (streamed from that folder, so files landing there later are picked up).
     """
-    from strata.session import scratch_path
-    from strata.streaming.feed_stream import read_feed_stream, run_to_completion
     spark = configure(spark)
-    state = scratch_path(spark, "feed-stream")
     table = raw_path(source_dir, "sales_feed_lines")
-    single_file = all(f.rstrip("/").endswith("/sales_feed_lines.parquet")
-                      for f in read_raw(spark, source_dir, "sales_feed_lines").inputFiles())
-    stream = (read_feed_stream(spark, source_dir, "sales_feed_lines.parquet") if single_file
-              else read_feed_stream(spark, table))
-    run_to_completion(stream, state)
+    first = feed_stream.first_file(spark, table)
+    single_file = first.path.endswith("/sales_feed_lines.parquet")
+    folder, name_filter = (source_dir, "sales_feed_lines.parquet") if single_file else (table, None)
+    state = feed_stream.ledger_path(default_warehouse_root(spark), first)
+    lines = feed_stream.read_feed_stream(spark, folder, name_filter, feed_stream.FILES_PER_BATCH)
+    feed_stream.run_to_completion(lines, state)
     return state
 
 
 def stream_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned order lines after streaming in every delivery (upsert, re-deliveries ignored)."""
-    from strata.streaming.feed_stream import merged_sales
     state = _ingest_deliveries(spark, source_dir)
-    return merged_sales(spark, state, _wh(spark, source_dir).sales)
+    return feed_stream.merged_sales(spark, state, _wh(spark, source_dir).sales)
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, units and lines per order date from the streamed deliveries."""
-    from strata.streaming.feed_stream import daily_revenue
-    return daily_revenue(spark, _ingest_deliveries(spark, source_dir))
+    return feed_stream.daily_revenue(spark, _ingest_deliveries(spark, source_dir))
 
 
 def stream_feed_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per delivery: data, invalid and repeated lines, and whether it is a re-delivery."""
-    from strata.streaming.feed_stream import file_audit
-    return file_audit(spark, _ingest_deliveries(spark, source_dir))
+    return feed_stream.file_audit(spark, _ingest_deliveries(spark, source_dir))
 
 
 def stream_late_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per delivered file: lines arriving more than a week after their order date."""
-    from strata.streaming.feed_stream import late_lines
-    return late_lines(spark, _ingest_deliveries(spark, source_dir))
+    return feed_stream.late_lines(spark, _ingest_deliveries(spark, source_dir))
 
 
 # -- insights -------------------------------------------------------------------------

@@ -819,6 +819,30 @@ SELECT {_SALES_COLS} FROM feed_latest
 
 STREAM_SALES_FEED_SQL = MERGE_SALES_FEED_SQL
 
+DAILY_WAREHOUSE_UPDATE_SQL = _feed("""
+, merged AS (
+  SELECT s.sls_prd_key, s.sls_cust_id, s.sls_sales_new FROM silver_sales s
+  WHERE NOT EXISTS (SELECT 1 FROM feed_latest f
+                    WHERE f.sls_ord_num = s.sls_ord_num AND f.sls_prd_key = s.sls_prd_key)
+  UNION ALL SELECT sls_prd_key, sls_cust_id, sls_sales_new FROM feed_latest),
+merged_fact AS (
+  SELECT m.sls_sales_new AS sales, p.product_key, p.product_name, p.epx_category, p.epx_sub_subcategory,
+         c.customer_id, coalesce(c.first_name, '') || ' ' || coalesce(c.last_name, '') AS cust_name,
+         date_diff('month', c.birthday, DATE '2025-01-01')
+           - CASE WHEN day(c.birthday) > 1 THEN 1 ELSE 0 END AS age_months
+  FROM merged m
+  LEFT JOIN product_dim p ON m.sls_prd_key = p.product_key
+  LEFT JOIN customer_dim c ON m.sls_cust_id = c.customer_id)
+SELECT 'silver' AS layer, 'silver_sales' AS table_name, count(*)::BIGINT AS row_count,
+       sum(sls_sales_new)::BIGINT AS total_sales FROM merged
+UNION ALL SELECT 'gold', 'fact_sales', count(*), sum(sales)::BIGINT FROM merged_fact
+UNION ALL SELECT 'gold', 'customer_report', count(*), sum(s)::BIGINT
+  FROM (SELECT sum(sales) AS s FROM merged_fact GROUP BY customer_id, cust_name, age_months // 12)
+UNION ALL SELECT 'gold', 'product_report', count(*), sum(s)::BIGINT
+  FROM (SELECT sum(sales) AS s FROM merged_fact
+        GROUP BY product_key, product_name, epx_category, epx_sub_subcategory)
+""").replace("WHERE rn = 1)\n, merged", "WHERE rn = 1),\nmerged")
+
 STREAM_DAILY_REVENUE_SQL = _feed("""
 SELECT sls_order_dt AS order_date, sum(sls_sales_new)::BIGINT AS total_sales,
        sum(sls_quantity)::BIGINT AS total_quantity, count(*)::BIGINT AS order_lines

@@ -119,6 +119,15 @@ def null_key_salt(key: str, spread_by: list[str]):
             .otherwise(F.lit(0).cast("long")))
 
 
+def repeated_customers(customers: DataFrame) -> DataFrame:
+    """Customers on more than one row of the dimension: their id and key on as many rows."""
+    copies = (customers.where(F.col("customer_id").isNotNull())
+              .groupBy("customer_id", "customer_key").agg(F.count(F.lit(1)).alias("_n")))
+    return (copies.where(F.col("_n") > 1)
+            .select("customer_id", "customer_key", F.explode(F.sequence(F.lit(1).cast("long"), "_n")))
+            .drop("col"))
+
+
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Order lines left-joined to products and customers on natural keys.
 

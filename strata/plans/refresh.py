@@ -1,24 +1,24 @@
-"""Full refresh of the warehouse and schema evolution of raw tables.
+"""Full refresh and daily update of the warehouse, and schema evolution of raw tables.
 
-A refresh never overwrites what readers use.  Each run writes every silver and gold
-relation below ``<root>/runs/<run_id>/``, then appends one record to
-``<root>/_commits``; only then are the catalog views switched to the new run.  A run
-that stops half-way leaves an uncommitted folder that nobody reads, and running
-again produces a new, complete run with the same content.
+Neither ever overwrites what readers use.  Each run writes its relations to new folders
+and publishes them together (see :mod:`strata.plans.publish`).  A run that stops half-way
+leaves nothing visible, and running again produces a new, complete run with the same
+content.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from strata.plans import gold, reports, rules
 from strata.plans.audit import impossible_sales_dates
+from strata.plans.publish import (YEAR_PARTITION, Publication, new_run_id, published_runs,
+                                  read_layer, register_view, relation_path)
 from strata.plans.warehouse import Warehouse
 from strata.sources.raw import read_raw
 from strata.sources.sinks import evolve_table, write_table
@@ -26,6 +26,9 @@ from strata.sources.sinks import evolve_table, write_table
 SILVER = ["silver_customers", "silver_products", "silver_sales", "silver_demographics",
           "silver_locations", "silver_categories"]
 GOLD = ["dim_customers", "dim_products", "fact_sales", "customer_report", "product_report"]
+#: Relations that new order lines change, with the column that holds their sales.
+SALES_RELATIONS = {"silver_sales": "sls_sales_new", "fact_sales": "sales",
+                   "customer_report": "total_sales", "product_report": "seg_sales"}
 
 
 def default_warehouse_root(spark: SparkSession) -> str:
@@ -33,119 +36,80 @@ def default_warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/strata"
 
 
-def _new_run_id() -> str:
-    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{now}-{uuid.uuid4().hex[:8]}"
+def silver_relations(wh: Warehouse) -> dict[str, DataFrame]:
+    """The six cleaned relations of a warehouse by name."""
+    return {"silver_customers": wh.customers, "silver_products": wh.products,
+            "silver_sales": wh.sales, "silver_demographics": wh.demographics,
+            "silver_locations": wh.locations, "silver_categories": wh.categories}
 
 
-def _register(spark: SparkSession, layer: str, name: str, path: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-    columns = ", ".join(f"`{c}`" for c in read_layer(spark, path).columns)
-    spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS "
-              f"SELECT {columns} FROM parquet.`{path}`")
+def write_fact(run: Publication, silver: Mapping[str, DataFrame]) -> DataFrame:
+    """Write both dimensions and the sales fact, which carries their surrogate keys."""
+    customers = run.write(gold.dim_customers(silver["silver_customers"], silver["silver_demographics"],
+                                             silver["silver_locations"]), "gold", "dim_customers")
+    products = run.write(gold.dim_products(silver["silver_products"], silver["silver_categories"]),
+                         "gold", "dim_products")
+    return run.write(gold.fact_sales(silver["silver_sales"], products, customers), "gold", "fact_sales")
 
 
-#: Stored order lines are partitioned by the year of this date column, so reads
-#: filtered on the order date skip whole years.  The partition column is derived
-#: and dropped again when a table is read back.
-PARTITION_DATES = {"silver_sales": "sls_order_dt", "fact_sales": "order_date"}
-YEAR_PARTITION = "order_year_part"
-
-
-def _write_layer(df: DataFrame, path: str, date_col: str | None) -> DataFrame:
-    if date_col is None:
-        return write_table(df, path)
-    # Rows of a year are gathered first, else every task writes a file for every year.
-    # Adaptive execution splits large years, so files stay of moderate size.
-    by_year = df.withColumn(YEAR_PARTITION, F.year(date_col)).hint("rebalance", F.col(YEAR_PARTITION))
-    write_table(by_year, path, partition_by=[YEAR_PARTITION])
-    return read_layer(df.sparkSession, path, df.columns)
-
-
-def read_layer(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a stored relation, without the derived year partition column."""
-    df = spark.read.parquet(path)
-    if columns is None:
-        columns = [c for c in df.columns if c != YEAR_PARTITION]
-    return df.select(*columns)
+def write_reports(run: Publication, fact: DataFrame, as_of: dt.date) -> None:
+    """Write the customer and product reports of a stored fact."""
+    run.write(reports.customer_report(fact, as_of), "gold", "customer_report")
+    run.write(reports.product_report(fact), "gold", "product_report")
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, root: str,
                       as_of: dt.date = rules.AS_OF) -> DataFrame:
     """Rebuild silver and gold from the raw tables; return row counts of what was written.
 
-    Silver is written first; gold is computed from the written silver tables, so
-    the raw feeds are read once.  Orders lines with an 8-digit date that is no
-    calendar day are written to ``audit/impossible_sales_dates`` of the run.
+    Silver is written first; gold is computed from the written silver tables.  Order
+    lines with an 8-digit date that is no calendar day are written to
+    ``audit/<run id>/impossible_sales_dates``.
     """
-    run_id = _new_run_id()
-    run_dir = f"{root.rstrip('/')}/runs/{run_id}"
+    run = Publication(spark, root)
     wh = Warehouse(spark, source_dir, as_of)
-    written: dict[str, tuple[str, str]] = {}
-
-    frames = {"silver_customers": wh.customers, "silver_products": wh.products,
-              "silver_sales": wh.sales, "silver_demographics": wh.demographics,
-              "silver_locations": wh.locations, "silver_categories": wh.categories}
-    silver_read = {}
-    for name in SILVER:
-        path = f"{run_dir}/silver/{name}"
-        silver_read[name] = _write_layer(frames[name], path, PARTITION_DATES.get(name))
-        written[name] = ("silver", path)
-
+    silver = {name: run.write(df, "silver", name) for name, df in silver_relations(wh).items()}
     write_table(impossible_sales_dates(wh.raw("crm_sales_details")),
-                f"{run_dir}/audit/impossible_sales_dates")
-
-    dim_c = write_table(gold.dim_customers(silver_read["silver_customers"],
-                                           silver_read["silver_demographics"],
-                                           silver_read["silver_locations"]),
-                        f"{run_dir}/gold/dim_customers")
-    dim_p = write_table(gold.dim_products(silver_read["silver_products"],
-                                          silver_read["silver_categories"]),
-                        f"{run_dir}/gold/dim_products")
-    fact = _write_layer(gold.fact_sales(silver_read["silver_sales"], dim_p, dim_c),
-                        f"{run_dir}/gold/fact_sales", PARTITION_DATES["fact_sales"])
-    write_table(reports.customer_report(fact, as_of), f"{run_dir}/gold/customer_report")
-    write_table(reports.product_report(fact), f"{run_dir}/gold/product_report")
-    for name in GOLD:
-        written[name] = ("gold", f"{run_dir}/gold/{name}")
-
-    commit = spark.createDataFrame(
-        [(run_id, source_dir, as_of, dt.datetime.now(dt.timezone.utc))],
-        "run_id string, source_dir string, as_of date, committed_at timestamp")
-    commit.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/_commits/{run_id}")
-
-    for name, (layer, path) in written.items():
-        _register(spark, layer, name, path)
-
-    counts = [read_layer(spark, path).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+                f"{run.root}/audit/{run.run_id}/impossible_sales_dates")
+    write_reports(run, write_fact(run, silver), as_of)
+    run.commit()
+    counts = [stored.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
               .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
-              for name, (layer, path) in written.items()]
+              for name, (layer, stored) in run.written.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
+def update_with_deliveries(wh: Warehouse, merged_sales: DataFrame, root: str) -> DataFrame:
+    """Publish order lines merged with deliveries, and the fact and reports made from them.
+
+    The dimensions are published in the same run, because the fact carries their keys.
+    Returns rows and total sales of the four relations that order lines change.
+    """
+    run = Publication(wh.spark, root)
+    sales = run.write(merged_sales, "silver", "silver_sales")
+    write_reports(run, write_fact(run, silver_relations(wh) | {"silver_sales": sales}), wh.as_of)
+    run.commit()
+    totals = []
+    for name, column in SALES_RELATIONS.items():
+        layer, stored = run.written[name]
+        totals.append(stored.agg(F.count(F.lit(1)).cast("long").alias("row_count"),
+                                 F.sum(column).cast("long").alias("total_sales"))
+                      .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
+                              "row_count", "total_sales"))
+    return reduce(DataFrame.unionByName, totals)
+
+
 def latest_run(spark: SparkSession, root: str) -> str | None:
-    """Id of the newest committed refresh below ``root``, or None."""
-    try:
-        commits = spark.read.json(f"{root.rstrip('/')}/_commits/*")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":  # no commit folder yet
-            return None
-        raise
-    row = commits.agg(F.max("run_id")).first()
-    return row[0] if row else None
+    """Id of the newest committed run below ``root``, or None."""
+    return max((run_id for _, run_id in published_runs(spark, root).values()), default=None)
 
 
 def open_warehouse(spark: SparkSession, root: str) -> str | None:
-    """Register the views of the newest committed refresh; returns its run id."""
-    run_id = latest_run(spark, root)
-    if run_id is None:
-        return None
-    run_dir = f"{root.rstrip('/')}/runs/{run_id}"
-    for name in SILVER:
-        _register(spark, "silver", name, f"{run_dir}/silver/{name}")
-    for name in GOLD:
-        _register(spark, "gold", name, f"{run_dir}/gold/{name}")
-    return run_id
+    """Register the views of everything published below ``root``; returns the newest run id."""
+    for name, (layer, run_id) in published_runs(spark, root).items():
+        columns = read_layer(spark, relation_path(root, layer, name, run_id)).columns
+        register_view(spark, root, layer, name, columns)
+    return latest_run(spark, root)
 
 
 def write_version(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
@@ -153,12 +117,12 @@ def write_version(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
 
     Earlier versions stay untouched, so readers of them are never disturbed.
     """
-    return write_table(df, f"{root.rstrip('/')}/{layer}/{name}/{_new_run_id()}")
+    return write_table(df, f"{root.rstrip('/')}/{layer}/{name}/{new_run_id()}")
 
 
 def audit_folder(root: str) -> str:
     """A new folder ``<root>/audit/<run id>`` for one run of the data-quality audit."""
-    return f"{root.rstrip('/')}/audit/{_new_run_id()}"
+    return f"{root.rstrip('/')}/audit/{new_run_id()}"
 
 
 def evolve_sales_table(spark: SparkSession, source_dir: str, root: str | None = None
@@ -175,7 +139,9 @@ def evolve_sales_table(spark: SparkSession, source_dir: str, root: str | None =
 
 
 class PublishedWarehouse:
-    """The silver and gold relations of the newest committed refresh below ``root``.
+    """The silver and gold relations published below ``root`` when this object is made.
+
+    Later runs do not change what it reads, so all reads of one report agree.
 
     Offers the same attributes as :class:`strata.plans.warehouse.Warehouse`, read
     from the stored tables, so reports and analytics run on what the refresh
@@ -183,33 +149,34 @@ class PublishedWarehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date = rules.AS_OF):
-        run_id = latest_run(spark, root)
-        if run_id is None:
+        runs = published_runs(spark, root)
+        if not runs:
             raise RuntimeError(f"no committed refresh below {root}")
         self.spark = spark
         self.as_of = as_of
-        self.run_id = run_id
-        self._dir = f"{root.rstrip('/')}/runs/{run_id}"
-
-    def _read(self, layer: str, name: str) -> DataFrame:
-        return read_layer(self.spark, f"{self._dir}/{layer}/{name}")
-
-    customers = property(lambda self: self._read("silver", "silver_customers"))
-    products = property(lambda self: self._read("silver", "silver_products"))
-    sales = property(lambda self: self._read("silver", "silver_sales"))
-    demographics = property(lambda self: self._read("silver", "silver_demographics"))
-    locations = property(lambda self: self._read("silver", "silver_locations"))
-    categories = property(lambda self: self._read("silver", "silver_categories"))
-    customer_dim = property(lambda self: self._read("gold", "dim_customers"))
-    product_dim = property(lambda self: self._read("gold", "dim_products"))
+        self._paths = {name: relation_path(root, layer, name, run_id)
+                       for name, (layer, run_id) in runs.items()}
+
+    def _read(self, name: str) -> DataFrame:
+        return read_layer(self.spark, self._paths[name])
+
+    customers = property(lambda self: self._read("silver_customers"))
+    products = property(lambda self: self._read("silver_products"))
+    sales = property(lambda self: self._read("silver_sales"))
+    demographics = property(lambda self: self._read("silver_demographics"))
+    locations = property(lambda self: self._read("silver_locations"))
+    categories = property(lambda self: self._read("silver_categories"))
+    customer_dim = property(lambda self: self._read("dim_customers"))
+    product_dim = property(lambda self: self._read("dim_products"))
     keyed_customer_dim = customer_dim
     keyed_product_dim = product_dim
-    fact = property(lambda self: self._read("gold", "fact_sales"))
+    fact = property(lambda self: self._read("fact_sales"))
     keyed_fact = fact
+    product_fact = fact
 
     def fact_between(self, start: dt.date, end: dt.date) -> DataFrame:
         """Fact rows with an order date in ``[start, end]``, reading only those years."""
-        df = self.spark.read.parquet(f"{self._dir}/gold/fact_sales")
+        df = self.spark.read.parquet(self._paths["fact_sales"])
         cols = [c for c in df.columns if c != YEAR_PARTITION]
         return (df.where(F.col(YEAR_PARTITION).between(start.year, end.year))
                 .where(F.col("order_date").between(F.lit(start), F.lit(end)))

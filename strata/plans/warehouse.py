@@ -8,16 +8,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import gold, rules, silver
+from strata.session import scratch_path
 from strata.sources.raw import read_raw
+from strata.sources.sinks import write_table
 
 
 class Warehouse:
     """Builds silver and gold relations on demand from the raw tables in ``source_dir``.
 
-    Nothing runs until an action: each property is a lazy DataFrame, so a job
-    that needs three columns of the fact reads three columns of the raw tables.
-    Keyed dimensions (surrogate keys) are separate properties because numbering
-    takes a checkpoint.
+    Each property is a lazy DataFrame, so a job that needs three columns of the fact
+    reads three columns of the raw tables.  Two kinds run a small job when first used:
+    keyed dimensions (numbering takes a checkpoint) and :attr:`product_fact`.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date = rules.AS_OF):
@@ -73,6 +74,19 @@ class Warehouse:
         """The sales fact on unkeyed dimensions: every analytic reads this."""
         return gold.fact_sales(self.sales, self.product_dim, self.customer_dim)
 
+    @cached_property
+    def product_fact(self) -> DataFrame:
+        """The rows of :attr:`fact` without customer columns.
+
+        Customers matter here only where a repeated ERP key repeats their order lines.
+        Those few customers are stored first, so Spark knows the size of their list and
+        joins it without a shuffle of the order lines while it is small.
+        """
+        repeated = write_table(gold.repeated_customers(self.customer_dim),
+                               scratch_path(self.spark, "repeated-customers"))
+        lines = gold.fact_sales(self.sales, self.product_dim, repeated)
+        return lines.drop(*repeated.columns)
+
     @cached_property
     def keyed_fact(self) -> DataFrame:
         """The published sales fact, surrogate keys included."""

@@ -6,7 +6,7 @@ import pytest
 
 from strata import jobs
 
-WRITING_JOBS = {"refresh_warehouse", "evolve_sales_schema", "stream_sales_feed",
+WRITING_JOBS = {"refresh_warehouse", "daily_warehouse_update", "evolve_sales_schema", "stream_sales_feed",
                 "stream_daily_revenue", "stream_feed_file_audit", "stream_late_lines"}
 JOB_NAMES = sorted(
     name for name, fn in vars(jobs).items()
@@ -48,12 +48,28 @@ def test_results_do_not_depend_on_partition_count(spark, small_dir, name):
 
 
 def test_columns_are_pruned_down_to_the_scans(spark, small_dir):
-    """A per-category total reads no order dates and no customer names."""
+    """A per-category total reads no order dates, and a total per customer reads no birth dates."""
     import re
-    plan = jobs.revenue_by_category(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    scans = {re.search(r"/(\w+)\.parquet", line).group(1): line
-             for line in plan.split("\n") if "FileScan parquet" in line and "crm_" in line}
-    sales, customers = scans["crm_sales_details"], scans["crm_customer_info"]
+
+    def scan(df, table):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return next(line.split("Batched")[0] for line in plan.split("\n")
+                    if "FileScan parquet" in line and re.search(rf"/{table}\.parquet", line))
+
+    sales = scan(jobs.revenue_by_category(spark, small_dir), "crm_sales_details")
     for col in ("sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_ord_num"):
-        assert col not in sales.split("Batched")[0], col
-    assert "cst_firstname" not in customers.split("Batched")[0]
+        assert col not in sales, col
+    assert "bdate" not in scan(jobs.revenue_by_customer(spark, small_dir), "erp_cust_az12")
+    assert "cst_firstname" not in scan(jobs.quantity_by_country(spark, small_dir), "crm_customer_info")
+
+
+PRODUCT_JOBS = ["revenue_by_category", "category_share", "category_year_over_year", "product_year_over_year",
+                "top_products", "ranked_bottom_products", "running_total_monthly", "running_average_yearly",
+                "quantity_totals", "average_price", "approx_top_products", "order_value_percentiles"]
+
+
+@pytest.mark.parametrize("name", PRODUCT_JOBS)
+def test_jobs_without_customer_columns_do_not_shuffle_by_customer(spark, small_dir, name):
+    plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(sales_customer_id" not in plan
+    assert "BroadcastHashJoin [sales_customer_id" in plan

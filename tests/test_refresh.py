@@ -24,8 +24,6 @@ def test_refresh_twice_gives_same_counts(spark, small_dir):
     assert first == second
     assert set(first) == set(SILVER) | set(GOLD)
     assert run_two > run_one
-    # a run folder without a commit record is never opened
-    os.makedirs(os.path.join(root, "runs", "99999999T000000000000Z-unfinished", "gold"))
     assert open_warehouse(spark, root) == run_two
     assert spark.table("gold.fact_sales").count() == first["fact_sales"][1]
     assert spark.table("silver.silver_sales").count() == first["silver_sales"][1]
@@ -39,8 +37,7 @@ def test_reports_from_published_tables_match(spark, small_dir):
     refresh_warehouse(spark, small_dir, root).collect()
     published = PublishedWarehouse(spark, root)
     again = reports.customer_report(published.fact, published.as_of)
-    stored = spark.read.parquet(os.path.join(root, "runs", published.run_id, "gold",
-                                             "customer_report"))
+    stored = spark.table("gold.customer_report")
     assert not diff_multisets(rows_of_spark(again), rows_of_spark(stored))
     dated = published.fact_between(dt.date(2024, 1, 1), dt.date(2024, 12, 31))
     plan = dated._jdf.queryExecution().executedPlan().toString()
@@ -79,9 +76,53 @@ def test_analytics_on_published_tables_equal_those_from_raw(spark, small_dir):
 
 
 def test_each_year_is_written_to_few_files(spark, tmp_path):
-    from strata.plans.refresh import _write_layer
+    from strata.plans.publish import write_layer
     lines = spark.range(0, 4000, numPartitions=16).select(
         "id", F.make_date(F.lit(2020) + F.col("id").cast("int") % 4, F.lit(1), F.lit(1)).alias("day"))
-    written = _write_layer(lines, str(tmp_path / "lines"), "day")
+    written = write_layer(lines, str(tmp_path / "lines"), "day")
     assert written.count() == 4000 and written.columns == ["id", "day"]
     assert len(written.inputFiles()) == 4
+
+
+def test_readers_see_one_whole_run_at_every_moment(spark, tmp_path):
+    """Both relations keep the old run until the one record that publishes the new one."""
+    from strata.plans.publish import Publication
+
+    def publish(value, commit):
+        run = Publication(spark, str(tmp_path))
+        for name in ("first_part", "second_part"):
+            run.write(spark.range(1).select(F.lit(value).alias("run")), "gold", name)
+            if spark.catalog.databaseExists("gold") and spark.catalog.tableExists("gold.first_part"):
+                seen.append((spark.table("gold.first_part").first()[0], spark.table("gold.second_part").first()[0]))
+        if commit:
+            run.commit()
+
+    seen = []
+    publish("a", commit=True)
+    publish("b", commit=False)  # stops before its record
+    publish("c", commit=True)
+    assert seen == [("a", "a")] * 4
+    assert [spark.table(f"gold.{n}").first()[0] for n in ("first_part", "second_part")] == ["c", "c"]
+    spark.sql("DROP VIEW gold.first_part")
+    spark.sql("DROP VIEW gold.second_part")
+
+
+def test_publishing_one_relation_leaves_the_others(spark, small_dir):
+    from strata import jobs
+    from strata.plans.refresh import default_warehouse_root
+    from strata.plans.publish import published_runs
+    jobs.refresh_warehouse(spark, small_dir)
+    before = published_runs(spark, default_warehouse_root(spark))
+    rows = jobs.customer_report(spark, small_dir).count()
+    after = published_runs(spark, default_warehouse_root(spark))
+    assert {name for name in after if after[name] != before[name]} == {"customer_report"}
+    assert spark.table("gold.customer_report").count() == rows
+
+
+def test_daily_update_applies_each_delivery_once(spark, small_dir):
+    from strata import jobs
+    first = sorted(map(tuple, jobs.daily_warehouse_update(spark, small_dir).collect()))
+    again = sorted(map(tuple, jobs.daily_warehouse_update(spark, small_dir).collect()))
+    assert first == again
+    assert len({total for layer, _, _, total in first if layer == "gold"}) == 1
+    assert spark.table("gold.fact_sales").count() == {name: rows for _, name, rows, _ in first}["fact_sales"]
