@@ -372,8 +372,8 @@ def impossible_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_audit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of offending rows per data-quality check.
 
-    Every check's rows are written for review to a new folder
-    ``<warehouse>/audit/<run id>/<check>`` first; the summary counts them.
+    The offending rows are written for review to a new folder
+    ``<warehouse>/audit/<run id>`` first; the summary counts them.
     """
     from strata.plans.refresh import audit_folder, default_warehouse_root
     wh = _wh(spark, source_dir)

@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import _plausible_int_date, impossible_int_date
@@ -46,14 +46,17 @@ def negative_or_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull() | (F.col(col) < 0))
 
 
+def is_implausible_int_date(col: str) -> Column:
+    """Whether a non-NULL integer date is 0, negative or not 8 characters long."""
+    return F.col(col).isNotNull() & ~_plausible_int_date(F.col(col))
+
+
 def implausible_int_dates(df: DataFrame, col: str, shown: Sequence[str]) -> DataFrame:
     """Rows whose integer date is 0, negative or not 8 characters long.
 
     A NULL value is not flagged.  The ``shown`` columns are returned with 0 as NULL.
     """
-    c = F.col(col)
-    bad = c.isNotNull() & ~_plausible_int_date(c)
-    return df.where(bad).select(*[F.nullif(F.col(s), F.lit(0)).alias(s) for s in shown])
+    return df.where(is_implausible_int_date(col)).select(*[F.nullif(F.col(s), F.lit(0)).alias(s) for s in shown])
 
 
 def impossible_int_dates(df: DataFrame, cols: Sequence[str],
@@ -69,15 +72,20 @@ def impossible_int_dates(df: DataFrame, cols: Sequence[str],
     return long.where(impossible_int_date(F.col("value")))
 
 
+def is_date_order_violation(first: str, later: Sequence[str]) -> Column:
+    """Whether ``first`` is missing or after any of the ``later`` dates."""
+    cond = F.col(first).isNull()
+    for c in later:
+        cond = cond | F.coalesce(F.col(first) > F.col(c), F.lit(False))
+    return cond
+
+
 def date_order_violations(df: DataFrame, first: str, later: Sequence[str]) -> DataFrame:
     """Rows with ``first`` missing, or after any of the ``later`` dates.
 
     A comparison with a NULL later date is no violation.
     """
-    cond = F.col(first).isNull()
-    for c in later:
-        cond = cond | F.coalesce(F.col(first) > F.col(c), F.lit(False))
-    return df.where(cond)
+    return df.where(is_date_order_violation(first, later))
 
 
 def dates_out_of_range(df: DataFrame, col: str, lo: dt.date | str,

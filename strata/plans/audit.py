@@ -9,15 +9,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import trim_spaces
 from strata.operators import quality
 from strata.operators.dedup import rank_within_groups
-from strata.plans import gold, rules
+from strata.plans import gold, rules, silver
 from strata.plans.warehouse import Warehouse
 from strata.sources.schemas import DECLARED_WIDTHS
+from strata.sources.sinks import write_table
 
 SALES_RAW_DATES = ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]
 
@@ -69,12 +70,16 @@ def price_repair_audit(sales: DataFrame) -> DataFrame:
         "sls_price_old", "sls_price_new")
 
 
+def is_inconsistent_sale() -> Column:
+    """Whether amount, quantity and price disagree or one is missing or <= 0."""
+    s, q, p = F.col("sls_sales_new"), F.col("sls_quantity"), F.col("sls_price_new")
+    return (s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
+            | (s.cast("long") != q.cast("long") * p.cast("long")))
+
+
 def sales_consistency(sales: DataFrame) -> DataFrame:
     """Cleaned lines whose amount, quantity and price disagree or are missing or <= 0."""
-    s, q, p = F.col("sls_sales_new"), F.col("sls_quantity"), F.col("sls_price_new")
-    bad = (s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
-           | (s.cast("long") != q.cast("long") * p.cast("long")))
-    return (sales.where(bad)
+    return (sales.where(is_inconsistent_sale())
             .select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt",
                     "sls_ship_dt", "sls_due_dt", "sls_sales_new", "sls_quantity",
                     "sls_price_new")
@@ -119,24 +124,63 @@ def quality_checks(wh: Warehouse) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def quality_audit_summary(wh: Warehouse) -> DataFrame:
-    """One row per check with the number of offending rows (0 passes)."""
-    return quality.count_violations({n: check() for n, check in quality_checks(wh).items()})
+#: Checks of single order lines, which the audit answers in one pass.
+ORDER_LINE_CHECKS = ["invalid_order_dates", "date_order_violations", "price_repair_audit",
+                     "sales_consistency", "orphan_sales_products", "orphan_sales_customers"]
+
+
+def order_line_findings(wh: Warehouse) -> DataFrame:
+    """Cleaned order lines that fail a check, with the names of those in ``failed_checks``.
+
+    The order lines are read once for all of :data:`ORDER_LINE_CHECKS`.  Their integer
+    dates are kept as ``raw_order_dt``, ``raw_ship_dt`` and ``raw_due_dt``.
+    """
+    raw_dates = {f"raw_{c.removeprefix('sls_')}": F.col(c) for c in SALES_RAW_DATES}
+    lines = silver.silver_sales(wh.raw("crm_sales_details").withColumns(raw_dates), keep=list(raw_dates))
+    customers = (wh.customers.where(F.col("cst_id").isNotNull())
+                 .select(F.col("cst_id").alias("_customer"), F.lit(0).cast("long").alias("_unsalted")).distinct())
+    product_keys = wh.products.select(F.col("prd_key").alias("_product"))
+    keyless_products = product_keys.where(F.col("_product").isNull()).agg(F.count(F.lit(1))).scalar()
+    # Lines without a customer id match nothing; the salt spreads them over many tasks.
+    salted = lines.withColumn("_salt", gold.null_key_salt("sls_cust_id", ["sls_ord_num", "sls_prd_key"]))
+    joined = (salted
+              .join(customers, (F.col("sls_cust_id") == F.col("_customer"))
+                    & (F.col("_salt") == F.col("_unsalted")), "left")
+              .join(product_keys.where(F.col("_product").isNotNull()).distinct(),
+                    F.col("sls_prd_key") == F.col("_product"), "left"))
+    fails = {
+        "invalid_order_dates": quality.is_implausible_int_date("raw_order_dt"),
+        "date_order_violations": quality.is_date_order_violation("sls_order_dt", ["sls_ship_dt", "sls_due_dt"]),
+        "price_repair_audit": F.col("sls_price_old") <= 0,
+        "sales_consistency": is_inconsistent_sale(),
+        "orphan_sales_products": (F.col("sls_prd_key").isNotNull() & F.col("_product").isNull()
+                                  & (keyless_products == 0)),
+        "orphan_sales_customers": F.col("sls_cust_id").isNotNull() & F.col("_customer").isNull(),
+    }
+    failed = F.array_compact(F.array(*[F.when(fails[name], F.lit(name)) for name in ORDER_LINE_CHECKS]))
+    return joined.select(*lines.columns, failed.alias("failed_checks")).where(F.size("failed_checks") > 0)
 
 
 def run_quality_audit(wh: Warehouse, target_dir: str) -> DataFrame:
-    """Write every check's offending rows to ``target_dir/<check>`` and count them.
+    """Write every check's offending rows below ``target_dir`` and count them.
 
-    The written folders keep the rows for review; the returned summary (one row
+    Order lines that fail a check are in ``order_lines`` (see :func:`order_line_findings`),
+    the rows of every other check in a folder of its name.  The returned summary (one row
     per check, 0 included) counts what was written, so both always agree.
     ``target_dir`` must be new: nothing is overwritten.
     """
-    written = {}
-    for name, check in quality_checks(wh).items():
-        path = f"{target_dir.rstrip('/')}/{name}"
-        check().write.mode("errorifexists").parquet(path)
-        written[name] = wh.spark.read.parquet(path)
-    return quality.count_violations(written)
+    target = target_dir.rstrip("/")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return write_table(df, f"{target}/{name}", mode="errorifexists")
+
+    lines = stored(order_line_findings(wh), "order_lines")
+    per_check = lines.agg(*[F.count_if(F.array_contains("failed_checks", name)).alias(name)
+                            for name in ORDER_LINE_CHECKS])
+    others = {name: stored(check(), name) for name, check in quality_checks(wh).items()
+              if name not in ORDER_LINE_CHECKS}
+    return quality.count_violations(others).unionByName(
+        per_check.unpivot([], ORDER_LINE_CHECKS, "check_name", "violations"))
 
 
 def constraint_audit(wh: Warehouse) -> DataFrame:

@@ -47,14 +47,17 @@ def test_reports_from_published_tables_match(spark, small_dir):
 
 
 def test_quality_audit_keeps_rows_it_counts(spark, small_dir):
-    from strata.plans.audit import quality_checks, run_quality_audit
+    from strata.plans.audit import ORDER_LINE_CHECKS, quality_checks, run_quality_audit
     from strata.plans.warehouse import Warehouse
     wh = Warehouse(spark, small_dir)
     target = os.path.join(tempfile.mkdtemp(prefix="strata-audit-"), "audit")
     summary = {r.check_name: r.violations for r in run_quality_audit(wh, target).collect()}
     assert set(summary) == set(quality_checks(wh))
-    for name, count in summary.items():
-        assert spark.read.parquet(os.path.join(target, name)).count() == count
+    lines = spark.read.parquet(os.path.join(target, "order_lines"))
+    for name, check in quality_checks(wh).items():
+        kept = (lines.where(F.array_contains("failed_checks", name)) if name in ORDER_LINE_CHECKS
+                else spark.read.parquet(os.path.join(target, name)))
+        assert kept.count() == summary[name] == check().count(), name
     assert summary["invalid_order_dates"] > 0
 
 
