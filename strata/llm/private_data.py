@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from strata.llm.tables import read_table
 from strata.session import checkpoint_dir
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\p{L}\d-]++(?:\.[\p{L}\d-]++)+"
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\p{L}\d][\p{L}\d-]*+(?:\.[\p{L}\d][\p{L}\d-]*+)+"
 IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-PHONE = (r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"
+PHONE = (r"(?<![\w+])(?=\+(?:[ .()-]{0,2}\d){7})\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"
          r"|(?<![\w(])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)")
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?<![\d.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
@@ -45,8 +45,8 @@ SYLLABLES = {
 }
 FEMALE_ENDINGS = {"Cyrillic": "на", "Greek": "να", "Latin": "na"}
 MALE_ENDINGS = {"Cyrillic": "р", "Greek": "ρος", "Latin": "r"}
-#: Redraws after which a kind of entity is taken to have no free surrogates left.
-MOST_ATTEMPTS = 40
+#: Draws in the shape of the entity; each later one is a character longer than the one before.
+SHAPED_DRAWS = 8
 
 
 def find_private(text: Column) -> Column:
@@ -84,7 +84,11 @@ def _same_entity(kind: Column, text: Column) -> Column:
 
 
 def _draw(key: str, kind: Column, entity: Column, attempt: Column) -> Column:
-    """Surrogate of an entity, in the common form of all spellings."""
+    """Surrogate of an entity, in the common form of all spellings.
+
+    Where its shape leaves no free surrogate, later attempts give longer ones.
+    """
+    extra = F.greatest(attempt - (SHAPED_DRAWS - 1), F.lit(0))
     seed = F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, attempt.cast("string")), 256)
 
     def pick(choices: str, at: Column) -> Column:
@@ -109,13 +113,14 @@ def _draw(key: str, kind: Column, entity: Column, attempt: Column) -> Column:
                         .when(kind == "male", MALE_ENDINGS[script]).otherwise(""))
 
     top_level = F.regexp_extract(entity, r"\.[^.]+$", 0)
-    octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)),
+    octets = F.array_join(F.transform(F.sequence(F.lit(1), extra + 4),
                                       lambda at: (F.pmod(F.xxhash64(seed, at), F.lit(254)) + 1).cast("string")), ".")
-    return (F.when(kind == "email", F.concat(same_shape(F.substring(entity, F.lit(1), F.length(entity) - F.length(top_level))),
-                                             top_level))
+    return (F.when(kind == "email", F.concat(same_shape(F.concat(F.repeat(F.lit("a"), extra), F.substring(
+                entity, F.lit(1), F.length(entity) - F.length(top_level)))), top_level))
             .when(kind == "address", octets)
-            .when(kind == "number", same_shape(entity))
-            .when(kind == "account", F.concat(F.substring(entity, 1, 2), same_shape(F.substring(entity, F.lit(3), F.length(entity)))))
+            .when(kind == "number", same_shape(F.concat(entity, F.repeat(F.lit("0"), extra))))
+            .when(kind == "account", F.concat(F.substring(entity, 1, 2), same_shape(F.concat(
+                F.substring(entity, F.lit(3), F.length(entity)), F.repeat(F.lit("0"), extra)))))
             .when(entity.rlike(r"\p{IsCyrillic}"), name("Cyrillic"))
             .when(entity.rlike(r"\p{IsGreek}"), name("Greek")).otherwise(name("Latin")))
 
@@ -124,12 +129,13 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Give every row of ``entities(kind, entity)`` its own ``surrogate``.
 
     Surrogates of a kind differ from each other and from all its entities.  Rounds go on
-    until no surrogate collides; later rounds only redraw those that do.
+    until no surrogate collides; later rounds only redraw those that do.  They end, because
+    surrogates that keep colliding grow.
     """
     checkpoint_dir(entities.sparkSession)
     state = entities.distinct().withColumn("attempt", F.lit(0)).checkpoint()
     known = state.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
-    for _ in range(MOST_ATTEMPTS):
+    while True:
         drawn = state.withColumn("surrogate", _draw(key, F.col("kind"), F.col("entity"), F.col("attempt")))
         owners = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "entity"))["entity"].alias("owner"))
         checked = (drawn.join(owners, ["kind", "surrogate"]).join(known, ["kind", "surrogate"], "left")
@@ -138,15 +144,18 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         if checked.where("collides").isEmpty():
             return checked.select("kind", "entity", "surrogate")
         state = checked.select("kind", "entity", (F.col("attempt") + F.col("collides").cast("int")).alias("attempt"))
-    raise RuntimeError("some kind of entity has more members than possible surrogates")
 
 
 def _spelled(kind: Column, text: Column, surrogate: Column) -> Column:
-    """Write a surrogate the way the entity was written: layout of digits, capitals."""
+    """Write a surrogate the way the entity was written: layout of digits, capitals.
+
+    Digits beyond those of the entity follow at the end.
+    """
     digits = F.array_join(F.transform(F.split(text, ""), lambda c, at: F.when(
         c.rlike("[A-Z0-9]"), F.substring(surrogate, F.length(F.regexp_replace(F.substring(text, F.lit(1), at + 1), r"[^A-Z0-9]", "")),
                                          F.lit(1))).otherwise(c)), "")
-    return (F.when(kind.isin("number", "account"), digits)
+    rest = F.substring(surrogate, F.length(F.regexp_replace(text, "[^A-Z0-9]", "")) + 1, F.length(surrogate))
+    return (F.when(kind.isin("number", "account"), F.concat(digits, rest))
             .when(kind == "address", surrogate)
             .when((text == F.upper(text)) & (F.length(text) > 1), F.upper(surrogate))
             .when(kind == "email", surrogate).otherwise(F.initcap(surrogate)))

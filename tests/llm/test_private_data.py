@@ -58,6 +58,22 @@ def test_colliding_surrogates_are_drawn_again(spark):
     assert len(new) == len(found) == len(rows) and not new & {e for _, e in rows}
 
 
+def test_full_and_fixed_shapes_get_longer_surrogates(spark):
+    # Made-up entities: every two-digit number, and an address without letters or digits to vary.
+    rows = [("number", f"{k:02}") for k in range(100)] + [("email", "%@-.png")]
+    found = assign_surrogates(spark.createDataFrame(rows, "kind string, entity string"), KEY).collect()
+    new = {(r.kind, r.surrogate) for r in found}
+    assert len(new) == len(found) == len(rows) and not new & set(rows)
+
+
+def test_surrogates_longer_than_the_entity_are_written_whole(spark):
+    # Invented addresses: all that one letter and one digit allow.
+    texts = [f"{a}@{k}.io" for a in "abcdefghijklmnopqrstuvwxyz" for k in range(10)]
+    new = _replaced(spark, texts)
+    assert len(set(new)) == len(texts) and not set(new) & set(texts)
+    assert _replaced(spark, ["see %@-.png", "+1 2345 items"]) == ["see %@-.png", "+1 2345 items"]
+
+
 def test_plan_has_no_python_and_accepts_no_rows(spark):
     docs = spark.createDataFrame([], "text string, other int")
     out = replace_private(docs, KEY)
