@@ -1,7 +1,8 @@
 """Replacement of personal data by keyed surrogates, with Spark's own functions only.
 
 Detected are e-mail addresses, phone, card, social security and bank account numbers,
-IPv4 addresses, and names that follow a title.  Every distinct entity of the corpus gets
+IPv4 addresses, and names that follow a title; such a name is then also found where the
+same text repeats it without one.  Every distinct entity of the corpus gets
 one surrogate of the same kind: digits for digits in the same layout, names of the same
 gender and script.  Surrogates depend on a secret key.  A surrogate that another entity
 already has, or that is itself an entity of the corpus, is drawn again, so different
@@ -29,7 +30,7 @@ ACCOUNT = r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(
 #: Titles that announce a name, by gender.
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Mademoiselle|Señora|Sra|Señorita|Госпожа|г-жа"
 MALE_TITLES = "Mr|Herrn|Herr|Monsieur|Señor|Sr|Господин|г-н"
-NAME_WORD = r"\p{Lu}\p{L}*(?:['’-]\p{L}+)*"
+NAME_WORD = r"\p{Lu}\p{L}*(?:(?!['’]s(?!\p{L}))['’-]\p{L}+)*"
 NAME = rf"(?<![\p{{L}}\d])(?:{FEMALE_TITLES}|{MALE_TITLES})\.? {NAME_WORD}(?: {NAME_WORD})?"
 
 #: Entities start where no letter or digit comes before.  Looking for that place and for a
@@ -161,6 +162,27 @@ def _spelled(kind: Column, text: Column, surrogate: Column) -> Column:
             .when(kind == "email", surrogate).otherwise(F.initcap(surrogate)))
 
 
+def _untitled(names: Column) -> Column:
+    """Pattern of the names in ``names(entity, surrogate)`` as capitalised words; null if there are none.
+
+    Single letters are left out, because most of them are no names where they stand alone.
+    """
+    words = F.filter(names["entity"], lambda name: F.length(name) > 1)
+    # In falling order, a double name comes before its first half.
+    either = F.array_join(F.sort_array(words, asc=False), "|")
+    return F.when(F.size(words) > 0, F.concat(F.lit(r"(?<![\p{L}\d])(?=\p{Lu})(?iu:"), either, F.lit(r")(?![\p{L}\d])")))
+
+
+def _rename(text: Column, mentions: Column, names: Column) -> Column:
+    """Replace the ``mentions`` of names in a text by the surrogates of ``names``."""
+    def surrogate(mention: Column) -> Column:
+        new = F.get(names["surrogate"], (F.array_position(names["entity"], F.lower(mention)) - 1).cast("int"))
+        return F.coalesce(_spelled(F.lit("surname"), mention, new), mention)
+
+    return F.array_join(F.zip_with(F.split(text, _untitled(names), -1), F.transform(mentions, surrogate),
+                                   lambda kept, new: F.concat(kept, F.coalesce(new, F.lit("")))), "")
+
+
 def replace_private(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Replace the personal data in ``text_col`` by surrogates that depend on ``key``.
 
@@ -180,14 +202,22 @@ def replace_private(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
     written = (parts.join(surrogates, ["kind", "entity"], "left")
                .withColumn("new", F.when(F.col("kind") == "as_is", F.col("text"))
                            .otherwise(_spelled(F.col("kind"), F.col("text"), F.col("surrogate"))))
-               .groupBy("value").agg(F.array_join(F.array_sort(F.collect_list(F.struct("at", "new")))["new"], "").alias("new")))
+               .groupBy("value").agg(
+                   F.array_join(F.array_sort(F.collect_list(F.struct("at", "new")))["new"], "").alias("new"),
+                   F.collect_list(F.when(F.col("kind").isin("female", "male", "surname"), F.struct("entity", "surrogate"))).alias("names")))
     replacements = (lists.select("__found", F.posexplode("__found").alias("at", "value")).join(written, "value")
-                    .groupBy("__found").agg(F.array_sort(F.collect_list(F.struct("at", "new")))["new"].alias("__new")))
-    pieces = F.split(F.col(text_col), PATTERN, -1)
-    text = F.array_join(F.zip_with(pieces, F.col("__new"), lambda kept, new: F.concat(kept, F.coalesce(new, F.lit("")))), "")
+                    .groupBy("__found").agg(F.array_sort(F.collect_list(F.struct("at", "new", "names"))).alias("__new"))
+                    .select("__found", F.col("__new.new").alias("__new"), F.array_distinct(F.flatten("__new.names")).alias("__names")))
+    names = F.col("__names")
+    pieces = F.transform(F.split(F.col(text_col), PATTERN, -1), lambda piece: F.struct(piece.alias("text"), F.coalesce(
+        F.regexp_extract_all(piece, _untitled(names), F.lit(0)), F.array().cast("array<string>")).alias("mentions")))
+    text = F.array_join(F.zip_with("__pieces", "__new", lambda piece, new: F.concat(
+        F.when(F.size(piece["mentions"]) > 0, _rename(piece["text"], piece["mentions"], names)).otherwise(piece["text"]),
+        F.coalesce(new, F.lit("")))), "")
+    mentions = F.aggregate("__pieces", F.lit(0), lambda total, piece: total + F.size(piece["mentions"]))
     columns = [F.col(f"`{c}`") for c in docs.columns if c != "__found"]
-    changed = (private.join(replacements, "__found")
-               .withColumn(text_col, text).select(*columns, F.size("__found").cast("long").alias("n_private")))
+    changed = (private.join(replacements, "__found").withColumn("__pieces", pieces)
+               .withColumn(text_col, text).select(*columns, (F.size("__found") + mentions).cast("long").alias("n_private")))
     clean = docs.where(F.size("__found") == 0).select(*columns, F.lit(0).cast("long").alias("n_private"))
     return clean.union(changed)
 

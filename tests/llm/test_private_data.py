@@ -50,6 +50,15 @@ def test_names_keep_gender_script_and_identity(spark):
     assert not re.search("Smith|Brown|Müller|Иванов|Петрова", " ".join(new[3:5]))
 
 
+def test_names_are_also_replaced_without_a_title(spark):
+    # Invented people.
+    new = _replaced(spark, ["Anna Smith came. Mrs. Anna Smith's dog barked; Smith said: SMITH, Anna! A blacksmith and a smith.",
+                            "Smith is nobody here, call +1 (017) 555-7713."])
+    found = re.fullmatch(r"(\w+) (\w+) came\. Mrs\. (\w+) (\w+)'s dog barked; (\w+) said: (\w+), (\w+)! A blacksmith and a smith\.", new[0])
+    assert found and found[1] == found[3] == found[7] != "Anna" and found[2] == found[4] == found[5] != "Smith"
+    assert found[6] == found[2].upper() and new[1].startswith("Smith is nobody")
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # Nearly a tenth of all three-digit numbers, so first draws collide.
     rows = [("number", f"{k:03}") for k in range(0, 1000, 11)]
