@@ -19,14 +19,21 @@ from strata.llm.similar_texts import join_similar_texts
 from strata.llm.tables import corpus_session, read_table
 from strata.session import scratch_path
 
-#: A text whose likeliest language is less probable than this has none.
+#: A text whose windows' likeliest languages are less probable than this on average has none.
 LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop texts without letters and texts in no identifiable language."""
+    """Drop texts without letters and texts in no identifiable language.
+
+    Texts in several languages stay.  If no document is labelled with its language, nothing
+    can be identified, and all texts with letters stay.
+    """
     corpus_session(spark)
-    found = identify_languages(docs, train_on(docs))
+    model = train_on(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model, by_window=True)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).select(*docs.columns)
 

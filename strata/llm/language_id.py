@@ -116,8 +116,12 @@ def _gradients(weights: list[np.ndarray], windows: np.ndarray, target: np.ndarra
     return [d_embedding, *d_filters, features.T @ error, error.sum(axis=0)]
 
 
-def predict(model: LanguageModel, tables: list[np.ndarray], texts: list[bytes]) -> np.ndarray:
-    """Language probabilities of lower-case UTF-8 texts, from all their bytes."""
+def predict(model: LanguageModel, tables: list[np.ndarray], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Language probabilities of lower-case UTF-8 texts, from all their bytes.
+
+    The second result is how certain the single windows are: the mean of their highest
+    probabilities, which stays high where a text changes between languages.
+    """
     counts = np.array([max(1, -(-len(t) // WINDOW)) for t in texts])
     first = np.concatenate([[0], np.cumsum(counts)])
     tail = max(WIDTHS)
@@ -138,7 +142,9 @@ def predict(model: LanguageModel, tables: list[np.ndarray], texts: list[bytes])
     sizes = np.full(first[-1], WINDOW, dtype=np.float64)
     sizes[first[1:] - 1] = [max(1, len(t) - (c - 1) * WINDOW) for t, c in zip(texts, counts, strict=True)]
     total = np.add.reduceat(chances * sizes[:, None], first[:-1])
-    return total / np.add.reduceat(sizes, first[:-1])[:, None]
+    certain = np.add.reduceat(chances.max(axis=1) * sizes, first[:-1])
+    size = np.add.reduceat(sizes, first[:-1])
+    return total / size[:, None], certain / size
 
 
 def train_on(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
@@ -164,12 +170,15 @@ def train_on(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
-                       keep: list[str] | None = None) -> DataFrame:
+                       keep: list[str] | None = None, by_window: bool = False) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (its probability) to every row of ``docs``.
 
     All bytes of a text count.  A text that is null or has no letter gets ``und`` and
     score 0, as does every text when the model knows no language.  Columns of these
     names are replaced; the others are kept, or only those named in ``keep``.
+
+    With ``by_window``, the score is the mean of the windows' highest probabilities, each for
+    its own language.  A text in several languages then scores as high as one in a single one.
     """
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("lang_pred", "score")]
     has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
@@ -184,9 +193,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
                 known = [k for k, t in enumerate(texts) if t is not None and model.languages]
                 names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
                 if known:
-                    chances = predict(model, tables, [texts[k] for k in known])
-                    for k, best, row in zip(known, chances.argmax(axis=1), chances, strict=True):
-                        names[k], scores[k] = model.languages[best], min(1.0, float(row[best]))
+                    chances, certain = predict(model, tables, [texts[k] for k in known])
+                    for k, best, score in zip(known, chances.argmax(axis=1), certain if by_window else chances.max(axis=1), strict=True):
+                        names[k], scores[k] = model.languages[best], min(1.0, float(score))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                     names=[*kept, "lang_pred", "score"])

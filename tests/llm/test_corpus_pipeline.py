@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -30,3 +31,14 @@ def test_stages_on_documents(spark, small_dir):
     packed = packing[1](spark, docs, small_dir)
     assert {r.doc_id for r in packed.collect()} == ids[2]
     assert packing[1](spark, docs.limit(0), small_dir).count() == 0
+
+
+def test_texts_in_several_languages_and_unlabelled_texts_stay(spark, small_dir):
+    known = spark.read.parquet(f"{small_dir}/documents.parquet")
+    parts = [r.part for r in known.where("length(text) > 512 and lang is not null").groupBy("lang")
+             .agg(F.expr("min(substring(text, 1, 512))").alias("part")).collect()]
+    assert len(parts) > 2
+    docs = known.union(spark.createDataFrame([(9001, "".join(parts), None, "s", 1), (9002, "?", None, "s", 1)], known.schema))
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, small_dir).where("doc_id > 9000").collect()} == {9001}
+    unlabelled = docs.where("doc_id > 9000").withColumn("lang", F.lit(None).cast("string"))
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, small_dir).collect()] == [9001]
