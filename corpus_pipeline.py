@@ -17,7 +17,7 @@ from strata.llm.packing import pack_documents
 from strata.llm.private_data import replace_private, surrogate_key
 from strata.llm.similar_texts import join_similar_texts
 from strata.llm.tables import corpus_session, read_table
-from strata.session import scratch_path
+from strata.session import checkpoint_dir, scratch_path
 
 #: A text whose windows' likeliest languages are less probable than this on average has none.
 LEAST_LANGUAGE_SCORE = 0.4
@@ -39,10 +39,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep one row of each group of near copies, the one with the smallest document id.
+
+    Ids may repeat or be missing, so rows are told apart by a number of their own.
+    """
     corpus_session(spark)
-    surplus = join_similar_texts(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    checkpoint_dir(spark)
+    rows = docs.withColumn("__row", F.monotonically_increasing_id()).checkpoint()
+    groups = join_similar_texts(rows, "__row").select("__row", "component_id").join(rows.select("__row", "doc_id"), "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row"))
+    kept = groups.groupBy("component_id").agg(first["__row"].alias("__row")).select("__row")
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

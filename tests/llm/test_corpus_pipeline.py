@@ -42,3 +42,11 @@ def test_texts_in_several_languages_and_unlabelled_texts_stay(spark, small_dir):
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, small_dir).where("doc_id > 9000").collect()} == {9001}
     unlabelled = docs.where("doc_id > 9000").withColumn("lang", F.lit(None).cast("string"))
     assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, small_dir).collect()] == [9001]
+
+
+def test_one_row_of_each_group_of_copies_stays(spark, small_dir):
+    copied, other = "one two three four five six seven eight", "a text of its own that nothing else here repeats"
+    rows = [(7, copied), (7, copied), (3, copied), (None, copied), (None, copied), (7, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, small_dir).collect()
+    assert sorted(tuple(r) for r in kept) == [(3, copied), (7, other)]
