@@ -2,8 +2,9 @@
 
 Three shapes are always reported: values assigned to a telling name, access key ids, and
 long runs of hex digits.  Beyond these, source code and configuration are read as a list
-of assignments.  Names stand for the literals they were last given, so a secret is found
-although it reaches its telling name through other names or is joined from parts.
+of assignments.  Names stand for the literals they were last given, quoted or not, so a
+secret is found although it reaches its telling name through other names, through
+references like ``$NAME`` and ``${NAME}``, or is joined from parts.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +41,57 @@ SUSPICIOUS = 4
 
 _NAME = r"[A-Za-z_$][\w$]*(?:(?:\.|->|::|-)[A-Za-z_$][\w$]*)*"
 _QUOTED = r'"(?:[^"\\\n]|\\.)*"|' + r"'(?:[^'\\\n]|\\.)*'|`[^`]*`"
-_OPERAND = rf"(?:{_QUOTED}|[^\s\"'`,;+#(){{}}\[\]<>]+)"
+_OPERAND = rf"(?:{_QUOTED}|(?:[^\s\"'`,;+#(){{}}\[\]<>]++|(?<=\$)\{{\w+\}})+)"
 _ASSIGNMENT = re.compile(
     rf"""["'\[]*(?P<name>{_NAME})["'\]]*[ \t]*(?::=|=>|[:=](?![:=]))[ \t]*(?P<value>{_OPERAND}(?:[ \t]*\+[ \t]*{_OPERAND})*)"""
     rf"""|<(?P<tag>{_NAME})>(?P<inner>[^<>\s]+)</""", re.ASCII)
 _PART = re.compile(_OPERAND)
 _PLAIN_NAME = re.compile(_NAME, re.ASCII)
+_REFERENCE = re.compile(r"\$(?:\{(\w+)\}|([A-Za-z_]\w*))", re.ASCII)
+#: No text is longer; values that would be, by doubling themselves again and again, stop growing.
+_LONGEST = 1 << 40
+
+
+@dataclass(eq=False)
+class Value:
+    """What a name was given: literals, earlier values, and how all of it looks when joined."""
+
+    spans: list[tuple[int, int]] = field(default_factory=list)
+    earlier: list[Value] = field(default_factory=list)
+    counts: Counter = field(default_factory=Counter)
+    length: int = 0
+    first: str = ""
+    quoted: bool = True
+    #: Whether white space or an open reference shows that this is no secret.
+    open: bool = False
+    reported: bool = False
+
+    def add_literal(self, text: str, begin: int, end: int, quoted: bool) -> None:
+        literal = text[begin:end]
+        self.spans.append((begin, end))
+        self._join(Counter(literal), end - begin, literal[:1], quoted, bool(re.search(r"\s|\$\{", literal)))
+
+    def add_value(self, value: Value) -> None:
+        self.earlier.append(value)
+        self._join(value.counts, value.length, value.first, value.quoted, value.open)
+
+    def _join(self, counts: Counter, length: int, first: str, quoted: bool, is_open: bool) -> None:
+        if self.length + length < _LONGEST:
+            self.counts.update(counts)
+            self.length += length
+        self.first = self.first or first
+        self.quoted &= quoted
+        self.open |= is_open
+
+    def report(self) -> Iterator[tuple[int, int]]:
+        """Spans of all literals, without those of values reported before."""
+        waiting = [self]
+        while waiting:
+            value = waiting.pop()
+            if not value.reported:
+                value.reported = True
+                yield from value.spans
+                waiting += value.earlier
 
 
 def name_score(name: str) -> int:
@@ -53,40 +100,59 @@ def name_score(name: str) -> int:
     return max((score for word, score in NAME_SCORES.items() if word in snake), default=0)
 
 
-def literal_score(text: str, quoted: bool) -> int:
-    """How much a literal looks like a secret: mixed characters of some length."""
-    if len(text) < 6 or re.search(r"\s|^(?:true|false|none|null)$|\$\{|^<|^%", text, re.IGNORECASE):
+def value_score(value: Value) -> int:
+    """How much a value looks like a secret: mixed characters of some length."""
+    if value.length < 6 or value.open or value.first in "<%":
         return -9
-    kinds = sum(bool(re.search(kind, text)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    counts = Counter(text).values()
-    entropy = -sum(n / len(text) * math.log2(n / len(text)) for n in counts)
-    return int(quoted) + (kinds > 1) + (entropy >= 3) - 2 * (not quoted and kinds < 2)
+    characters = "".join(value.counts)
+    kinds = sum(bool(re.search(kind, characters)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
+    entropy = -sum(n / value.length * math.log2(n / value.length) for n in value.counts.values())
+    return int(value.quoted) + (kinds > 1) + (entropy >= 3) - 2 * (not value.quoted and kinds < 2)
+
+
+def _add_part(value: Value, text: str, begin: int, end: int, constants: dict[str, Value]) -> None:
+    """Add one operand of an assignment, with the references in it resolved."""
+    mark = text[begin] if text[begin] in "\"'`" else ""
+    if mark:
+        begin, end = begin + 1, end - 1
+    else:
+        part = text[begin:end]
+        if part in constants:
+            value.add_value(constants[part])
+            return
+        if part == "+" or (_PLAIN_NAME.fullmatch(part) and "." in part):
+            return
+    if mark != "'":
+        for match in _REFERENCE.finditer(text, begin, end):
+            name = match[1] or match[2]
+            known = constants.get(name) or constants.get("$" + name)
+            if known:
+                if begin < match.start():
+                    value.add_literal(text, begin, match.start(), bool(mark))
+                value.add_value(known)
+                begin = match.end()
+            elif not mark and match.span() == (begin, end):
+                # The value comes from elsewhere.
+                return
+    if begin < end:
+        value.add_literal(text, begin, end, bool(mark))
 
 
 def assigned_literals(text: str) -> set[tuple[int, int]]:
     """Spans of the literals that reach a telling name and look secret."""
-    constants: dict[str, list[tuple[int, int, bool]]] = {}
-    found = set()
+    constants: dict[str, Value] = {}
+    found: set[tuple[int, int]] = set()
     for match in _ASSIGNMENT.finditer(text):
+        name, value = match["tag"] or match["name"], Value()
         if match["tag"]:
-            name, value = match["tag"], [(*match.span("inner"), True)]
+            value.add_literal(text, *match.span("inner"), True)
         else:
-            name, value = match["name"], []
             for part in _PART.finditer(text, *match.span("value")):
-                begin, end = part.span()
-                if text[begin] in "\"'`":
-                    value.append((begin + 1, end - 1, True))
-                elif part[0] in constants:
-                    value += constants[part[0]]
-                elif not (_PLAIN_NAME.fullmatch(part[0]) and "." in part[0]) and part[0] != "+":
-                    value.append((begin, end, False))
-        # Only literals are remembered as constants, so chains of names stay short.
-        constants[name] = [literal for literal in value if literal[2]][:64]
+                _add_part(value, text, *part.span(), constants)
+        constants[name] = value
         telling = name_score(name)
-        if telling:
-            joined = "".join(text[a:b] for a, b, _ in value)
-            if telling + literal_score(joined, all(quoted for *_, quoted in value)) >= SUSPICIOUS:
-                found.update((a, b) for a, b, _ in value)
+        if telling and telling + value_score(value) >= SUSPICIOUS:
+            found.update(value.report())
     return found
 
 

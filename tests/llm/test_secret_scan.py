@@ -31,6 +31,21 @@ def test_literals_are_followed_to_their_names():
     assert not {"db.local", "see the manual", "A token of thanks", "value"} & set(literals)
 
 
+def test_unquoted_values_and_references_are_followed():
+    # Invented settings; none of these credentials is real.
+    assert _texts('DB_KEY="q9Zr77Lk20x"\nPASSWORD=$DB_KEY\n', "literal") == ["q9Zr77Lk20x"]
+    assert _texts("base=q9Zr77Lk20x\ndb_password: ${base}\n", "literal") == ["q9Zr77Lk20x"]
+    assert _texts('a: Lk20\nPASSWORD="${a}-x9$a"', "literal") == ["Lk20", "-x9"]
+    assert _texts("PASSWORD=$DB_KEY2\nSECRET=${DB_KEY2}", "literal") == []
+
+
+def test_all_parts_of_a_long_joined_key_are_found():
+    # Invented key in a hundred parts; doubling it over and over takes no longer.
+    parts = [f"k{n:02}Z" for n in range(100)]
+    code = "".join(f'v{n} = "{part}"\n' for n, part in enumerate(parts)) + "key = " + " + ".join(f"v{n}" for n in range(100))
+    assert _texts(code + "\nkey = key + key" * 500 + "\npassword = key", "literal") == parts
+
+
 def test_fixed_shapes_at_their_edges():
     text = "é TOKEN' : \"abc12 token=abc123 api_key=  x Api_Key=zzzzzz AKIA" + "A" * 15 + " AKIA" + "B" * 16 + " " + "0a" * 12 + "g" + "f" * 23
     assert _texts(text, "assign") == ["token=abc123", "Api_Key=zzzzzz"]
