@@ -39,3 +39,9 @@ def test_odd_rows(spark):
                                   "page_id long, html string, text string")
     assert [r.page_id for r in extract_main_text(pages).collect()] == [None, 1, 2, 2]
     assert extract_main_text(pages.limit(0)).count() == 0 and main_text("", train_block_model()) == ""
+
+
+def test_empty_icons_and_custom_elements_hide_nothing():
+    page = ("<p>One <svg class='a>b' /> two</p><select-menu>three</select-menu><template-part>four</template-part>"
+            "<svg><text>hidden</text></svg><p>five<svg/></p><p>six</p><script src='x'/>hidden</script>")
+    assert [b.text for b in leaf_blocks(page)] == ["One two", "three", "four", "five", "six"]
