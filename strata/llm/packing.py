@@ -214,7 +214,9 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS, islands: int = I
     full = pieces.where(F.col("length") >= size)
     shards = max(1, round(short.count() / SHARD_PIECES))
     columns = pieces.columns
-    dealt = (short.groupBy(F.pmod(F.xxhash64(*columns), F.lit(shards)).alias("shard"))
+    # Dealt by row number, so that equal rows spread over the shards like any others.
+    dealt = (short.withColumn("__row", F.monotonically_increasing_id())
+             .groupBy(F.pmod(F.xxhash64("__row"), F.lit(shards)).alias("shard"))
              .agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("rows"))).checkpoint()
     state = dealt.select("shard", F.col("rows.length").alias("lengths"),
                          F.lit(None).cast("array<array<int>>").alias("elites"))

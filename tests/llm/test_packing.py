@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+from strata.llm import packing
 from strata.llm.packing import best_fit, crossover, encode, evolve, pack_documents
 
 
@@ -57,6 +58,13 @@ def test_no_documents(spark, folder):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_equal_pieces_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_PIECES", 50)
+    pieces = spark.createDataFrame([(None, 700)] * 400, "id long, length long").checkpoint()
+    shards = [r.sequence_id >> 32 for r in packing.pack_pieces(pieces).collect()]
+    assert len(shards) == 400 and max(shards.count(s) for s in set(shards)) < 120
+
+
 def test_crossover_keeps_every_piece_once():
     chance = random.Random(3)
     lengths = [chance.randrange(1, 900) for _ in range(400)]
