@@ -1,9 +1,10 @@
-"""Finding licence notices with a trained paragraph classifier.
+"""Finding licence notices with a trained classifier of short spans.
 
-A logistic regression over sparse word n-grams names the licence family of a paragraph.
+Around every telling word, the words that read like a known notice are cut out.  A logistic
+regression over sparse word n-grams names the licence family of such a span.
 Its probabilities are calibrated on altered paragraphs that it was not fitted to, and a
 class of its own stands for wording that grants no known licence.  A prediction counts
-only if the paragraph also shares enough n-grams with a known text of that family.
+only if the span also shares enough n-grams with a known text of that family.
 """
 
 from __future__ import annotations
@@ -27,12 +28,16 @@ UNKNOWN = "unknown"
 #: A paragraph without any of these says nothing about a licence.
 CUES = ("licen", "permission", "redistribut", "warrant", "copyright", "public domain", "all rights reserved")
 LEAST_PROBABILITY = 0.5
-#: Share of a paragraph's n-grams that must occur in one known text of the family.
+#: The same for a span cut to fit a known text; most licences share phrases like "licensed under the".
+LEAST_SPAN_PROBABILITY = 0.8
+#: Share of a notice's n-grams that must occur in one known text of the family.
 LEAST_OVERLAP = 0.5
 #: The same for wording that may grant a licence nobody here knows.
 LEAST_UNKNOWN_OVERLAP = 0.2
-#: Words of a paragraph that are looked at together; longer ones are read in such steps.
-WINDOW_WORDS = 60
+#: Foreign words in a row that a notice may contain.
+MOST_FOREIGN = 2
+#: Words looked at on either side of a cue that belongs to no known notice.
+CUE_WORDS = 8
 ALTERED_COPIES = 40
 
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
@@ -126,40 +131,63 @@ def train_license_model(seed: int = 11, steps: int = 150) -> LicenseModel:
 
 
 def scan_licenses(text: str, model: LicenseModel) -> list[dict]:
-    """Licence notices of a text, in order, with positions in code points."""
+    """Licence notices of a text, in order and without overlaps, with positions in code points."""
     if not any(cue in text.lower() for cue in CUES):
         return []
-    found: list[dict] = []
-    for paragraph in _PARAGRAPH.finditer(text):
-        if not any(cue in paragraph[0].lower() for cue in CUES):
-            continue
-        own = _scan_part(text, *paragraph.span(), model)
-        # A notice wrapped over lines is read whole; one that stands on a line of a larger
-        # paragraph is drowned by the rest and is read by itself.
-        if not own or own[0]["license"] == UNKNOWN:
-            lines = re.compile(r"[^\n]+").finditer(text, *paragraph.span())
-            own = [f for line in lines if any(cue in line[0].lower() for cue in CUES)
-                   for f in _scan_part(text, *line.span(), model)]
-        found += own
-    return found
-
-
-def _scan_part(text: str, begin: int, end: int, model: LicenseModel) -> list[dict]:
-    words = [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(text, begin, end)]
-    best = None
-    for low in range(0, max(1, len(words)), WINDOW_WORDS // 2):
-        part = words[low:low + WINDOW_WORDS]
-        if not part or (low and len(part) <= WINDOW_WORDS // 2):
-            break
-        joined = " ".join(w for w, _, _ in part)
-        if any(cue in joined for cue in CUES):
-            family, chance, overlap = model.classify([w for w, _, _ in part])
-            if family == UNKNOWN and overlap < LEAST_UNKNOWN_OVERLAP:
-                continue
-            rank = (family != UNKNOWN, chance)
-            if best is None or rank > best[0]:
-                best = rank, {"license": family, "start": begin, "end": end, "probability": chance, "overlap": overlap}
-    return [best[1]] if best else []
+    return [notice for paragraph in _PARAGRAPH.finditer(text) if any(cue in paragraph[0].lower() for cue in CUES)
+            for notice in _scan_paragraph(text, *paragraph.span(), model)]
+
+
+def _matching_span(words: list[str], at: int, known: set[str]) -> tuple[int, int]:
+    """The words around one that read like a known text, bridging up to MOST_FOREIGN others."""
+    def reach(step: int) -> int:
+        last = here = at
+        while 0 <= here + step < len(words) and abs(here - last) <= MOST_FOREIGN:
+            pair = words[here] + " " + words[here + step] if step > 0 else words[here + step] + " " + words[here]
+            here += step
+            if pair in known:
+                last = here
+        return last
+
+    return reach(-1), reach(1) + 1
+
+
+def _scan_paragraph(text: str, begin: int, end: int, model: LicenseModel) -> list[dict]:
+    places = [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(text, begin, end)]
+    words = [word for word, _, _ in places]
+    cues = [i for i, word in enumerate(words) if any(cue in word or (" " in cue and cue.startswith(word + " ") and
+            " ".join(words[i:i + 3]).startswith(cue)) for cue in CUES)]
+    spans = {_matching_span(words, i, known) for i in cues for texts in model.texts.values() for known in texts}
+    notices = []
+    for low, high in spans:
+        if high - low > 1:
+            family, chance, overlap = model.classify(words[low:high])
+            if family != UNKNOWN and chance >= LEAST_SPAN_PROBABILITY:
+                # The square prefers two whole notices to one span over both.
+                notices.append(((high - low) * overlap ** 2 * chance, low, high, family, chance, overlap))
+    owner = [-1] * len(words)
+    chosen = []
+
+    def choose(low: int, high: int, family: str, chance: float, overlap: float) -> None:
+        owner[low:high] = [len(chosen)] * (high - low)
+        chosen.append((low, {"license": family, "start": places[low][1], "end": places[high - 1][2],
+                             "probability": chance, "overlap": overlap}))
+
+    for _, low, high, *notice in sorted(notices, key=lambda n: (-n[0], n[1], n[2])):
+        if max(owner[low:high]) < 0:
+            choose(low, high, *notice)
+    # Wording around the other cues may grant a licence nobody here knows.
+    for i in cues:
+        if owner[i] < 0:
+            low, high = i, i + 1
+            while low > max(0, i - CUE_WORDS) and owner[low - 1] < 0:
+                low -= 1
+            while high < min(len(words), i + 1 + CUE_WORDS) and owner[high] < 0:
+                high += 1
+            family, chance, overlap = model.classify(words[low:high])
+            if family != UNKNOWN or overlap >= LEAST_UNKNOWN_OVERLAP:
+                choose(low, high, family, chance, overlap)
+    return [notice for _, notice in sorted(chosen, key=lambda c: c[0])]
 
 
 def find_licenses(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:

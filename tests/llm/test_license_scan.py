@@ -31,6 +31,15 @@ def test_wrapped_notice_is_one_finding():
     assert [f["license"] for f in found] == ["MIT"] and text[found[0]["start"]:found[0]["end"]].startswith("Permission")
 
 
+def test_all_notices_of_a_long_line_are_found():
+    prose = "the river ran past old houses and people walked along it every morning with bread in their hands " * 3
+    text = f"{prose}Released under the MIT License. {prose}Licensed under CC BY-NC 4.0. {prose}"
+    assert _families(text) == ["MIT", "CC-BY-NC"]
+    assert [text[f["start"]:f["end"]] for f in scan_licenses(text, train_license_model())] == [
+        "Released under the MIT License", "Licensed under CC BY-NC 4.0"]
+    assert _families("Released under the MIT License or the Apache License, Version 2.0.") == ["MIT", "Apache"]
+
+
 def test_other_licence_wording_is_unknown_and_prose_is_nothing():
     assert _families("Licensed under the Fictional Widget Licence of 1890.") in ([UNKNOWN], [])
     assert set(_families("She renewed her fishing license in spring.")) <= {UNKNOWN}
