@@ -1,10 +1,10 @@
 """How the vocabulary of each source differs from the other sources of its language.
 
-Texts are cut at white space into chunks.  Blocks of documents list their distinct chunks
-with the documents that hold them.  Each distinct chunk of the corpus is split into terms
-once, the terms are joined back to the blocks, and each block then counts documents and
-occurrences per source and term.  A term that reaches a document through several chunks,
-such as ``word`` and ``word,``, still counts that document once.
+Texts are cut at white space into chunks, which are counted per block of documents.  Each
+distinct chunk of the corpus is split into terms once, and the terms are joined back to the
+counts.  A term that reaches a document through several chunks, such as ``word`` and
+``word,``, still counts that document once.  Rare terms are found first and left out of the
+counts per source, which keeps the shuffled data small.
 
 All shares are whole billionths computed in integers, so results do not depend on the order
 of additions.
@@ -13,11 +13,11 @@ of additions.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -38,8 +38,8 @@ UNIT = 1_000_000_000
 
 #: Most bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 32 << 20
-#: Most documents in a block; their numbers fit into two bytes.
-BLOCK_DOCUMENTS = 1 << 16
+#: Bits of the map that tells blocks which chunks are still wanted.
+MARKS = 1 << 24
 #: Shares compared at once: sources times terms.
 TILE = 1 << 20
 
@@ -47,114 +47,94 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Join record batches to tables of bounded size."""
-    waiting, size, rows = [], 0, 0
+    """Join record batches to tables with about :data:`BLOCK_BYTES` of text."""
+    waiting, size = [], 0
     for batch in batches:
         for part in slices(batch, "text"):
-            if waiting and (size + part.nbytes > BLOCK_BYTES or rows + part.num_rows > BLOCK_DOCUMENTS):
-                yield pa.Table.from_batches(waiting)
-                waiting, size, rows = [], 0, 0
+            if waiting and size + part.nbytes > BLOCK_BYTES:
+                yield pa.Table.from_batches(waiting).combine_chunks()
+                waiting, size = [], 0
             waiting.append(part)
-            size, rows = size + part.nbytes, rows + part.num_rows
+            size += part.nbytes
     if waiting:
-        yield pa.Table.from_batches(waiting)
+        yield pa.Table.from_batches(waiting).combine_chunks()
 
 
-def _packed(owners: np.ndarray, numbers: np.ndarray, count: int) -> pa.Array:
-    """Per owner 0..count-1, its two-byte numbers in ascending order as one binary value."""
-    order = np.argsort(owners.astype(np.int64) << 16 | numbers)
-    ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=count))]) * 2
-    return pa.Array.from_buffers(pa.binary(), count, [
-        None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(numbers[order].astype("<u2").tobytes())])
+def mark_chunks(chunks: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which every given chunk has set the bit of its hash."""
+    place = F.crc32(F.col("chunk").cast("binary")) % MARKS
+    parts = chunks.groupBy(F.shiftright(place, 15).alias("part")).agg(
+        F.bitmap_construct_agg(place % (1 << 15)).alias("bits")).collect()
+    marks = np.zeros((MARKS >> 15, 1 << 12), dtype=np.uint8)
+    for row in parts:
+        marks[row["part"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return marks.reshape(-1)
 
 
-def _unpacked(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of packed values, each with the row of its value."""
-    lengths = pc.binary_length(packed).to_numpy() // 2
-    numbers = np.frombuffer(b"".join(packed.to_pylist()), dtype="<u2")
-    return np.repeat(np.arange(len(lengths)), lengths), numbers.astype(np.int64)
+def count_chunks(docs: DataFrame, by: list[str], marks: np.ndarray | None = None) -> DataFrame:
+    """Documents and occurrences ``n`` per distinct chunk and values of the ``by`` columns.
 
-
-def list_chunks(docs: DataFrame) -> DataFrame:
-    """Distinct chunks and groups of every block of documents, with the documents of each.
-
-    ``documents`` packs a document's number once per occurrence of the chunk.  Rows without
-    a chunk name a ``(lang, source)`` group of the block and its documents.
+    Each block of documents gives its own rows, so those of one chunk still have to be added
+    up.  With ``marks``, chunks whose bit is not set are left out; a few others stay.
     """
-    schema = "block long, chunk string, lang string, source string, documents binary"
-
-    def rows(block: int, documents: pa.Array, **named: pa.Array) -> pa.RecordBatch:
-        def column(name: str) -> pa.Array:
-            return named[name].cast(pa.string()) if name in named else pa.nulls(len(documents), pa.string())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(documents), block)), *map(column, ("chunk", "lang", "source")), documents],
-            names=["block", "chunk", "lang", "source", "documents"])
+    schema = docs.select(*by).schema.add("chunk", "string").add("documents", "long").add("n", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId() << 32
-        for at, table in enumerate(_blocks(batches)):
-            langs, sources = (table[c].combine_chunks().dictionary_encode() for c in ("lang", "source"))
-            pairs, groups = np.unique(langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary)
-                                      + sources.indices.to_numpy(), return_inverse=True)
-            yield rows(task + at, _packed(groups, np.arange(table.num_rows), len(pairs)),
-                       lang=langs.dictionary.take(pa.array(pairs // len(sources.dictionary))),
-                       source=sources.dictionary.take(pa.array(pairs % len(sources.dictionary))))
+        for table in _blocks(batches):
             words = pc.ascii_split_whitespace(table["text"].combine_chunks().cast(pa.large_string()))
-            owners = pc.list_parent_indices(words).to_numpy()
             chunks = pc.list_flatten(words).dictionary_encode()
-            yield rows(task + at, _packed(chunks.indices.to_numpy(), owners, len(chunks.dictionary)),
-                       chunk=chunks.dictionary)
-
-    return docs.select("text", "lang", "source").mapInArrow(run, schema)
-
-
-def terms_of_chunks(listed: DataFrame, least_documents: int) -> DataFrame:
-    """``(chunk, term)`` for every distinct chunk, a term as often as the chunk repeats it.
-
-    Terms with fewer occurrences than ``least_documents`` cannot be in that many documents
-    and are left out.
+            uses = chunks.indices.to_numpy().astype(np.int64) * len(table) + pc.list_parent_indices(words).to_numpy()
+            if marks is not None:
+                places = np.fromiter(map(crc32, chunks.dictionary.cast(pa.large_binary()).to_pylist()), dtype=np.int64) % MARKS
+                uses = uses[(marks[places >> 3] >> (places & 7) & 1).astype(bool)[uses // len(table)]]
+            held, times = np.unique(uses, return_counts=True)
+            columns = [table[c].combine_chunks().dictionary_encode() for c in by]
+            group = np.ravel_multi_index([c.indices.to_numpy() for c in columns], [len(c.dictionary) for c in columns])
+            groups = int(group.max()) + 1
+            cells, cell = np.unique(held // len(table) * groups + group[held % len(table)], return_inverse=True)
+            of_group = np.unravel_index(cells % groups, [len(c.dictionary) for c in columns])
+            yield pa.RecordBatch.from_arrays([
+                *[c.dictionary.take(pa.array(at)) for c, at in zip(columns, of_group)],
+                chunks.dictionary.take(pa.array(cells // groups)).cast(pa.string()),
+                pa.array(np.bincount(cell, minlength=len(cells))),
+                pa.array(np.bincount(cell, weights=times, minlength=len(cells)).astype(np.int64))], names=schema.names)
+
+    return docs.select(*by, "text").mapInArrow(run, schema)
+
+
+def terms_of_chunks(docs: DataFrame, least_documents: int) -> DataFrame:
+    """``(lang, chunk, term)`` for all terms in at least ``least_documents`` documents of a language.
+
+    A term appears as often as the chunk repeats it.  Every distinct chunk is split once.  A
+    term is in at most as many documents as its chunks together, and in at least as many as
+    the commonest of them.  Only where these bounds leave it open are its documents counted.
     """
-    uses = (listed.where(F.col("chunk").isNotNull()).groupBy("chunk")
-            .agg(F.sum(F.length("documents") / 2).alias("uses")))
+    spark = docs.sparkSession
+    by_lang = (count_chunks(docs, ["lang"]).repartition("chunk")
+               .groupBy("chunk", "lang").agg(F.sum("documents").alias("documents"))
+               .groupBy("chunk").agg(F.collect_list(F.struct("lang", "documents")).alias("langs")))
     lower = F.translate("chunk", _UPPER, _UPPER.lower())
-    split = uses.select("chunk", "uses", F.explode(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))).alias("term"))
-    frequent = split.groupBy("term").agg(F.sum("uses").alias("total")).where(F.col("total") >= least_documents)
-    return split.join(frequent, "term").select("chunk", "term")
-
-
-def _count_block(table: pa.Table) -> pa.Table:
-    """Documents and occurrences per group and term of one block."""
-    is_group = pc.is_null(table["term"])
-    groups, terms = table.filter(is_group), table.filter(pc.invert(is_group))
-    group_of = np.zeros(BLOCK_DOCUMENTS, dtype=np.int64)
-    rows, numbers = _unpacked(groups["documents"])
-    group_of[numbers] = rows
-    coded = terms["term"].combine_chunks().dictionary_encode()
-    rows, numbers = _unpacked(terms["documents"])
-    held, times = np.unique(coded.indices.to_numpy()[rows].astype(np.int64) << 16 | numbers, return_counts=True)
-    cells, cell = np.unique((held >> 16) * len(groups) + group_of[held & 0xFFFF], return_inverse=True)
-    group, term = pa.array(cells % len(groups)), pa.array(cells // len(groups))
-    return pa.table({
-        "lang": groups["lang"].take(group), "source": groups["source"].take(group), "term": coded.dictionary.take(term),
-        "documents": np.bincount(cell, minlength=len(cells)),
-        "n": np.bincount(cell, weights=times, minlength=len(cells)).astype(np.int64)})
+    split = (by_lang.select("chunk", "langs", F.explode(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))).alias("term"))
+             .select("chunk", "term", F.inline("langs")))
+    split = write_table(split, scratch_path(spark, "chunks"))
+    bounds = split.groupBy("lang", "term").agg(
+        F.sum("documents").alias("most"), (F.max("documents") < least_documents).alias("open"))
+    possible = write_table(split.join(bounds.where(F.col("most") >= least_documents), ["lang", "term"])
+                           .select("lang", "chunk", "term", "open"), scratch_path(spark, "possible-terms"))
 
+    unsure = possible.where("open").drop("open")
+    found = count_chunks(docs.withColumn("document", F.monotonically_increasing_id()), ["lang", "document"],
+                         mark_chunks(unsure))
+    frequent = (found.join(unsure, ["lang", "chunk"]).groupBy("lang", "term")
+                .agg(F.countDistinct("document").alias("documents")).where(F.col("documents") >= least_documents))
+    return possible.where("NOT open").drop("open").unionByName(unsure.join(frequent, ["lang", "term"], "left_semi"))
 
-def count_terms(listed: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Occurrences ``n`` per language, source and term, and ``n_lang`` in the whole language.
 
-    Only terms in at least ``least_documents`` documents of a language are kept there.
-    """
-    terms = listed.join(terms_of_chunks(listed, least_documents), "chunk").select(
-        "block", "term", "lang", "source", "documents")
-    groups = listed.where(F.col("chunk").isNull()).withColumnRenamed("chunk", "term").select(*terms.columns)
-    counted = (terms.unionByName(groups).groupBy("block")
-               .applyInArrow(_count_block, "lang string, source string, term string, documents long, n long")
-               .groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("n")))
-    in_lang = Window.partitionBy("lang", "term")
-    return (counted.select("lang", "source", "term", "n", F.sum("n").over(in_lang).alias("n_lang"),
-                           F.sum("documents").over(in_lang).alias("in_documents"))
-            .where(F.col("in_documents") >= least_documents).drop("in_documents"))
+def count_terms(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+    """Occurrences ``n`` per language, source and term, for terms frequent in the language."""
+    terms = write_table(terms_of_chunks(docs, least_documents), scratch_path(docs.sparkSession, "frequent-terms"))
+    return (count_chunks(docs, ["lang", "source"], mark_chunks(terms)).drop("documents")
+            .join(terms, ["lang", "chunk"]).groupBy("lang", "source", "term").agg(F.sum("n").alias("n")))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -196,17 +176,17 @@ def compare_vocabularies(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
     spark = docs.sparkSession
     checkpoint_dir(spark)
     filled = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    listed = write_table(list_chunks(filled), scratch_path(spark, "chunks"))
-    counted = write_table(count_terms(listed, least_documents), scratch_path(spark, "terms"))
+    in_lang = F.sum("n").over(Window.partitionBy("lang", "term")).alias("n_lang")
+    counted = write_table(count_terms(filled, least_documents).select("*", in_lang), scratch_path(spark, "terms"))
 
     sizes = counted.select("lang", "term", "n_lang").distinct().groupBy("lang").agg(
         F.count("term").alias("terms"), F.sum("n_lang").alias("lang_total"))
     totals = counted.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = (listed.where(F.col("chunk").isNull()).select("lang", "source").distinct()
+    groups = (filled.select("lang", "source").distinct()
               .join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
               .fillna(0, ["total", "terms", "lang_total"]))
-    in_lang = F.count(F.lit(1)).over(Window.partitionBy("lang"))
-    tiles = F.floor(F.col("terms") * in_lang / TILE) + 1
+    sources = F.count(F.lit(1)).over(Window.partitionBy("lang"))
+    tiles = F.floor(F.col("terms") * sources / TILE) + 1
     groups = groups.withColumn("tiles", tiles).checkpoint()
 
     shares = counted.join(groups, ["lang", "source"]).select(

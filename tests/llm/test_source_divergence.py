@@ -24,7 +24,7 @@ def test_equals_sql(spark, data_root, folder):
 
 def test_odd_texts_and_small_blocks_equal_sql(spark, tmp_path, monkeypatch):
     """Null columns, empty and long texts, repeated rows, and terms reached through several chunks."""
-    monkeypatch.setattr(sd, "BLOCK_DOCUMENTS", 7)
+    monkeypatch.setattr(sd, "BLOCK_BYTES", 500)
     monkeypatch.setattr(sd, "TILE", 4)
     rows = [(None, None, None, None, None), (1, "", "en", "quiet", 0), (2, "42 .. !", "en", "quiet", 7)]
     for i in range(40):
