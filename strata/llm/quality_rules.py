@@ -28,6 +28,8 @@ FEATURES = WordFeatures(rb"\x20\x09-\x0D", buckets=1 << 18)
 LEAST_WORDS = 50
 #: Texts with a larger share of words in repeated windows are dropped.
 MOST_REPEATED_PERCENT = 50
+#: Most labelled documents that are learned from; their ids and labels are sent to all tasks.
+EXAMPLES = 50_000
 #: Every so many-th labelled document sets the threshold instead of being counted.
 HELD_OUT = 5
 
@@ -105,15 +107,18 @@ def best_threshold(good: dict[int, int], bad: dict[int, int]) -> int | None:
     return threshold
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, features: WordFeatures = FEATURES) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, features: WordFeatures = FEATURES,
+                most_examples: int = EXAMPLES) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1, ``toxic`` 0 or 1) and all documents.
 
-    Documents of quality 1 that are not toxic are trusted; all of them are counted except
-    the held-out ones.  Documents without a label, or with a null one, only count as corpus.
+    Documents of quality 1 that are not toxic are trusted.  The corpus side counts every
+    document.  The trusted side and the threshold use ``most_examples`` labelled documents,
+    those with the smallest hashes of their ids.  Null labels are ignored.
     """
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(
         (F.min("quality") == 1).alias("__good"), (F.max(F.coalesce("toxic", F.lit(0))) == 1).alias("__toxic"))
-    examples = docs.select("doc_id", "text").join(known.where(~F.col("__toxic") | ~F.col("__good")), "doc_id")
+    chosen = known.where(~F.col("__toxic") | ~F.col("__good")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT == 0
     gains = bucket_gains(features.count(docs), features.count(examples.where(F.col("__good") & ~held_out)))
     scored = weigh_documents(examples.where(held_out), gains, features, keep=["__good"])
