@@ -66,8 +66,9 @@ def repair_sales(sales: ColumnOrName, qty: ColumnOrName, price: ColumnOrName) ->
 def repair_price(sales: ColumnOrName, qty: ColumnOrName, price: ColumnOrName) -> Column:
     """The raw price when above 0, else raw sales divided by quantity, truncated.
 
-    NULL when the quantity is 0 or either operand is NULL.  Reads raw values
+    NULL when the quantity is 0, either operand is NULL or the quotient is beyond the
+    range of a price.  Reads raw values
     only, so it is evaluated beside :func:`repair_sales` in one projection.
     """
     sales, qty, price = _col(sales), _col(qty), _col(price)
-    return F.when(price > 0, price).otherwise(div_trunc(sales, qty).cast("int"))
+    return F.when(price > 0, price).otherwise(div_trunc(sales, qty).try_cast("int"))

@@ -11,15 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from strata.plans import analytics, audit, estimates, feed, forecast, insights, reports, silver
+from strata.operators.intervals import overlapping_periods
+from strata.operators.sessions import event_funnel as funnel
+from strata.plans import (analytics, audit, behaviour, changes, customers, estimates, feed, forecast, insights, reports,
+                          silver)
 from strata.plans.publish import Publication
-from strata.plans.refresh import (default_warehouse_root, silver_relations, update_with_deliveries,
+from strata.plans.refresh import (PublishedWarehouse, audit_folder, default_warehouse_root, silver_relations, update_with_deliveries,
                                   write_fact, write_version)
 from strata.plans.warehouse import Warehouse
 from strata.session import configure
-from strata.sources.raw import raw_path
-from strata.streaming import feed_stream
+from strata.sources.raw import raw_path, read_events
+from strata.sources.schemas import SALES_FEED_LINES
+from strata.streaming import event_stream, feed_stream
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -453,24 +458,36 @@ def daily_warehouse_update(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- streaming ------------------------------------------------------------------------
 
-def _ingest_deliveries(spark: SparkSession, source_dir: str) -> str:
-    """Stream feed files not loaded before into the lasting ledger; returns its folder.
+def _open_stream(spark: SparkSession, source_dir: str, table: str, feed: str, schema: StructType
+                 ) -> tuple[DataFrame, str]:
+    """A stream of the files of a table, and the lasting ledger folder for it.
 
-    The feed table is either one parquet file beside the other tables (streamed
-    from ``source_dir`` with a file-name filter) or a folder of parquet files
-    (streamed from that folder, so files landing there later are picked up).
+    The table is either one parquet file beside the other tables (streamed from
+    ``source_dir`` with a file-name filter) or a folder of parquet files (streamed
+    from that folder, so files landing there later are picked up).
     """
-    spark = configure(spark)
-    table = raw_path(source_dir, "sales_feed_lines")
-    first = feed_stream.first_file(spark, table)
-    single_file = first.path.endswith("/sales_feed_lines.parquet")
-    folder, name_filter = (source_dir, "sales_feed_lines.parquet") if single_file else (table, None)
-    state = feed_stream.ledger_path(default_warehouse_root(spark), first)
-    lines = feed_stream.read_feed_stream(spark, folder, name_filter, feed_stream.FILES_PER_BATCH)
+    path = raw_path(source_dir, table)
+    first = feed_stream.first_file(spark, path)
+    folder, name_filter = (source_dir, f"{table}.parquet") if first.path.endswith(f"/{table}.parquet") else (path, None)
+    state = feed_stream.ledger_path(default_warehouse_root(spark), first, feed)
+    return feed_stream.read_feed_stream(spark, folder, name_filter, feed_stream.FILES_PER_BATCH, schema), state
+
+
+def _ingest_deliveries(spark: SparkSession, source_dir: str) -> str:
+    """Stream feed files not loaded before into the lasting ledger; returns its folder."""
+    lines, state = _open_stream(configure(spark), source_dir, "sales_feed_lines", "feed", SALES_FEED_LINES)
     feed_stream.run_to_completion(lines, state)
     return state
 
 
+def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits per user from the event stream, late events included."""
+    schema = read_events(configure(spark), source_dir).schema
+    events, state = _open_stream(spark, source_dir, "events", "events", schema)
+    event_stream.ingest_events(events, state)
+    return event_stream.visits_so_far(spark, state)
+
+
 def stream_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned order lines after streaming in every delivery (upsert, re-deliveries ignored)."""
     state = _ingest_deliveries(spark, source_dir)
@@ -536,10 +553,76 @@ def late_line_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.late_line_trend(_cleaned_feed(_wh(spark, source_dir)))
 
 
+def overlapping_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions of one product whose stored validity periods overlap."""
+    found = overlapping_periods(_wh(spark, source_dir).raw("crm_prd_info"), "prd_key", "prd_id", "prd_start_dt", "prd_end_dt")
+    return found.withColumnsRenamed({"first_id": "first_prd_id", "second_id": "second_prd_id"})
+
+
+def sales_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by year, country and category with every subtotal and the grand total."""
+    return analytics.sales_subtotals(_wh(spark, source_dir).fact)
+
+
+def time_to_next_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long customers wait before they order again."""
+    wh = _wh(spark, source_dir)
+    return behaviour.time_to_next_order(wh.fact, wh.as_of)
+
+
+def next_purchase_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product sequences over several orders that many customers follow."""
+    return behaviour.next_purchase_patterns(_wh(spark, source_dir).sales)
+
+
+def event_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users who view, then click, then purchase within a day."""
+    return funnel(read_events(configure(spark), source_dir), ["view", "click", "purchase"])
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the customer dimension with history as a new table version and return it."""
+    wh = _wh(spark, source_dir)
+    history = customers.customer_history(wh.raw("crm_customer_info"))
+    return write_version(history, default_warehouse_root(spark), "gold", "customer_history")
+
+
+def same_customer_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids that probably belong to one person."""
+    wh = _wh(spark, source_dir)
+    return customers.same_customer_candidates(silver.customer_latest_versions(wh.raw("crm_customer_info")), wh.demographics)
+
+
+# -- published states ------------------------------------------------------------------
+
+def _refreshed(spark: SparkSession, source_dir: str) -> PublishedWarehouse:
+    """The state of the warehouse right after a full refresh."""
+    refresh_warehouse(spark, source_dir)
+    return PublishedWarehouse(spark, default_warehouse_root(spark))
+
+
 def layer_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """The relations that a full refresh publishes, with kind, columns and rows."""
     from strata.sources.catalog import layer_inventory as inventory
-    published = refresh_warehouse(spark, source_dir).select("layer", "table_name")
-    kind = F.when(F.col("layer") == "silver", "table").otherwise("view")
-    return inventory(spark).join(F.broadcast(published), ["layer", "table_name"]).select(
-        "layer", "table_name", kind.alias("kind"), "column_count", "row_count")
+    return inventory(_refreshed(spark, source_dir).relations())
+
+
+def layer_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column of the relations that a full refresh publishes, with type and NULLs."""
+    from strata.sources.catalog import layer_columns as columns
+    return columns(_refreshed(spark, source_dir).relations())
+
+
+def refresh_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows that a daily update after a full refresh adds to and removes from each relation."""
+    before = _refreshed(spark, source_dir)
+    daily_warehouse_update(spark, source_dir)
+    root = default_warehouse_root(spark)
+    return changes.refresh_differences(before, PublishedWarehouse(spark, root), f"{audit_folder(root)}/differences")
+
+
+def report_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the refreshed customer report up to date with all deliveries; returns its changes."""
+    state = _refreshed(spark, source_dir)
+    delivered = feed.clean_feed_rows(feed_stream.accepted_rows(spark, _ingest_deliveries(spark, source_dir)))
+    return changes.update_customer_report(state, delivered, default_warehouse_root(spark))

@@ -351,3 +351,21 @@ def shipping_delays(sales: DataFrame) -> DataFrame:
                  .alias("avg_ship_days"),
                  F.max("_d").cast("int").alias("max_ship_days"),
                  F.count_if(F.col("_d") < 0).cast("long").alias("shipped_before_order")))
+
+
+def sales_subtotals(fact: DataFrame) -> DataFrame:
+    """Sales, units, orders and customers by year, country and category, with all subtotals.
+
+    ``all_years``, ``all_countries`` and ``all_categories`` mark columns that a row covers
+    completely, so a missing country differs from all countries.  Lines of one order, customer
+    and group are added up first; only these sums are repeated for the eight groupings.
+    """
+    groups = {"order_year": "all_years", "country": "all_countries", "epx_category": "all_categories"}
+    orders = (fact.where(F.col("order_date").isNotNull())
+              .groupBy(F.year("order_date").alias("order_year"), "country", "epx_category", "order_number", "customer_id")
+              .agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity")))
+    totals = orders.cube(*groups).agg(
+        *[(F.grouping(column) == 1).alias(covered) for column, covered in groups.items()],
+        F.sum("sales").alias("total_sales"), F.sum("quantity").alias("total_quantity"),
+        F.countDistinct("order_number").alias("total_orders"), F.countDistinct("customer_id").alias("total_customers"))
+    return totals.select(*groups, *groups.values(), "total_sales", "total_quantity", "total_orders", "total_customers")

@@ -952,3 +952,78 @@ SELECT date_trunc('week', timezone('UTC', received_at))::DATE AS arrival_week, c
        late_lines / count(*) AS late_share
 FROM feed_clean GROUP BY 1
 """)
+
+SALES_SUBTOTALS_SQL = _q("""
+SELECT year(order_date)::INTEGER AS order_year, country, epx_category, grouping(year(order_date)) = 1 AS all_years,
+       grouping(country) = 1 AS all_countries, grouping(epx_category) = 1 AS all_categories,
+       sum(sales)::BIGINT AS total_sales, sum(quantity)::BIGINT AS total_quantity,
+       count(DISTINCT order_number) AS total_orders, count(DISTINCT customer_id) AS total_customers
+FROM fact WHERE order_date IS NOT NULL GROUP BY CUBE (year(order_date), country, epx_category)
+""")
+
+OVERLAPPING_VERSIONS_SQL = """
+SELECT a.prd_key, a.prd_id AS first_prd_id, b.prd_id AS second_prd_id, b.prd_start_dt AS overlap_start,
+       least(a.prd_end_dt, b.prd_end_dt) AS overlap_end
+FROM crm_prd_info a JOIN crm_prd_info b ON a.prd_key = b.prd_key
+ AND (a.prd_start_dt, a.prd_id) < (b.prd_start_dt, b.prd_id)
+WHERE coalesce(a.prd_end_dt >= b.prd_start_dt, true) AND coalesce(b.prd_end_dt >= b.prd_start_dt, true)
+"""
+
+TIME_TO_NEXT_ORDER_SQL = _q("""
+, days AS (SELECT DISTINCT customer_id, order_date FROM fact
+           WHERE customer_id IS NOT NULL AND order_date <= DATE '2025-01-01'),
+waits AS (SELECT lead(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS next_date,
+                 coalesce(next_date, (SELECT max(order_date) FROM days)) - order_date AS days FROM days),
+ended AS (SELECT days, count(*) AS ordered_again FROM waits WHERE next_date IS NOT NULL GROUP BY days),
+table_rows AS (SELECT days, ordered_again, (SELECT count(*) FROM waits w WHERE w.days >= e.days) AS waiting FROM ended e)
+SELECT t.days::INTEGER AS days, t.waiting, t.ordered_again,
+       (SELECT product(1 - s.ordered_again / s.waiting) FROM table_rows s WHERE s.days <= t.days) AS still_waiting_share
+FROM table_rows t
+""")
+
+CUSTOMER_HISTORY_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY cst_id, cst_create_date ORDER BY cst_key DESC NULLS LAST,
+             cst_lastname DESC NULLS LAST, cst_firstname DESC NULLS LAST, cst_marital_status DESC NULLS LAST,
+             cst_gndr DESC NULLS LAST) AS rn
+    FROM crm_customer_info WHERE cst_id IS NOT NULL),
+versions AS (
+    SELECT cst_id AS customer_id, cst_create_date AS valid_from,
+           {'k': cst_key, 'f': trim(cst_firstname, ' '), 'l': trim(cst_lastname, ' '),
+            'm': CASE upper(trim(cst_marital_status, ' ')) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Separated'
+                 ELSE 'Unknown' END,
+            'g': CASE upper(trim(cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'Unknown' END} AS a
+    FROM ranked WHERE rn = 1),
+kept AS (
+    SELECT * FROM versions WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)
+    QUALIFY row_number() OVER w = 1 OR a IS DISTINCT FROM lag(a) OVER w)
+SELECT customer_id, a.k AS customer_key, a.f AS first_name, a.l AS last_name, a.m AS marital_status, a.g AS gender,
+       valid_from, lead(valid_from) OVER w - 1 AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
+FROM kept WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)
+"""
+
+USER_SESSIONS_SQL = """
+WITH known AS (SELECT DISTINCT user_id, ts, event_id FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+marked AS (SELECT *, coalesce(ts >= lag(ts) OVER w + INTERVAL 30 MINUTE, true)::INTEGER AS begins
+           FROM known WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY ts) AS visit FROM marked)
+SELECT user_id, min(ts) AS visit_start, max(ts) AS visit_end, count(DISTINCT event_id) AS events
+FROM numbered GROUP BY user_id, visit
+"""
+
+EVENT_FUNNEL_SQL = """
+WITH reached AS (
+    SELECT user_id, 1 AS step FROM events WHERE event_type = 'view' AND ts IS NOT NULL
+    UNION ALL
+    SELECT a.user_id, 2 FROM events a JOIN events b ON a.user_id = b.user_id AND a.event_type = 'view'
+     AND b.event_type = 'click' AND b.ts > a.ts AND b.ts <= a.ts + INTERVAL 24 HOUR
+    UNION ALL
+    SELECT a.user_id, 3 FROM events a JOIN events b ON a.user_id = b.user_id AND a.event_type = 'view'
+     AND b.event_type = 'click' AND b.ts > a.ts
+    JOIN events c ON c.user_id = a.user_id AND c.event_type = 'purchase' AND c.ts > b.ts
+     AND c.ts <= a.ts + INTERVAL 24 HOUR),
+counts AS (SELECT s.step, s.event_type, count(DISTINCT r.user_id) AS users
+           FROM (VALUES (1, 'view'), (2, 'click'), (3, 'purchase')) s(step, event_type)
+           LEFT JOIN reached r USING (step) GROUP BY ALL)
+SELECT step, event_type, users, users / nullif((SELECT users FROM counts WHERE step = 1), 0) AS share FROM counts
+"""

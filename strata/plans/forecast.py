@@ -22,15 +22,26 @@ from pyspark.sql import functions as F
 
 from strata.functions import month_start
 from strata.session import checkpoint_dir
+from strata.sources.sinks import snapshot_table
 
 HORIZON_MONTHS = 3
 
 
 def monthly_revenue(fact: DataFrame) -> DataFrame:
-    """Revenue per category and calendar month (dated lines only)."""
-    return (fact.where(F.col("order_date").isNotNull())
+    """Revenue per category and calendar month (dated lines only).
+
+    Every category has all months from its first sale to the last month of the whole
+    history; months without sales have revenue 0.
+    """
+    sold = (fact.where(F.col("order_date").isNotNull())
             .groupBy("epx_category", month_start("order_date").alias("month"))
             .agg(F.sum("sales").cast("double").alias("revenue")))
+    sold = snapshot_table(sold)
+    end = sold.agg(F.max("month")).scalar()
+    months = sold.groupBy("epx_category").agg(F.min("month").alias("first")).select(
+        "epx_category", F.explode(F.sequence("first", end, F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        F.lit(0.0).alias("revenue"))
+    return months.unionByName(sold).groupBy("epx_category", "month").agg(F.sum("revenue").alias("revenue"))
 
 
 def _month_index(col: Column) -> Column:
@@ -72,7 +83,9 @@ def fit(monthly: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def monthly_revenue_forecast(fact: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
-    """Forecast revenue per category for the ``horizon`` months after its last month.
+    """Forecast revenue per category for the ``horizon`` months after the whole history.
+
+    All categories share the forecast months, and no forecast is below 0.
 
     Columns: category, forecast month, months ahead, forecast revenue, the monthly
     trend, the month-of-year effect (level above the category's mean level) and
@@ -94,7 +107,7 @@ def monthly_revenue_forecast(fact: DataFrame, horizon: int = HORIZON_MONTHS) ->
     level = F.coalesce(F.col("level"), F.col("mean_level"))
     return joined.select(
         "epx_category", "forecast_month", F.col("months_ahead").cast("int"),
-        (F.col("slope") * t + level).alias("forecast_revenue"),
+        F.greatest(F.col("slope") * t + level, F.lit(0.0)).alias("forecast_revenue"),
         F.col("slope").alias("trend_per_month"),
         (level - F.col("mean_level")).alias("month_effect"),
         F.col("n").cast("long").alias("history_months"))
@@ -108,14 +121,15 @@ def _predict(months: DataFrame, trend: DataFrame, levels: DataFrame) -> DataFram
     """Forecast for each (category, month) row of ``months`` from a fitted model."""
     params = trend.select(F.col("epx_category").alias("_cat"), "slope", "mean_level")
     lv = levels.select(F.col("epx_category").alias("_lcat"), "month_of_year", "level")
-    joined = (months.join(params, F.col("epx_category").eqNullSafe(F.col("_cat")))
+    joined = (months.join(params, F.col("epx_category").eqNullSafe(F.col("_cat")), "left")
               .join(lv, F.col("epx_category").eqNullSafe(F.col("_lcat"))
                     & (F.month("month") == F.col("month_of_year")), "left"))
     t = _month_index(F.col("month")).cast("double")
     return joined.select(
         "epx_category", "month", "revenue",
-        (F.col("slope") * t + F.coalesce(F.col("level"), F.col("mean_level")))
-        .alias("forecast_revenue"))
+        # greatest() would skip the NULL forecast of a category without earlier months.
+        F.when(F.col("slope").isNotNull(), F.greatest(
+            F.col("slope") * t + F.coalesce("level", "mean_level"), F.lit(0.0))).alias("forecast_revenue"))
 
 
 def forecast_backtest(fact: DataFrame, holdout: int = BACKTEST_MONTHS) -> DataFrame:
@@ -124,7 +138,8 @@ def forecast_backtest(fact: DataFrame, holdout: int = BACKTEST_MONTHS) -> DataFr
     The model is fitted without those months and compared with them, beside a
     flat forecast (the mean of the fitted months).  One row per category with
     held-out months: their number, the mean absolute error of both forecasts and
-    the reduction of error in percent.
+    the reduction of error in percent.  A category that started within the held-out months
+    has no forecast, so its errors are NULL.
     """
     checkpoint_dir(fact.sparkSession)
     monthly = monthly_revenue(fact).checkpoint(eager=True)
@@ -137,7 +152,7 @@ def forecast_backtest(fact: DataFrame, holdout: int = BACKTEST_MONTHS) -> DataFr
     trend, levels = fit(train)
     flat = train.groupBy(F.col("epx_category").alias("_fcat")).agg(F.avg("revenue").alias("_flat"))
     scored = (_predict(held, trend, levels)
-              .join(flat, F.col("epx_category").eqNullSafe(F.col("_fcat"))))
+              .join(flat, F.col("epx_category").eqNullSafe(F.col("_fcat")), "left"))
     out = scored.groupBy("epx_category").agg(
         F.count(F.lit(1)).cast("long").alias("held_out_months"),
         F.avg(F.abs(F.col("revenue") - F.col("forecast_revenue"))).alias("mean_abs_error"),

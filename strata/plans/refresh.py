@@ -154,12 +154,21 @@ class PublishedWarehouse:
             raise RuntimeError(f"no committed refresh below {root}")
         self.spark = spark
         self.as_of = as_of
+        self._layers = {name: layer for name, (layer, _) in runs.items()}
         self._paths = {name: relation_path(root, layer, name, run_id)
                        for name, (layer, run_id) in runs.items()}
 
     def _read(self, name: str) -> DataFrame:
         return read_layer(self.spark, self._paths[name])
 
+    def path(self, name: str) -> str:
+        """Folder that holds the relation in this state."""
+        return self._paths[name]
+
+    def relations(self) -> dict[str, tuple[str, DataFrame]]:
+        """Layer and rows of every published relation, by name."""
+        return {name: (self._layers[name], self._read(name)) for name in (*SILVER, *GOLD) if name in self._paths}
+
     customers = property(lambda self: self._read("silver_customers"))
     products = property(lambda self: self._read("silver_products"))
     sales = property(lambda self: self._read("silver_sales"))
@@ -168,6 +177,7 @@ class PublishedWarehouse:
     categories = property(lambda self: self._read("silver_categories"))
     customer_dim = property(lambda self: self._read("dim_customers"))
     product_dim = property(lambda self: self._read("dim_products"))
+    customer_report = property(lambda self: self._read("customer_report"))
     keyed_customer_dim = customer_dim
     keyed_product_dim = product_dim
     fact = property(lambda self: self._read("fact_sales"))

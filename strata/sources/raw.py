@@ -22,6 +22,11 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(raw_path(source_dir, name))
 
 
+def read_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User events: ``event_id``, ``ts`` without time zone, ``user_id``, ``event_type`` and more."""
+    return spark.read.parquet(raw_path(source_dir, "events"))
+
+
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load a headed CSV feed by column position and type it strictly.
 
@@ -48,9 +53,8 @@ def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         if isinstance(field.dataType, StringType):
             typed.append(F.when(col != F.lit("\u0001"), col).alias(field.name))
         else:
-            # An unquoted empty field arrives as NULL; anything else must parse.
-            typed.append(F.when(F.trim(col) == "", None)
-                         .otherwise(col.cast(field.dataType)).alias(field.name))
+            # An unquoted empty field arrives as NULL; anything else must parse, blanks too.
+            typed.append(col.cast(field.dataType).alias(field.name))
     return text.select(*typed)
 
 

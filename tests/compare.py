@@ -14,7 +14,7 @@ from strata.sources.schemas import RAW_TABLES
 def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, "events"):
         path = os.path.join(source_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

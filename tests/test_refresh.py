@@ -28,8 +28,8 @@ def test_refresh_twice_gives_same_counts(spark, small_dir):
     assert spark.table("gold.fact_sales").count() == first["fact_sales"][1]
     assert spark.table("silver.silver_sales").count() == first["silver_sales"][1]
     from strata.sources.catalog import layer_inventory
-    listed = {r.table_name: r.row_count for r in layer_inventory(spark).collect()}
-    assert {name: listed[name] for name in first} == {n: c for n, (_, c) in first.items()}
+    listed = {r.table_name: r.row_count for r in layer_inventory(PublishedWarehouse(spark, root).relations()).collect()}
+    assert listed == {n: c for n, (_, c) in first.items()}
 
 
 def test_reports_from_published_tables_match(spark, small_dir):

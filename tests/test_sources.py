@@ -88,3 +88,11 @@ def test_snapshot_freezes_rows_and_publish_names_them(spark):
     assert frozen.count() == 2
     published = publish_view(spark, "all_numbers", spark.read.parquet(path))
     assert published.count() == 3
+
+
+def test_csv_blank_number_fails_the_load(spark):
+    """Only an unquoted empty number is missing; a blank or a quoted empty one is a bad value."""
+    schema = _schema("k STRING, n INT")
+    for field in ("  ", '""', '" "'):
+        with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+            load_csv(spark, _csv(f"k,n\r\na,1\r\nb,{field}\r\n"), schema).collect()
