@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -29,30 +30,69 @@ HIDDEN = ("script", "style", "noscript", "template", "textarea", "title", "svg",
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: What an element closes when it starts, as far as text is concerned.
-CLOSES = {"p": "p", "li": "li", "td": "td", "tr": "tr", "dt": "dt", "dd": "dd", "option": "option"}
+#: What an element closes when it starts right within it, as far as text is concerned.
+CLOSES = {tag: tag for tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option")}
 
+#: What follows a tag's name.  A tag that never ends reaches to the end of the page, so no
+#: part of a page is read again and again.
+_REST = r"""(?:[^>"']++|"[^"]*"|'[^']*'|["'])*+"""
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
-    r"|<(?P<hidden>" + "|".join(HIDDEN) + r")(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){_REST}(?<=/)>"
+    rf"|<(?P<hidden>{'|'.join(HIDDEN)})(?=[\s/>])[^>]*+(?:>.*?(?:</(?P=hidden)\s*>|\Z)|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*+)(?P<rest>{_REST})(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.IGNORECASE)
 _TOKEN = re.compile(r"[a-z]+")
 
 
 @dataclass
 class Block:
-    """A leaf block: its text, the elements around it, and how much of it is links."""
+    """A leaf block: its text, what is around it, its innermost element, and how much is links."""
 
     text: str
-    around: tuple[str, ...]
+    around: frozenset[str]
+    leaf: str
     linked: int
 
 
+class OpenElements:
+    """The elements open at a point of a page, with the number of times each name is around.
+
+    Pages may nest very deeply, so a block does not list its ancestors but only their
+    distinct names.
+    """
+
+    def __init__(self):
+        self.stack: list[tuple[str, tuple[str, ...]]] = []
+        self.tags: Counter = Counter()
+        self.names: Counter = Counter()
+        self.blocks: list[str] = []
+
+    def open(self, tag: str, classes: tuple[str, ...]) -> None:
+        self.stack.append((tag, classes))
+        self.tags[tag] += 1
+        if tag not in INLINE:
+            self.names.update((tag, *classes))
+            self.blocks.append(tag)
+
+    def close(self, tag: str) -> None:
+        """Close the innermost element of this tag and all that is open within it."""
+        while self.tags[tag]:
+            last, classes = self.stack.pop()
+            self.tags[last] -= 1
+            if last not in INLINE:
+                self.blocks.pop()
+                for name in (last, *classes):
+                    self.names[name] -= 1
+                    if not self.names[name]:
+                        del self.names[name]
+            if last == tag:
+                break
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """Blocks of a page in order, references decoded and white space reduced to one space."""
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    around = OpenElements()
     parts: list[str] = []
     linked = at = 0
 
@@ -60,14 +100,14 @@ def leaf_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, tuple(name for tag, names in stack if tag not in INLINE for name in (tag, *names)), linked))
+            blocks.append(Block(text, frozenset(around.names), around.blocks[-1] if around.blocks else "none", linked))
         parts.clear()
         linked = 0
 
     for match in _MARKUP.finditer(page):
         if match.start() > at:
             parts.append(page[at:match.start()])
-            if any(tag == "a" for tag, _ in stack):
+            if around.tags["a"]:
                 linked += match.start() - at
         at = match.end()
         if not match["tag"]:
@@ -79,21 +119,12 @@ def leaf_blocks(page: str) -> list[Block]:
         else:
             flush()
         if match["close"]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
-                    break
+            around.close(tag)
         elif tag not in VOID and not match["rest"].endswith("/"):
-            closed = CLOSES.get(tag)
-            if closed:
-                for depth in range(len(stack) - 1, -1, -1):
-                    if stack[depth][0] == closed:
-                        del stack[depth:]
-                        break
-                    if stack[depth][0] not in INLINE:
-                        break
+            if CLOSES.get(tag) and around.blocks and around.blocks[-1] == CLOSES[tag]:
+                around.close(tag)
             names = _NAMES.findall(match["rest"])
-            stack.append((tag, tuple("." + t for n in names for t in _TOKEN.findall(n.lower()))))
+            around.open(tag, tuple("." + t for n in names for t in _TOKEN.findall(n.lower())))
     parts.append(page[at:])
     flush()
     return blocks
@@ -103,7 +134,7 @@ def block_features(block: Block) -> list[str]:
     """Names of the features that hold for a block."""
     size, text = len(block.text), block.text
     share = min(1.0, block.linked / size)
-    return ["any", *set(block.around), "leaf:" + next((n for n in reversed(block.around) if n[0] != "."), "none"),
+    return ["any", *block.around, f"leaf:{block.leaf}",
             f"length:{min(6, size.bit_length() // 2)}", f"links:{round(share * 3)}",
             f"ends:{text[-1] in '.!?…»”'}", f"mark:{'©' in text}"]
 
@@ -165,6 +196,19 @@ def labelled_page(chance: random.Random) -> tuple[str, list[int]]:
         lambda: add("<aside>", some(4), "</aside>", 0),
         lambda: add('<div id="sidebar">', some(4) + links(1, 4), "</div>", 0),
         lambda: add('<form action="/s">', some(3, 1, 12), "</form>", 0, "div"),
+        lambda: add(f'<section class="{chance.choice(["related", "more links", "share", "sidebar"])}"><ul>', links(2, 6), "</ul></section>", 0, "li"),
+    ]
+    # What articles hold besides paragraphs; their form alone looks much like surroundings.
+    insides = [
+        lambda: add("<ul>", some(5, 1, 20), "</ul>", 1, "li"),
+        lambda: add("<ol>", links(1, 6), "</ol>", 1, "li"),
+        lambda: add("<ul>", links(1, 6), "</ul>", 1, "li"),
+        lambda: add("<blockquote>", some(2), "</blockquote>", 1),
+        lambda: add("<table><tr>", some(4, 1, 3), "</tr>", 1, "th") or add("<tr>", some(6, 1, 3), "</tr></table>", 1, "td"),
+        lambda: add("<figure>", some(2, 1, 12), "</figure>", 1, "figcaption"),
+        lambda: add(f'<div class="{chance.choice(["caption", "figure", "summary", "lead"])}">', some(2, 1, 12), "</div>", 1, chance.choice(["p", "div"])),
+        lambda: add("<dl>", some(3, 1, 12), "</dl>", 1, chance.choice(["dt", "dd"])),
+        lambda: add("", some(2, 1, 12), "", 1, chance.choice(["pre", "address", "div", "h3", "h4"])),
     ]
     comments = [
         lambda: add(f'<section class="{chance.choice(["comments", "comment list", "replies", "discussion"])}">', some(6), "</section>", 0),
@@ -177,11 +221,14 @@ def labelled_page(chance: random.Random) -> tuple[str, list[int]]:
                                     ('<div id="article">', "</div>")])
     add(opened, [_sentences(chance, 1, 12)], "", 1, f"h{chance.randrange(1, 3)}")
     for _ in range(chance.randrange(1, 4)):
+        part = chance.choice(["", "", "section", 'section class="part"', 'div class="text"'])
+        markup.append(f"<{part}>" if part else "")
+        if part and chance.random() < 0.6:
+            add("", [_sentences(chance, 1, 8)], "", 1, "h2")
         add("", some(8, 1, 90), "", 1)
-        if chance.random() < 0.3:
-            add("<ul>", some(5, 1, 20), "</ul>", 1, "li")
-        if chance.random() < 0.15:
-            add("<blockquote>", some(2), "</blockquote>", 1)
+        for inside in chance.sample(insides, chance.choice([0, 0, 1, 2])):
+            inside()
+        markup.append(f"</{part.split()[0]}>" if part else "")
         if chance.random() < 0.35:
             chance.choice(extras[1:])()
     if chance.random() < 0.3:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import random
 import re
+import time
 
 from strata.llm.page_text import extract_main_text, labelled_page, leaf_blocks, main_text, page_main_texts, train_block_model
 
@@ -45,3 +46,28 @@ def test_empty_icons_and_custom_elements_hide_nothing():
     page = ("<p>One <svg class='a>b' /> two</p><select-menu>three</select-menu><template-part>four</template-part>"
             "<svg><text>hidden</text></svg><p>five<svg/></p><p>six</p><script src='x'/>hidden</script>")
     assert [b.text for b in leaf_blocks(page)] == ["One two", "three", "four", "five", "six"]
+
+
+def test_articles_of_other_layouts_are_kept_whole():
+    """Sections, tables, captions, quotes and lists of links belong to the article around them."""
+    page = """<html><body><nav><a href=/>Home</a> <a href=/news>News</a></nav>
+    <article class="story"><h1>River levels</h1><section id="intro"><h2>Overview</h2><p>The river rose again this week.</p></section>
+    <section><h2>Figures</h2><table><thead><tr><th>Day</th><th>Level</th></tr></thead><tbody><tr><td>Monday</td><td>2.1</td></tr>
+    <tr><td>Tuesday</td><td>2.4</td></tr></tbody></table><div class="caption">Levels in metres</div>
+    <figure><img src="x.png"><figcaption>The old bridge</figcaption></figure><blockquote><p>We have seen worse.</p></blockquote>
+    <p>Read the sources:</p><ul><li><a href="/a">Survey of the river</a></li><li><a href="/b">Flood map</a></li></ul></section></article>
+    <section class="comments"><p>First comment, I was there too.</p><p>Nice photographs, thank you.</p></section>
+    <footer>© River News</footer></body></html>"""
+    assert main_text(page, train_block_model()).split("\n\n") == [
+        "River levels", "Overview", "The river rose again this week.", "Figures", "Day", "Level", "Monday", "2.1", "Tuesday",
+        "2.4", "Levels in metres", "The old bridge", "We have seen worse.", "Read the sources:", "Survey of the river", "Flood map"]
+    parts = "<main><h1>Two parts</h1><section><p>The first part is short.</p></section><section><p>So is the second.</p></section></main>"
+    assert main_text(parts, train_block_model()) == "Two parts\n\nThe first part is short.\n\nSo is the second."
+
+
+def test_deep_nesting_and_unfinished_tags_take_seconds():
+    start = time.perf_counter()
+    assert len(leaf_blocks("<div>x" * 100_000)) == 100_000
+    assert leaf_blocks("a" + "<p " * 100_000)[0].text == "a" and leaf_blocks("a" + "<!" * 100_000)[0].text == "a"
+    assert leaf_blocks("<b>" * 50_000 + "x" + "</i>" * 50_000)[0].text == "x"
+    assert time.perf_counter() - start < 20
