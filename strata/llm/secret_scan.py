@@ -39,11 +39,13 @@ NAME_SCORES = {
 }
 SUSPICIOUS = 4
 
-_NAME = r"[A-Za-z_$][\w$]*(?:(?:\.|->|::|-)[A-Za-z_$][\w$]*)*"
+_NAME = r"[A-Za-z_$][\w$]*+(?:(?:\.|->|::|-)[A-Za-z_$][\w$]*+)*+"
+#: Where a name may begin: not within another one, so that no part of it is read twice.
+_NAME_START = r"(?<![\w$])(?<![\w$][.-])(?<![\w$]->)(?<![\w$]::)"
 _QUOTED = r'"(?:[^"\\\n]|\\.)*"|' + r"'(?:[^'\\\n]|\\.)*'|`[^`]*`"
 _OPERAND = rf"(?:{_QUOTED}|(?:[^\s\"'`,;+#(){{}}\[\]<>]++|(?<=\$)\{{\w+\}})+)"
 _ASSIGNMENT = re.compile(
-    rf"""["'\[]*(?P<name>{_NAME})["'\]]*[ \t]*(?::=|=>|[:=](?![:=]))[ \t]*(?P<value>{_OPERAND}(?:[ \t]*\+[ \t]*{_OPERAND})*)"""
+    rf"""{_NAME_START}(?P<name>{_NAME})["'\]]*+[ \t]*+(?::=|=>|[:=](?![:=]))[ \t]*(?P<value>{_OPERAND}(?:[ \t]*\+[ \t]*{_OPERAND})*)"""
     rf"""|<(?P<tag>{_NAME})>(?P<inner>[^<>\s]+)</""", re.ASCII)
 _PART = re.compile(_OPERAND)
 _PLAIN_NAME = re.compile(_NAME, re.ASCII)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 from strata.llm.secret_scan import document_secrets, find_secrets, scan_text
 
@@ -68,3 +69,10 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None), (1, ""), (1, "x" * 200_000 + "token=abcdef")], "doc_id long, text string")
     assert [[tuple(s) for s in r.secrets] for r in find_secrets(docs).collect()] == [[], [], [("assign", 200_000, 200_012)]]
     assert find_secrets(docs.limit(0)).count() == 0
+
+
+def test_very_long_words_take_seconds():
+    start = time.perf_counter()
+    for word in ("deadbeef" * 125_000, "a.b-" * 250_000, "'" * 1_000_000, "token" * 200_000):
+        scan_text("author token " + word)
+    assert time.perf_counter() - start < 30
