@@ -83,9 +83,14 @@ def count_chunks(docs: DataFrame, by: list[str], marks: np.ndarray | None = None
         for table in _blocks(batches):
             words = pc.ascii_split_whitespace(table["text"].combine_chunks().cast(pa.large_string()))
             chunks = pc.list_flatten(words).dictionary_encode()
-            uses = chunks.indices.to_numpy().astype(np.int64) * len(table) + pc.list_parent_indices(words).to_numpy()
+            uses = chunks.indices.to_numpy().astype(np.int64)
+            uses *= len(table)
+            uses += pc.list_parent_indices(words).to_numpy()
+            # The words of a block take the most memory and are no longer needed.
+            chunks = chunks.dictionary
+            del words
             if marks is not None:
-                places = np.fromiter(map(crc32, chunks.dictionary.cast(pa.large_binary()).to_pylist()), dtype=np.int64) % MARKS
+                places = np.fromiter(map(crc32, chunks.cast(pa.large_binary()).to_pylist()), dtype=np.int64) % MARKS
                 uses = uses[(marks[places >> 3] >> (places & 7) & 1).astype(bool)[uses // len(table)]]
             held, times = np.unique(uses, return_counts=True)
             columns = [table[c].combine_chunks().dictionary_encode() for c in by]
@@ -95,7 +100,7 @@ def count_chunks(docs: DataFrame, by: list[str], marks: np.ndarray | None = None
             of_group = np.unravel_index(cells % groups, [len(c.dictionary) for c in columns])
             yield pa.RecordBatch.from_arrays([
                 *[c.dictionary.take(pa.array(at)) for c, at in zip(columns, of_group)],
-                chunks.dictionary.take(pa.array(cells // groups)).cast(pa.string()),
+                chunks.take(pa.array(cells // groups)).cast(pa.string()),
                 pa.array(np.bincount(cell, minlength=len(cells))),
                 pa.array(np.bincount(cell, weights=times, minlength=len(cells)).astype(np.int64))], names=schema.names)
 
@@ -133,8 +138,9 @@ def terms_of_chunks(docs: DataFrame, least_documents: int) -> DataFrame:
 def count_terms(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """Occurrences ``n`` per language, source and term, for terms frequent in the language."""
     terms = write_table(terms_of_chunks(docs, least_documents), scratch_path(docs.sparkSession, "frequent-terms"))
+    # The terms are few beside the counts, so they are looked up in a hash table per partition.
     return (count_chunks(docs, ["lang", "source"], mark_chunks(terms)).drop("documents")
-            .join(terms, ["lang", "chunk"]).groupBy("lang", "source", "term").agg(F.sum("n").alias("n")))
+            .join(terms.hint("shuffle_hash"), ["lang", "chunk"]).groupBy("lang", "source", "term").agg(F.sum("n").alias("n")))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
