@@ -3,8 +3,8 @@
 Texts are cut at white space into chunks, which are counted per block of documents.  Each
 distinct chunk of the corpus is split into terms once, and the terms are joined back to the
 counts.  A term that reaches a document through several chunks, such as ``word`` and
-``word,``, still counts that document once.  Rare terms are found first and left out of the
-counts per source, which keeps the shuffled data small.
+``word,``, still counts that document once.  Which terms are frequent enough is found first, so
+only those are counted per source.
 
 All shares are whole billionths computed in integers, so results do not depend on the order
 of additions.
@@ -13,7 +13,6 @@ of additions.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from strata.llm.shingles import word_hashes
 from strata.llm.tables import corpus_session, read_table, slices
 from strata.session import checkpoint_dir, scratch_path
 from strata.sources.sinks import write_table
@@ -41,7 +41,7 @@ BLOCK_BYTES = 32 << 20
 #: Bits of the map that tells blocks which chunks are still wanted.
 MARKS = 1 << 24
 #: Shares compared at once: sources times terms.
-TILE = 1 << 20
+TILE = 1 << 16
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -60,11 +60,20 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting).combine_chunks()
 
 
+def _places(chunks: pa.Array) -> np.ndarray:
+    """The bit of each chunk in a map of :data:`MARKS` bits, by the hash of its first word."""
+    hashes, first = word_hashes(chunks)
+    return (np.append(hashes, np.uint64(0))[first[:-1]] % np.uint64(MARKS)).astype(np.int64)
+
+
 def mark_chunks(chunks: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which every given chunk has set the bit of its hash."""
-    place = F.crc32(F.col("chunk").cast("binary")) % MARKS
-    parts = chunks.groupBy(F.shiftright(place, 15).alias("part")).agg(
-        F.bitmap_construct_agg(place % (1 << 15)).alias("bits")).collect()
+    """A bitmap of fixed size in which every given chunk has set its bit."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_places(batch.column("chunk")))], names=["place"])
+
+    parts = (chunks.select("chunk").mapInArrow(run, "place long").groupBy(F.shiftright("place", 15).alias("part"))
+             .agg(F.bitmap_construct_agg(F.col("place") % (1 << 15)).alias("bits")).collect())
     marks = np.zeros((MARKS >> 15, 1 << 12), dtype=np.uint8)
     for row in parts:
         marks[row["part"]] = np.frombuffer(row["bits"], dtype=np.uint8)
@@ -81,28 +90,37 @@ def count_chunks(docs: DataFrame, by: list[str], marks: np.ndarray | None = None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _blocks(batches):
+            columns = [table[c].combine_chunks().dictionary_encode() for c in by]
+            sizes = [len(c.dictionary) for c in columns]
+            group = np.ravel_multi_index([c.indices.to_numpy() for c in columns], sizes)
+            # Documents are numbered group by group, so sorted uses of a chunk are in groups too.
+            in_order = np.argsort(group, kind="stable")
+            number = np.empty(len(table), dtype=np.int64)
+            number[in_order] = np.arange(len(table))
+
             words = pc.ascii_split_whitespace(table["text"].combine_chunks().cast(pa.large_string()))
-            chunks = pc.list_flatten(words).dictionary_encode()
-            uses = chunks.indices.to_numpy().astype(np.int64)
+            coded = pc.list_flatten(words).dictionary_encode()
+            chunks, uses = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+            wanted = None
+            if marks is not None:
+                places = _places(chunks)
+                wanted = (marks[places >> 3] >> (places & 7) & 1).astype(bool)[uses]
             uses *= len(table)
-            uses += pc.list_parent_indices(words).to_numpy()
+            uses += number[pc.list_parent_indices(words).to_numpy()]
             # The words of a block take the most memory and are no longer needed.
-            chunks = chunks.dictionary
-            del words
-            if marks is not None:
-                places = np.fromiter(map(crc32, chunks.cast(pa.large_binary()).to_pylist()), dtype=np.int64) % MARKS
-                uses = uses[(marks[places >> 3] >> (places & 7) & 1).astype(bool)[uses // len(table)]]
-            held, times = np.unique(uses, return_counts=True)
-            columns = [table[c].combine_chunks().dictionary_encode() for c in by]
-            group = np.ravel_multi_index([c.indices.to_numpy() for c in columns], [len(c.dictionary) for c in columns])
-            groups = int(group.max()) + 1
-            cells, cell = np.unique(held // len(table) * groups + group[held % len(table)], return_inverse=True)
-            of_group = np.unravel_index(cells % groups, [len(c.dictionary) for c in columns])
+            del words, coded
+            uses = np.sort(uses if wanted is None else uses[wanted])
+            if not len(uses):
+                continue
+            chunk = uses // len(table)
+            groups = group[in_order][uses - chunk * len(table)]
+            new = np.append(True, (chunk[1:] != chunk[:-1]) | (groups[1:] != groups[:-1]))
+            starts = np.flatnonzero(new)
+            documents = np.add.reduceat(np.append(True, uses[1:] != uses[:-1]), starts, dtype=np.int64)
             yield pa.RecordBatch.from_arrays([
-                *[c.dictionary.take(pa.array(at)) for c, at in zip(columns, of_group)],
-                chunks.take(pa.array(cells // groups)).cast(pa.string()),
-                pa.array(np.bincount(cell, minlength=len(cells))),
-                pa.array(np.bincount(cell, weights=times, minlength=len(cells)).astype(np.int64))], names=schema.names)
+                *[c.dictionary.take(pa.array(at)) for c, at in zip(columns, np.unravel_index(groups[starts], sizes))],
+                chunks.take(pa.array(chunk[starts])).cast(pa.string()), pa.array(documents),
+                pa.array(np.diff(np.append(starts, len(uses))))], names=schema.names)
 
     return docs.select(*by, "text").mapInArrow(run, schema)
 
@@ -139,7 +157,7 @@ def count_terms(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> Data
     """Occurrences ``n`` per language, source and term, for terms frequent in the language."""
     terms = write_table(terms_of_chunks(docs, least_documents), scratch_path(docs.sparkSession, "frequent-terms"))
     # The terms are few beside the counts, so they are looked up in a hash table per partition.
-    return (count_chunks(docs, ["lang", "source"], mark_chunks(terms)).drop("documents")
+    return (count_chunks(docs, ["lang", "source"]).drop("documents")
             .join(terms.hint("shuffle_hash"), ["lang", "chunk"]).groupBy("lang", "source", "term").agg(F.sum("n").alias("n")))
 
 
