@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from strata.operators.intervals import overlapping_periods
 from strata.operators.sessions import event_funnel as funnel
-from strata.plans import (analytics, audit, behaviour, changes, customers, estimates, feed, forecast, insights, reports,
-                          silver)
+from strata.plans import (analytics, audit, behaviour, changes, customers, estimates, feed, forecast, insights, predictions,
+                          reports, silver)
 from strata.plans.publish import Publication
 from strata.plans.refresh import (PublishedWarehouse, audit_folder, default_warehouse_root, silver_relations, update_with_deliveries,
                                   write_fact, write_version)
@@ -575,6 +575,17 @@ def next_purchase_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
     return behaviour.next_purchase_patterns(_wh(spark, source_dir).sales)
 
 
+def reorder_probability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How probably each customer orders again within the next two months."""
+    return predictions.reorder_probability(_wh(spark, source_dir).sales)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for each customer that they never bought and most probably buy next."""
+    wh = _wh(spark, source_dir)
+    return predictions.product_recommendations(wh.sales, wh.products)
+
+
 def event_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users who view, then click, then purchase within a day."""
     return funnel(read_events(configure(spark), source_dir), ["view", "click", "purchase"])

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from strata.plans.silver import clean_customer_columns
 
@@ -39,10 +35,12 @@ def customer_history(raw: DataFrame) -> DataFrame:
                           F.date_sub(following, 1).alias("valid_to"), following.isNull().alias("is_current"))
 
 
-@F.pandas_udf(StringType())
-def _composed(names: pd.Series) -> pd.Series:
-    """Unicode form in which a letter and its accent are one character."""
-    return names.map(lambda name: unicodedata.normalize("NFC", name), na_action="ignore")
+def _composed(text: Column) -> Column:
+    """Unicode form in which a letter and its accent are one character; empty for null.
+
+    Spark has no function for it, but calls the Unicode library that its collations use.
+    """
+    return F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), F.coalesce(text, F.lit("")), F.lit(False))
 
 
 def _with_gaps(text: Column) -> Column:
