@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -130,17 +131,24 @@ def nearest_by_inner_product(table: DataFrame, is_query: Column, count: int = 20
 
     Returns ``(query_id, rank, <id>, score)``, ranks from 1, equal scores by smaller id.  All
     rows are searched, though a neighbour can be missed with a probability of about
-    ``1 - CONFIDENCE``.  Vectors that are null, zero, of unusual length or hold null or
-    non-finite components take no part.  Ids are expected to be unique.
+    ``1 - CONFIDENCE``.  Vectors that are null, zero or hold null or non-finite components
+    take no part, and those of another length than the query's are not among its
+    neighbours.  Ids are expected to be unique.
     """
     spark = table.sparkSession
     checkpoint_dir(spark)
     vectors = usable_vectors(table, id_col, vector_col, F.coalesce(is_query, F.lit(False)).alias("asks"))
+    lengths = vectors.where("asks").select(F.size("vector")).distinct().toPandas().iloc[:, 0].tolist()
+    found = [_nearest_of_length(vectors.where(F.size("vector") == length), count) for length in sorted(lengths)]
+    nothing = spark.createDataFrame([], "query_id long, rank int, id long, score double")
+    return reduce(DataFrame.union, found or [nothing]).withColumnRenamed("id", id_col)
+
+
+def _nearest_of_length(vectors: DataFrame, count: int) -> DataFrame:
+    """The same for ``vectors(id, vector, asks)`` of one length, some of which ask."""
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     total, asking, norm = vectors.agg(F.count("*"), F.count_if("asks"), F.max(squares)).first()
     wanted = F.col("query_id"), F.col("score").desc(), F.col("id")
-    if not total or not asking:
-        return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
     cells = min(MOST_CELLS, max(1, -(-total // CELL_POINTS)))
     sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, SAMPLE_POINTS / total))
     drawn = matrix(sample.select("vector").toArrow().column("vector"))
@@ -211,7 +219,7 @@ def nearest_by_inner_product(table: DataFrame, is_query: Column, count: int = 20
              .withColumn("bound", F.coalesce("bound", nothing))
              .mapInArrow(spread, "id long, vector array<double>, place array<double>, block int, bound double, cell long, part long"))
     ranked = run(asked).withColumn("rank", F.row_number().over(Window.partitionBy(wanted[0]).orderBy(*wanted[1:])))
-    return ranked.where(F.col("rank") <= count).select("query_id", "rank", F.col("id").alias(id_col), "score")
+    return ranked.where(F.col("rank") <= count).select("query_id", "rank", "id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Random projections turn a vector into points of eight dimensions, each of which
 to the cell of its nearest E8 lattice point.  Close vectors mostly share a cell or lie in
 neighbouring ones, so every vector is also filed in the cells that it nearly belongs to.
 Vectors that meet in a cell are verified by their cosine.  The links of each connected
-group are then counted among all its members.
+group are then counted among all its members.  Equal vectors are compared as one.
 """
 
 from __future__ import annotations
@@ -24,13 +24,13 @@ from strata.llm.tables import read_table
 from strata.llm.vectors import matrix, usable_vectors
 from strata.session import checkpoint_dir
 
-TABLES = 10
+TABLES = 14
 #: Lattice points that form one cell name; more of them make cells smaller.
 POINTS = 2
 #: Neighbouring cells of each lattice point in which a vector is filed too.
 PROBES = 2
 #: Lattice units in which the distance of two unit vectors is measured.
-SCALE = 1.3
+SCALE = 1.6
 BLOCK_VECTORS = 512
 
 
@@ -87,12 +87,14 @@ def lattice_cells(vectors: np.ndarray, tables: int = TABLES, points: int = POINT
 def _cells(vectors: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                rows = matrix(batch.column("vector"))
+            sizes = batch.column("size").to_numpy()
+            for size in np.unique(sizes):
+                part = batch.filter(pa.array(sizes == size))
+                rows = matrix(part.column("vector"))
                 cells = lattice_cells(rows / np.linalg.norm(rows, axis=1, keepdims=True))
                 offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * cells.shape[1])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), batch.column("label"), pa.ListArray.from_arrays(offsets, pa.array(cells.ravel()))],
+                    [part.column("id"), part.column("label"), pa.ListArray.from_arrays(offsets, pa.array(cells.ravel()))],
                     names=["id", "label", "cells"])
 
     found = vectors.mapInArrow(run, "id long, label string, cells array<long>")
@@ -114,12 +116,16 @@ def link_similar_vectors(table: DataFrame, similarity: float = 0.93, id_col: str
 
     Returns a row for each input row: the id, ``n_links`` (other vectors linked to it),
     ``component_id`` (smallest id reachable by links) and ``kept`` (whether that is the
-    row itself).  Rows without a label, and vectors that are null, zero, of unusual length
-    or hold null or non-finite components, link to nothing.  Ids are expected to be unique.
+    row itself).  Rows without a label, and vectors that are null, zero or hold null or
+    non-finite components, link to nothing, and vectors of different lengths not to each
+    other.  Ids are expected to be unique.
     """
     checkpoint_dir(table.sparkSession)
     vectors = usable_vectors(table.where(F.col(label_col).isNotNull()), id_col, vector_col,
                              F.col(label_col).cast("string").alias("label"))
+    # Equal vectors have the same links, so one of them stands for all.
+    classes = (vectors.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+               .withColumn("size", F.size("vector")).checkpoint())
 
     def roots(group: pa.Table) -> pa.Table:
         ids, linked = _links(group, similarity)
@@ -131,17 +137,21 @@ def link_similar_vectors(table: DataFrame, similarity: float = 0.93, id_col: str
         if group.column("left")[0] != group.column("right")[0]:
             block = group.column("block").to_numpy()
             linked &= block[:, None] != block[None, :]
-        return pa.table({"id": ids, "links": linked.sum(axis=1)})
+        return pa.table({"id": ids, "links": linked @ group.column("copies").to_numpy()})
 
-    rows = vectors.select("id", "vector")
-    met = place_in_blocks(_cells(vectors), BLOCK_VECTORS)
-    edges = met.join(rows, "id").groupBy("bucket", "left", "right").applyInArrow(roots, "a long, b long")
+    rows = classes.select("id", "vector", "copies", "size")
+    keys = ["size", "bucket", "left", "right"]
+    met = place_in_blocks(_cells(classes), BLOCK_VECTORS)
+    edges = met.join(rows, "id").groupBy(*keys).applyInArrow(roots, "a long, b long")
     components = connected_components(edges).checkpoint()
     groups = place_in_blocks(components.select(F.col("node").alias("id"), F.lit(0).alias("band"), F.col("component").alias("hash")),
                              BLOCK_VECTORS)
-    links = (groups.join(rows, "id").groupBy("bucket", "left", "right").applyInArrow(counts, "id long, links long")
-             .groupBy("id").agg(F.sum("links").alias("n_links")))
-    found = components.withColumnRenamed("node", "id").join(links, "id")
+    links = (groups.join(rows, "id").groupBy(*keys).applyInArrow(counts, "id long, links long")
+             .groupBy("id").agg(F.sum("links").alias("links")))
+    linked = (classes.join(components.withColumnRenamed("node", "id"), "id", "left").join(links, "id", "left")
+              .select("label", "vector", F.coalesce("component", "id").alias("component"),
+                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    found = vectors.join(linked, ["label", "vector"]).select("id", "component", "n_links")
     component = F.coalesce("component", "id")
     return (table.select(F.col(id_col).cast("long").alias("id")).join(found, "id", "left")
             .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),

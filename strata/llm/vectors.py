@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str, *others: str) -> DataFrame:
     """Rows ``(id, vector, *others)`` whose vector can be compared, as doubles.
 
-    Left out are rows without an id and vectors that are null, all zeros, or hold null or
-    non-finite components, as well as those of another length than most.
+    Left out are rows without an id, and vectors that are null, all zeros, or hold null or
+    non-finite components.  Vectors of different lengths cannot be compared with each other.
     """
-    size = table.where(F.col(vector_col).isNotNull()).agg(F.mode(F.size(vector_col), True)).first()[0]
     vector = F.col(vector_col).cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = F.col(id_col).isNotNull() & (F.size(vector) == F.lit(size)) & finite & F.exists(vector, lambda x: x != 0)
+    usable = F.col(id_col).isNotNull() & finite & F.exists(vector, lambda x: x != 0)
     return table.where(usable).select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"), *others)
 
 

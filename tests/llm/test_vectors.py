@@ -101,5 +101,23 @@ def test_few_equal_and_no_vectors(spark):
     assert nearest_by_inner_product(none, F.lit(True)).count() == link_similar_vectors(none).count() == 0
 
 
+def test_vectors_of_equal_length_are_compared(spark):
+    rows = [(k, [1, k], 0) for k in range(1, 5)] + [(10, [1, 2, 3], 0), (11, [1, 2, 3], 0), (12, [2, 4, 6.1], 0), (13, [5], 0)]
+    links = {r.vec_id: (r.n_links, r.component_id) for r in link_similar_vectors(_table(spark, rows)).collect()}
+    assert links[10] == links[11] == links[12] == (2, 10) and links[13] == (0, 13) and links[1][1] == 1
+    found = nearest_by_inner_product(_table(spark, rows), F.col("vec_id").isin(4, 10, 13), count=5)
+    assert [tuple(r)[:3] for r in found.orderBy("query_id", "rank").collect()] == [
+        (4, 1, 3), (4, 2, 2), (4, 3, 1), (10, 1, 12), (10, 2, 11)]
+
+
+def test_links_of_copies_and_near_copies(spark):
+    """Made-up groups: equal vectors, others close to them, and equal ones under another label."""
+    rows = [(i, v, None if label is None else 0) for i, v, label in _made_up_vectors(120)]
+    rows += [(1000 + 200 * n + i, v, label) for n in range(3) for i, v, label in rows[:120]]
+    rows += [(3000 + i, v, 1) for i, v, _ in rows[:40]]
+    found = link_similar_vectors(_table(spark, rows)).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == _brute_links(rows, 0.93)
+
+
 def test_chi_square_quantile():
     assert chi_square_quantile(0.95, 10) == pytest.approx(18.307, abs=1e-3)
