@@ -30,8 +30,13 @@ ACCOUNT = r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(
 #: Titles that announce a name, by gender.
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Mademoiselle|Señora|Sra|Señorita|Госпожа|г-жа"
 MALE_TITLES = "Mr|Herrn|Herr|Monsieur|Señor|Sr|Господин|г-н"
+#: Titles of women and men alike.
+OTHER_TITLES = "Dr|Doctor|Doktor|Prof|Professor|Доктор|Профессор"
+TITLES = rf"(?:(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\.? )++"
 NAME_WORD = r"\p{Lu}\p{L}*(?:(?!['’]s(?!\p{L}))['’-]\p{L}+)*"
-NAME = rf"(?<![\p{{L}}\d])(?:{FEMALE_TITLES}|{MALE_TITLES})\.? {NAME_WORD}(?: {NAME_WORD})?"
+NAME = rf"(?<![\p{{L}}\d]){TITLES}{NAME_WORD}(?: {NAME_WORD})?"
+#: Names that are a verb where a subject follows, as in "Will you come?".
+VERBS = r"(?:Will|May) (?:I|you|he|she|it|we|they|the|this|that|these|those|there|my|your|his|her|its|our|their)(?!\p{L})"
 
 #: Entities start where no letter or digit comes before.  Looking for that place and for a
 #: possible first character saves trying every kind at every character.
@@ -55,7 +60,35 @@ def find_private(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)), F.array().cast("array<string>"))
 
 
-def _parts(entity: Column) -> Column:
+def _gender(entity: Column) -> Column:
+    """Kind of given name that the title of an entity announces."""
+    return (F.when(entity.rlike(rf"(?:^| )(?:{FEMALE_TITLES})\.? "), "female")
+            .when(entity.rlike(rf"(?:^| )(?:{MALE_TITLES})\.? "), "male").otherwise("given"))
+
+
+def _given_names(found: Column, kind: str) -> Column:
+    """Given names of this kind in the full names among the entities of a text."""
+    full = F.filter(found, lambda entity: entity.rlike(rf"^{TITLES}{NAME_WORD} {NAME_WORD}$") & (_gender(entity) == kind))
+    return F.array_distinct(F.transform(full, _first_name))
+
+
+def _first_name(entity: Column) -> Column:
+    return F.lower(F.regexp_extract(entity, rf"^{TITLES}({NAME_WORD})", 1))
+
+
+def _first_kind(entity: Column) -> Column:
+    """Kind of the first name after a title, given the columns ``female``, ``male`` and ``given``.
+
+    A name that stands alone there is a given name if a full name of the same text has it
+    as one, and a surname otherwise.
+    """
+    first, own = _first_name(entity), _gender(entity)
+    return (F.when((own != "male") & F.array_contains("female", first), "female")
+            .when((own != "female") & F.array_contains("male", first), "male")
+            .when(F.array_contains("given", first), "given").otherwise("surname"))
+
+
+def _parts(entity: Column, first_kind: Column) -> Column:
     """Split an entity into ``(kind, text)`` parts that are replaced independently.
 
     Parts of kind ``as_is`` stay.  A country code and a title are such parts, so the same
@@ -64,12 +97,11 @@ def _parts(entity: Column) -> Column:
     def part(kind: str | Column, text: Column) -> Column:
         return F.struct((F.lit(kind) if isinstance(kind, str) else kind).alias("kind"), text.alias("text"))
 
-    title = F.regexp_extract(entity, rf"^(?:{FEMALE_TITLES}|{MALE_TITLES})\.? ", 0)
+    title = F.regexp_extract(entity, rf"^{TITLES}", 0)
     names = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), " ")
-    given = F.when(title.rlike(f"^(?:{FEMALE_TITLES})"), "female").otherwise("male")
-    name = F.when(F.size(names) > 1, F.array(part("as_is", title), part(given, names[0]), part("as_is", F.lit(" ")),
+    name = F.when(F.size(names) > 1, F.array(part("as_is", title), part(first_kind, names[0]), part("as_is", F.lit(" ")),
                                              part("surname", F.element_at(names, -1)))
-                  ).otherwise(F.array(part("as_is", title), part("surname", names[0])))
+                  ).otherwise(F.array(part("as_is", title), part(first_kind, names[0])))
     country = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0)
     kind = (F.when(entity.rlike("@"), "email").when(entity.rlike(rf"^{IPV4}$"), "address")
             .when(entity.rlike(r"^\p{L}"), "account").otherwise("number"))
@@ -170,7 +202,7 @@ def _untitled(names: Column) -> Column:
     words = F.filter(names["entity"], lambda name: F.length(name) > 1)
     # In falling order, a double name comes before its first half.
     either = F.array_join(F.sort_array(words, asc=False), "|")
-    return F.when(F.size(words) > 0, F.concat(F.lit(r"(?<![\p{L}\d])(?=\p{Lu})(?iu:"), either, F.lit(r")(?![\p{L}\d])")))
+    return F.when(F.size(words) > 0, F.concat(F.lit(rf"(?<![\p{{L}}\d])(?=\p{{Lu}})(?!{VERBS})(?iu:"), either, F.lit(r")(?![\p{L}\d])")))
 
 
 def _rename(text: Column, mentions: Column, names: Column) -> Column:
@@ -193,19 +225,22 @@ def replace_private(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
     checkpoint_dir(docs.sparkSession)
     docs = docs.drop("n_private").withColumn("__found", find_private(F.col(text_col)))
     private = docs.where(F.size("__found") > 0).checkpoint()
-    lists = private.select("__found").distinct().checkpoint()
-    parts = (lists.select(F.explode("__found").alias("value")).distinct()
-             .select("value", F.posexplode(_parts(F.col("value"))).alias("at", "part"))
-             .select("value", "at", "part.kind", "part.text", _same_entity(F.col("part.kind"), F.col("part.text")).alias("entity"))
-             ).checkpoint()
+    lists = private.select("__found").distinct().select(
+        "__found", *[_given_names(F.col("__found"), kind).alias(kind) for kind in ("female", "male", "given")]).checkpoint()
+    entities = lists.select("*", F.posexplode("__found").alias("at", "value")).select(
+        "__found", "at", "value", _first_kind(F.col("value")).alias("first_kind"))
+    parts = (entities.select("value", "first_kind").distinct()
+             .select("value", "first_kind", F.posexplode(_parts(F.col("value"), F.col("first_kind"))).alias("at", "part"))
+             .select("value", "first_kind", "at", "part.kind", "part.text",
+                     _same_entity(F.col("part.kind"), F.col("part.text")).alias("entity"))).checkpoint()
     surrogates = assign_surrogates(parts.where("kind != 'as_is'").select("kind", "entity"), key)
     written = (parts.join(surrogates, ["kind", "entity"], "left")
                .withColumn("new", F.when(F.col("kind") == "as_is", F.col("text"))
                            .otherwise(_spelled(F.col("kind"), F.col("text"), F.col("surrogate"))))
-               .groupBy("value").agg(
+               .groupBy("value", "first_kind").agg(
                    F.array_join(F.array_sort(F.collect_list(F.struct("at", "new")))["new"], "").alias("new"),
-                   F.collect_list(F.when(F.col("kind").isin("female", "male", "surname"), F.struct("entity", "surrogate"))).alias("names")))
-    replacements = (lists.select("__found", F.posexplode("__found").alias("at", "value")).join(written, "value")
+                   F.collect_list(F.when(F.col("kind").isin("female", "male", "given", "surname"), F.struct("entity", "surrogate"))).alias("names")))
+    replacements = (entities.join(written, ["value", "first_kind"])
                     .groupBy("__found").agg(F.array_sort(F.collect_list(F.struct("at", "new", "names"))).alias("__new"))
                     .select("__found", F.col("__new.new").alias("__new"), F.array_distinct(F.flatten("__new.names")).alias("__names")))
     names = F.col("__names")

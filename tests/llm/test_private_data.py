@@ -59,6 +59,26 @@ def test_names_are_also_replaced_without_a_title(spark):
     assert found[6] == found[2].upper() and new[1].startswith("Smith is nobody")
 
 
+def test_one_person_has_one_surrogate(spark):
+    # Invented people.
+    new = _replaced(spark, ["Miss Anna Smith came. Miss Anna left with Dr. Anna Smith.", "Dr. John Brown and Prof. Brown met Frau Dr. Weber.",
+                            "Mr. Will Young is late. Will you come? Will came.", "Mr. Anna spoke to Mrs. Anna Lee."])
+    first = re.fullmatch(r"Miss (\w+na) (\w+) came\. Miss (\w+) left with Dr\. (\w+) (\w+)\.", new[0])
+    assert first and first[1] == first[3] == first[4] != "Anna" and first[2] == first[5] != "Smith"
+    second = re.fullmatch(r"Dr\. (\w+) (\w+) and Prof\. (\w+) met Frau Dr\. (\w+)\.", new[1])
+    assert second and second[2] == second[3] and not {"John", "Brown", "Weber"} & set(second.groups())
+    third = re.fullmatch(r"Mr\. (\w+) (\w+) is late\. Will you come\? (\w+) came\.", new[2])
+    assert third and third[1] == third[3] != "Will"
+    fourth = re.fullmatch(r"Mr\. (\w+) spoke to Mrs\. (\w+na) (\w+)\.", new[3])
+    assert fourth and fourth[1] != fourth[2]
+
+
+def test_repeated_rows_are_treated_alike(spark):
+    # An invented address.
+    new = _replaced(spark, ["Ask zoe@mail.example.com."] * 5 + [None] * 2)
+    assert len(set(new[:5])) == 1 and "zoe" not in new[0] and new[5:] == [None, None]
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # Nearly a tenth of all three-digit numbers, so first draws collide.
     rows = [("number", f"{k:03}") for k in range(0, 1000, 11)]
