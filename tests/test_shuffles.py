@@ -22,3 +22,15 @@ def test_tables_by_year_are_written_without_a_shuffle(spark, tmp_path, monkeypat
     stored = publish.write_layer(lines, str(tmp_path / "lines"), "day")
     assert "Rebalance" not in plans[0]
     assert sorted(r.id for r in stored.collect()) == [1, 2, 3]
+
+
+def test_customer_report_repeats_no_line_for_its_distinct_counts(spark):
+    fact = spark.createDataFrame(
+        [(1, "A", "B", None, "o1", "p1", 5, 1, None), (1, "A", "B", None, "o1", "p2", 5, 1, None),
+         (None, None, None, None, "o2", "p1", 7, 1, None), (None, None, None, None, "o3", "p1", 7, 2, None)],
+        "customer_id long, first_name string, last_name string, birthday date, order_number string, "
+        "product_key string, sales int, quantity int, order_date date")
+    report = reports.customer_report(fact)
+    assert "Expand" not in _plan(report)
+    got = {r.customer_id: (r.total_orders, r.total_sales, r.total_quantity, r.total_products) for r in report.collect()}
+    assert got == {1: (1, 10, 2, 2), None: (2, 14, 3, 1)}
