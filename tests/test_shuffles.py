@@ -34,3 +34,14 @@ def test_customer_report_repeats_no_line_for_its_distinct_counts(spark):
     assert "Expand" not in _plan(report)
     got = {r.customer_id: (r.total_orders, r.total_sales, r.total_quantity, r.total_products) for r in report.collect()}
     assert got == {1: (1, 10, 2, 2), None: (2, 14, 3, 1)}
+
+
+def test_product_texts_are_not_shuffled_with_each_customer(spark):
+    fact = spark.createDataFrame(
+        [("p", "old", "c", None, 1), ("p", "new", "c", None, 1), ("p", "new", "c", None, 2), (None, None, None, None, None)],
+        "product_key string, product_name string, epx_category string, epx_sub_subcategory string, customer_id long"
+    ).selectExpr("*", "'o' order_number", "4 sales", "2 quantity", "date'2024-01-01' order_date")
+    report = reports.product_report(fact)
+    counting = [line for line in _plan(report).splitlines() if "Aggregate" in line and "customer_id" in line]
+    assert counting and not any("product_name" in line.split("], [")[0] for line in counting)
+    assert {(r.product_name, r.total_customers) for r in report.collect()} == {("old", 1), ("new", 2), (None, 0)}
