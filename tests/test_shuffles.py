@@ -45,3 +45,11 @@ def test_product_texts_are_not_shuffled_with_each_customer(spark):
     counting = [line for line in _plan(report).splitlines() if "Aggregate" in line and "customer_id" in line]
     assert counting and not any("product_name" in line.split("], [")[0] for line in counting)
     assert {(r.product_name, r.total_customers) for r in report.collect()} == {("old", 1), ("new", 2), (None, 0)}
+
+
+def test_upsert_finds_the_latest_updates_once(spark):
+    base = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    updates = spark.createDataFrame([(2, "c"), (2, "d"), (3, "e")], "id int, v string")
+    merged = upsert(base, updates, ["id"], [updates["v"]])
+    assert "max_by" not in _plan(merged)
+    assert sorted(map(tuple, merged.collect())) == [(1, "a"), (2, "d"), (3, "e")]
