@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from strata.operators.upsert import latest_by_key
 from strata.plans import rules
 from strata.plans.feed import MERGE_KEYS, MERGE_ORDER
+from strata.session import scratch_path
+from strata.sources.sinks import write_table
 from strata.streaming.feed_stream import LATE_AFTER_DAYS, utc_date
 
 
@@ -59,14 +61,20 @@ def products_bought_together(raw_sales: DataFrame) -> DataFrame:
     A product counts once per order.  Pairs are formed within an order only, so their
     number depends on how many products an order has, not on how popular they are.
     """
-    baskets = raw_sales.select(F.col("sls_ord_num").alias("_order"), F.col("sls_prd_key").alias("product")).distinct()
-    orders = baskets.groupBy("product").agg(F.count(F.lit(1)).cast("long").alias("_orders"))
-    total = baskets.agg(F.countDistinct("_order")).scalar()
-    first, second = baskets.withColumnRenamed("product", "product_a"), baskets.withColumnRenamed("product", "product_b")
-    pairs = (first.join(second, "_order").where("product_a < product_b").groupBy("product_a", "product_b")
-             .agg(F.count(F.lit(1)).cast("long").alias("orders_together")))
-    return (pairs.join(orders.select(F.col("product").alias("product_a"), F.col("_orders").alias("orders_a")), "product_a")
-            .join(orders.select(F.col("product").alias("product_b"), F.col("_orders").alias("orders_b")), "product_b")
+    baskets = write_table(raw_sales.groupBy(F.col("sls_ord_num").alias("_order"))
+                          .agg(F.collect_set("sls_prd_key").alias("products")),
+                          scratch_path(raw_sales.sparkSession, "baskets"))
+    orders = (baskets.select(F.explode("products").alias("product")).groupBy("product")
+              .agg(F.count(F.lit(1)).cast("long").alias("_orders")))
+    total = baskets.agg(F.count("_order")).scalar()
+    pairs = (baskets.where(F.col("_order").isNotNull() & (F.size("products") > 1))
+             .select("products", F.explode("products").alias("product_a"))
+             .select("product_a", F.explode("products").alias("product_b")).where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).cast("long").alias("orders_together")))
+    # One short row per product, so the many pairs stay where they are.
+    first, second = (F.broadcast(orders.select(F.col("product").alias(f"product_{side}"), F.col("_orders").alias(f"orders_{side}")))
+                     for side in "ab")
+    return (pairs.join(first, "product_a").join(second, "product_b")
             .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
                     (F.col("orders_together").cast("double") * total / F.col("orders_a") / F.col("orders_b")).alias("lift")))
 

@@ -53,3 +53,10 @@ def test_upsert_finds_the_latest_updates_once(spark):
     merged = upsert(base, updates, ["id"], [updates["v"]])
     assert "max_by" not in _plan(merged)
     assert sorted(map(tuple, merged.collect())) == [(1, "a"), (2, "d"), (3, "e")]
+
+
+def test_product_pairs_are_formed_inside_each_order(spark):
+    lines = spark.createDataFrame([("o", "a"), ("o", "b"), ("o", "b"), ("n", "a"), (None, "b")], "sls_ord_num string, sls_prd_key string")
+    pairs = insights.products_bought_together(lines)
+    assert _plan(pairs).count("Join Inner") == 2
+    assert [tuple(r) for r in pairs.collect()] == [("a", "b", 1, 2, 2, 0.5)]
