@@ -7,7 +7,10 @@ entity tables, never over fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import (month_start, normalize_country, round_ratio, scaled_ratio,
@@ -16,6 +19,8 @@ from strata.operators.ranking import top_k, with_gapped_rank
 from strata.operators.timeseries import previous_value, running_sum
 from strata.plans import rules
 from strata.plans.silver import maintenance_label
+from strata.session import scratch_path
+from strata.sources.sinks import write_table
 
 #: Digits kept behind the point of each period's mean price before the running mean.
 MEAN_DIGITS = 18
@@ -353,19 +358,43 @@ def shipping_delays(sales: DataFrame) -> DataFrame:
                  F.count_if(F.col("_d") < 0).cast("long").alias("shipped_before_order")))
 
 
+def _distinct_in_groupings(lines: DataFrame, counted: str, groups: dict[str, str], name: str) -> DataFrame:
+    """Distinct values of ``counted`` in every group of every grouping of a cube.
+
+    All groups of one value are found together, so each line is shuffled once and not
+    once per grouping.  A value meets no more groups than there are, however many lines it has.
+    """
+    def covering(group: Column) -> Column:
+        return F.array(*[F.struct(*[(F.lit(None) if covered else group[c]).cast(lines.schema[c].dataType).alias(c)
+                                    for c, covered in zip(groups, choice)],
+                                  *[F.lit(covered).alias(flag) for flag, covered in zip(groups.values(), choice)])
+                         for choice in product((False, True), repeat=len(groups))])
+
+    held = (lines.where(F.col(counted).isNotNull()).groupBy(counted)
+            .agg(F.collect_set(F.struct(*groups)).alias("_groups")))
+    met = held.select(F.inline(F.array_distinct(F.flatten(F.transform("_groups", covering)))))
+    return met.groupBy(*groups, *groups.values()).agg(F.count(F.lit(1)).alias(name))
+
+
 def sales_subtotals(fact: DataFrame) -> DataFrame:
     """Sales, units, orders and customers by year, country and category, with all subtotals.
 
     ``all_years``, ``all_countries`` and ``all_categories`` mark columns that a row covers
-    completely, so a missing country differs from all countries.  Lines of one order, customer
-    and group are added up first; only these sums are repeated for the eight groupings.
+    completely, so a missing country differs from all countries.  The joined lines are stored
+    first, because sums and both distinct counts read them.
     """
     groups = {"order_year": "all_years", "country": "all_countries", "epx_category": "all_categories"}
-    orders = (fact.where(F.col("order_date").isNotNull())
-              .groupBy(F.year("order_date").alias("order_year"), "country", "epx_category", "order_number", "customer_id")
-              .agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity")))
-    totals = orders.cube(*groups).agg(
+    lines = write_table(fact.where(F.col("order_date").isNotNull())
+                        .select(F.year("order_date").alias("order_year"), "country", "epx_category", "order_number",
+                                "customer_id", "sales", "quantity"), scratch_path(fact.sparkSession, "dated-lines"))
+    sums = lines.groupBy(*groups).agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"))
+    totals = sums.cube(*groups).agg(
         *[(F.grouping(column) == 1).alias(covered) for column, covered in groups.items()],
-        F.sum("sales").alias("total_sales"), F.sum("quantity").alias("total_quantity"),
-        F.countDistinct("order_number").alias("total_orders"), F.countDistinct("customer_id").alias("total_customers"))
-    return totals.select(*groups, *groups.values(), "total_sales", "total_quantity", "total_orders", "total_customers")
+        F.sum("sales").alias("total_sales"), F.sum("quantity").alias("total_quantity"))
+    # Orders and customers are counted apart and put beside the sums of the same group.
+    measures = ["total_sales", "total_quantity", "total_orders", "total_customers"]
+    parts = [totals, _distinct_in_groupings(lines, "order_number", groups, "total_orders"),
+             _distinct_in_groupings(lines, "customer_id", groups, "total_customers")]
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    found = merged.groupBy(*groups, *groups.values()).agg(*[F.max(m).alias(m) for m in measures])
+    return found.fillna(0, ["total_orders", "total_customers"])
