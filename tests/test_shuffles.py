@@ -62,7 +62,7 @@ def test_product_pairs_are_formed_inside_each_order(spark):
     assert [tuple(r) for r in pairs.collect()] == [("a", "b", 1, 2, 2, 0.5)]
 
 
-@pytest.mark.parametrize("name, unwanted", [("sales_subtotals", "order_number")])
+@pytest.mark.parametrize("name, unwanted", [("sales_subtotals", "order_number"), ("product_recommendations", "LeftAnti")])
 def test_groupings_and_candidates_leave_their_lines_in_place(spark, small_dir, name, unwanted):
     plan = _plan(getattr(jobs, name)(spark, small_dir))
     assert not any(unwanted in line for line in plan.splitlines() if "Expand" in line or "Join" in line)
