@@ -37,13 +37,18 @@ def relation_path(root: str, layer: str, name: str, run_id: str | None = None) -
     return folder if run_id is None else f"{folder}/run_id={run_id}"
 
 
-def write_layer(df: DataFrame, path: str, date_col: str | None = None) -> DataFrame:
-    """Write a relation, by year of ``date_col`` if given, and return it as read back."""
+def write_layer(df: DataFrame, path: str, date_col: str | None = None, in_place: bool = False) -> DataFrame:
+    """Write a relation, by year of ``date_col`` if given, and return it as read back.
+
+    Rows of a year are gathered first, else every task writes a file for every year.
+    Adaptive execution splits large years, so files stay of moderate size.  ``in_place``
+    writes each task's rows without moving them: right where tasks are few and large.
+    """
     if date_col is None:
         return write_table(df, path)
-    # Rows of a year are gathered first, else every task writes a file for every year.
-    # Adaptive execution splits large years, so files stay of moderate size.
-    by_year = df.withColumn(YEAR_PARTITION, F.year(date_col)).hint("rebalance", F.col(YEAR_PARTITION))
+    by_year = df.withColumn(YEAR_PARTITION, F.year(date_col))
+    if not in_place:
+        by_year = by_year.hint("rebalance", F.col(YEAR_PARTITION))
     write_table(by_year, path, partition_by=[YEAR_PARTITION])
     return read_layer(df.sparkSession, path, df.columns)
 
@@ -65,10 +70,10 @@ class Publication:
         self.run_id = new_run_id()
         self.written: dict[str, tuple[str, DataFrame]] = {}
 
-    def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Write a relation of this run; returns it as read back."""
+    def write(self, df: DataFrame, layer: str, name: str, in_place: bool = False) -> DataFrame:
+        """Write a relation of this run (see :func:`write_layer`); returns it as read back."""
         path = relation_path(self.root, layer, name, self.run_id)
-        stored = write_layer(df, path, PARTITION_DATES.get(name))
+        stored = write_layer(df, path, PARTITION_DATES.get(name), in_place)
         self.written[name] = (layer, stored)
         return stored
 

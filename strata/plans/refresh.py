@@ -29,6 +29,8 @@ GOLD = ["dim_customers", "dim_products", "fact_sales", "customer_report", "produ
 #: Relations that new order lines change, with the column that holds their sales.
 SALES_RELATIONS = {"silver_sales": "sls_sales_new", "fact_sales": "sales",
                    "customer_report": "total_sales", "product_report": "seg_sales"}
+#: Up to this many current products (some 150 MB) go to every task that builds the fact.
+BROADCAST_PRODUCTS = 500_000
 
 
 def default_warehouse_root(spark: SparkSession) -> str:
@@ -44,12 +46,18 @@ def silver_relations(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def write_fact(run: Publication, silver: Mapping[str, DataFrame]) -> DataFrame:
-    """Write both dimensions and the sales fact, which carries their surrogate keys."""
+    """Write both dimensions and the sales fact, which carries their surrogate keys.
+
+    Order lines move once, to their customer, while they are narrow.  The wide rows are
+    written where they are made, so each customer's lines lie together in every year.
+    """
     customers = run.write(gold.dim_customers(silver["silver_customers"], silver["silver_demographics"],
                                              silver["silver_locations"]), "gold", "dim_customers")
     products = run.write(gold.dim_products(silver["silver_products"], silver["silver_categories"]),
                          "gold", "dim_products")
-    return run.write(gold.fact_sales(silver["silver_sales"], products, customers), "gold", "fact_sales")
+    if products.count() <= BROADCAST_PRODUCTS:
+        products = F.broadcast(products)
+    return run.write(gold.fact_sales(silver["silver_sales"], products, customers), "gold", "fact_sales", in_place=True)
 
 
 def write_reports(run: Publication, fact: DataFrame, as_of: dt.date) -> None:

@@ -30,6 +30,8 @@ WAREHOUSE_CONF = {
     # bytecode) runs interpreted and about ten times slower; such stages fall
     # back to per-operator code instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Tasks keep a file open for each year they write, instead of sorting wide rows by year.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 
