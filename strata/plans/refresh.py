@@ -76,7 +76,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str,
     """
     run = Publication(spark, root)
     wh = Warehouse(spark, source_dir, as_of)
-    silver = {name: run.write(df, "silver", name) for name, df in silver_relations(wh).items()}
+    silver = {name: run.write(df, "silver", name, in_place=True) for name, df in silver_relations(wh).items()}
     write_table(impossible_sales_dates(wh.raw("crm_sales_details")),
                 f"{run.root}/audit/{run.run_id}/impossible_sales_dates")
     write_reports(run, write_fact(run, silver), as_of)

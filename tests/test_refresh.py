@@ -129,3 +129,16 @@ def test_daily_update_applies_each_delivery_once(spark, small_dir):
     assert first == again
     assert len({total for layer, _, _, total in first if layer == "gold"}) == 1
     assert spark.table("gold.fact_sales").count() == {name: rows for _, name, rows, _ in first}["fact_sales"]
+
+
+def test_refresh_writes_cleaned_order_lines_where_they_are_read(spark, small_dir, tmp_path, monkeypatch):
+    from strata.plans.publish import Publication
+    in_place, write = {}, Publication.write
+
+    def noted(self, df, layer, name, **options):
+        in_place[name] = options.get("in_place", False)
+        return write(self, df, layer, name, **options)
+
+    monkeypatch.setattr(Publication, "write", noted)
+    refresh_warehouse(spark, small_dir, str(tmp_path / "warehouse"))
+    assert in_place["silver_sales"] and in_place["fact_sales"]
