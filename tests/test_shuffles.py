@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from strata import jobs
-from strata.operators.upsert import upsert
+from strata.operators.upsert import split_by_keys, upsert
 from strata.plans import insights, refresh, reports
 from strata.plans.publish import write_layer
 from strata.plans.warehouse import Warehouse
@@ -77,3 +77,13 @@ def test_rows_written_in_place_are_not_moved(spark, tmp_path):
     written = write_layer(lines, str(tmp_path / "lines"), "day", in_place=True)
     assert len(written.inputFiles()) == 6
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, lines.collect()))
+
+
+def test_most_rows_are_told_from_updated_keys_without_a_shuffle(spark):
+    rows = spark.range(20000).selectExpr("string(id) AS k", "id % 7 AS n").unionByName(
+        spark.createDataFrame([(None, 1), ("5", 5)], "k string, n long"))
+    stored = spark.range(0, 20000, 40).selectExpr("string(id) AS k", "id % 7 AS n")
+    maybe, surely_not = split_by_keys(rows, stored, ["k", "n"])
+    assert maybe.join(stored, ["k", "n"], "left_semi").count() == 500
+    assert surely_not.join(stored, ["k", "n"], "left_semi").count() == 0
+    assert maybe.count() < 5000 and maybe.count() + surely_not.count() == 20002
