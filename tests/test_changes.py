@@ -57,3 +57,15 @@ def test_columns_of_published_relations(spark, small_dir):
     assert len(first) == 11 and first["dim_customers"] == "table_key"
     keys = {(r.table_name, r.column_name): (r.data_type, r.null_count) for r in rows}
     assert keys["dim_products", "product_end_date"][0] == "date" and keys["dim_customers", "table_key"] == ("bigint", 0)
+
+
+def test_replaced_lines_are_sought_among_possible_ones_only(spark, small_dir, monkeypatch):
+    split, sought = changes.split_by_keys, []
+
+    def noted(rows, stored, keys):
+        sought.append(keys)
+        return split(rows, stored, keys)
+
+    monkeypatch.setattr(changes, "split_by_keys", noted)
+    assert jobs.report_changes(spark, small_dir).count() > 0
+    assert sought == [changes.MERGE_KEYS]
