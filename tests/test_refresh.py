@@ -142,3 +142,17 @@ def test_refresh_writes_cleaned_order_lines_where_they_are_read(spark, small_dir
     monkeypatch.setattr(Publication, "write", noted)
     refresh_warehouse(spark, small_dir, str(tmp_path / "warehouse"))
     assert in_place["silver_sales"] and in_place["fact_sales"]
+
+
+def test_daily_update_writes_merged_order_lines_where_they_are_made(spark, small_dir, monkeypatch):
+    from strata import jobs
+    from strata.plans.publish import Publication
+    in_place, write = {}, Publication.write
+
+    def noted(self, df, layer, name, **options):
+        in_place[name] = options.get("in_place", False)
+        return write(self, df, layer, name, **options)
+
+    monkeypatch.setattr(Publication, "write", noted)
+    jobs.daily_warehouse_update(spark, small_dir)
+    assert in_place["silver_sales"] and in_place["fact_sales"]
